@@ -131,6 +131,6 @@ def global_row_number(
     wb = Window.partitionBy(*keys).orderBy(F.col(b)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
     joined = with_b.join(offsets, on=[*keys, b], how="inner")
-    order_cols = [F.col(order).asc()] + ([F.col(tie).asc()] if tie else [])
+    order_cols = [F.col(order).asc_nulls_first()] + ([F.col(tie).asc()] if tie else [])
     w = Window.partitionBy(*keys, b).orderBy(*order_cols)
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_off") + F.row_number().over(w)).cast("bigint").alias(name))
