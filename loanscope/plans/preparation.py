@@ -111,9 +111,11 @@ def validated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
                             workspace_path(spark, "batch_accepted"))
 
 
-def latest_labelled_day(batches: DataFrame) -> dt.date:
-    """The latest batch day that has at least one loan with a known outcome."""
-    row = batches.where(F.col("loss").isNotNull()).agg(F.max("batch_date").alias("d")).first()
+def busiest_labelled_day(batches: DataFrame) -> dt.date:
+    """The batch day with the most distinct labelled loans (the latest on ties)."""
+    per_day = (batches.where(F.col("loss").isNotNull()).groupBy("batch_date")
+               .agg(F.countDistinct("id").alias("n")))
+    row = per_day.agg(F.max_by("batch_date", F.struct("n", "batch_date")).alias("d")).first()
     if row is None or row["d"] is None:
         raise ValueError("no batch day has labelled loans")
     return row["d"]
@@ -146,10 +148,10 @@ def retraining_split(spark: SparkSession, data_dir: str, day: dt.date, train_fra
 
 
 def retraining_set(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
-    """The retraining input for a batch day (the latest labelled one by
-    default); the day's validation ids are written to the workspace."""
+    """The retraining input for a batch day (by default the one with the
+    most labelled loans); the day's validation ids are written to the workspace."""
     if day is None:
-        day = latest_labelled_day(tables.batches(spark, data_dir))
+        day = busiest_labelled_day(tables.batches(spark, data_dir))
     training, validation = retraining_split(spark, data_dir, day)
     validation.select("id").write.mode("overwrite").parquet(
         workspace_path(spark, "validation_ids", f"batch_date={day.isoformat()}"))
