@@ -67,8 +67,9 @@ def model_value(df: DataFrame, name: str) -> Column:
     return filled(as_double(df, name, 0.0))
 
 
-def default_label(loss: Column = F.col("loss")) -> Column:
+def default_label(loss: Column | None = None) -> Column:
     """1 when loss > 0, 0 when loss = 0, NULL when unknown (int)."""
+    loss = F.col("loss") if loss is None else loss
     return F.when(loss > 0, 1).when(loss == 0, 0).cast("int")
 
 

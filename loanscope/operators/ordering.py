@@ -111,13 +111,14 @@ def running_sums(
 def global_row_number(
     df: DataFrame,
     order: str,
-    tie: str | None = None,
+    tie: str | Sequence[str] | None = None,
     partition_keys: Sequence[str] = (),
     bucket_col: Column | None = None,
     cuts: Sequence[float] | None = None,
     name: str = "row_number",
 ) -> DataFrame:
-    """1-based row number within ``partition_keys`` in ``(order, tie)`` order.
+    """1-based row number within ``partition_keys`` in ``(order, *tie)`` order
+    (NULLs first).
 
     Rows are bucketed by ``bucket_col`` (which must be monotone in ``order``)
     or by ``cuts`` on ``order``; bucket counts give each bucket's offset.
@@ -131,6 +132,7 @@ def global_row_number(
     wb = Window.partitionBy(*keys).orderBy(F.col(b)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
     joined = with_b.join(offsets, on=[*keys, b], how="inner")
-    order_cols = [F.col(order).asc_nulls_first()] + ([F.col(tie).asc()] if tie else [])
+    ties = [tie] if isinstance(tie, str) else list(tie or [])
+    order_cols = [F.col(order).asc_nulls_first()] + [F.col(t).asc_nulls_first() for t in ties]
     w = Window.partitionBy(*keys, b).orderBy(*order_cols)
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_off") + F.row_number().over(w)).cast("bigint").alias(name))

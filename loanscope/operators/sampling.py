@@ -71,8 +71,9 @@ def stratified_folds(df: DataFrame, k: int, seed: int, label: str = "label", key
     return ranked.withColumn("fold", ((F.col("rank") - 1) % k).cast("int")).drop("rank", "class_size")
 
 
-def systematic_sample(df: DataFrame, step: int, order: str = "id") -> DataFrame:
-    """Rows numbered 1, 2, ... by ``order``; keep rows 1, 1 + step, 1 + 2 step, ..."""
+def systematic_sample(df: DataFrame, step: int, order: str = "id", tie: Sequence[str] = ()) -> DataFrame:
+    """Rows numbered 1, 2, ... by ``order`` (then ``tie``, NULLs first); keep
+    rows 1, 1 + step, 1 + 2 step, ..."""
     cuts = split_points(df, order)
-    numbered = global_row_number(df, order=order, cuts=cuts, name="rank")
+    numbered = global_row_number(df, order=order, tie=tie, cuts=cuts, name="rank")
     return numbered.where((F.col("rank") - 1) % step == 0)

@@ -187,7 +187,7 @@ def _fill_sql(name: str, dtype: str) -> str:
 
 
 def _types() -> dict[str, str]:
-    return {f.name: f.dataType.simpleString() for f in tables.schema_of("loan_history").fields}
+    return dict(tables.columns_of(tables.HISTORY_DDL))
 
 
 FILLED_MODEL_FEATURES_SQL = "SELECT id, " + ", ".join(_fill_sql(c, _types()[c]) for c in MODEL_FEATURES) + \

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..functions.cleaning import model_value
 from ..functions.sqltext import nan_sql, nan_to_null_sql
@@ -107,15 +106,13 @@ def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views named after the tables.
 
-def _history_schema() -> StructType:
-    return tables.schema_of("loan_history")
+def _history_columns() -> list[tuple[str, str]]:
+    return tables.columns_of(tables.HISTORY_DDL)
 
 
 def _distinct_counts_sql() -> str:
     parts = []
-    for f in _history_schema().fields:
-        name = f.name
-        t = f.dataType.simpleString()
+    for name, t in _history_columns():
         if t == "double":
             val = f"CASE WHEN {nan_sql(name)} THEN NULL WHEN {name} = 0 THEN 0.0 ELSE {name} END"
             nan = f"count(*) FILTER (WHERE {nan_sql(name)})"
@@ -128,7 +125,7 @@ def _distinct_counts_sql() -> str:
 
 HISTORY_DISTINCT_COUNTS_SQL = _distinct_counts_sql()
 
-HISTORY_SHAPE_SQL = f"SELECT count(*) AS n_rows, {len(_history_schema().fields)} AS n_columns FROM loan_history"
+HISTORY_SHAPE_SQL = f"SELECT count(*) AS n_rows, {len(_history_columns())} AS n_columns FROM loan_history"
 
 HISTORY_LABEL_COUNTS_SQL = """
 WITH l AS (SELECT CASE WHEN loss > 0 THEN 1 WHEN loss = 0 THEN 0 END AS label FROM loan_history),
@@ -139,20 +136,19 @@ SELECT label, n, n / sum(n) OVER () AS share FROM c
 
 def _variable_types_sql() -> str:
     parts = []
-    for f in _history_schema().fields:
-        t = f.dataType.simpleString()
-        if f.name == "id":
+    for name, t in _history_columns():
+        if name == "id":
             parts.append(f"SELECT 'id' AS \"column\", NULL::BIGINT AS n_distinct, 'other' AS role")
         elif t == "string":
-            parts.append(f"SELECT '{f.name}', count(DISTINCT {f.name}), CASE WHEN count(DISTINCT {f.name}) <= 10 "
+            parts.append(f"SELECT '{name}', count(DISTINCT {name}), CASE WHEN count(DISTINCT {name}) <= 10 "
                          f"THEN 'categorical' ELSE 'other' END FROM loan_history")
         elif t == "int":
-            parts.append(f"SELECT '{f.name}', count(DISTINCT {f.name}), CASE WHEN count(DISTINCT {f.name}) <= 10 "
+            parts.append(f"SELECT '{name}', count(DISTINCT {name}), CASE WHEN count(DISTINCT {name}) <= 10 "
                          f"THEN 'discrete' ELSE 'continuous' END FROM loan_history")
         elif t in ("bigint", "double") or t.startswith("decimal"):
-            parts.append(f"SELECT '{f.name}', NULL, 'continuous'")
+            parts.append(f"SELECT '{name}', NULL, 'continuous'")
         else:
-            parts.append(f"SELECT '{f.name}', NULL, 'other'")
+            parts.append(f"SELECT '{name}', NULL, 'other'")
     return "\nUNION ALL\n".join(parts)
 
 
@@ -161,9 +157,7 @@ HISTORY_VARIABLE_TYPES_SQL = _variable_types_sql()
 
 def _column_profile_sql() -> str:
     parts = []
-    for f in _history_schema().fields:
-        t = f.dataType.simpleString()
-        n = f.name
+    for n, t in _history_columns():
         if t == "double":
             val = f"CASE WHEN {nan_sql(n)} THEN NULL WHEN {n} = 0 THEN 0.0 ELSE {n} END"
             rng = f"min({val}), max({val})"
@@ -207,14 +201,13 @@ MODEL_FEATURE_SUMMARY_SQL = _feature_summary_sql()
 def _missing_values_sql() -> str:
     parts = []
     for table, ddl in (("loan_history", tables.HISTORY_DDL), ("loan_batches", tables.BATCH_DDL)):
-        for f in StructType.fromDDL(ddl).fields:
-            if not (f.name.startswith("f") and f.name[1:].isdigit()):
+        for name, t in tables.columns_of(ddl):
+            if not (name.startswith("f") and name[1:].isdigit()):
                 continue
-            t = f.dataType.simpleString()
-            nan = f"count(*) FILTER (WHERE {nan_sql(f.name)})" if t == "double" else "0"
-            na = f"count(*) FILTER (WHERE {f.name} = 'NA')" if t == "string" else "0"
-            parts.append(f"SELECT '{table}' AS source, '{f.name}' AS feature, count(*) AS n_rows, "
-                         f"count(*) FILTER (WHERE {f.name} IS NULL) AS n_null, {nan} AS n_nan, {na} AS n_na FROM {table}")
+            nan = f"count(*) FILTER (WHERE {nan_sql(name)})" if t == "double" else "0"
+            na = f"count(*) FILTER (WHERE {name} = 'NA')" if t == "string" else "0"
+            parts.append(f"SELECT '{table}' AS source, '{name}' AS feature, count(*) AS n_rows, "
+                         f"count(*) FILTER (WHERE {name} IS NULL) AS n_null, {nan} AS n_nan, {na} AS n_na FROM {table}")
     body = "\nUNION ALL\n".join(parts)
     return f"SELECT *, (n_null + n_nan + n_na) / n_rows AS missing_share FROM (\n{body}\n)"
 

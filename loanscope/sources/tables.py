@@ -44,6 +44,11 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def columns_of(ddl: str) -> list[tuple[str, str]]:
+    """(name, type name) pairs of a flat ``name type, ...`` layout, without a session."""
+    return [tuple(part.strip().split(" ", 1)) for part in ddl.split(",")]
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
