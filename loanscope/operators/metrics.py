@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.hashing import keyed_hash, poisson1_weight
+from ..functions.hashing import POISSON1_CUTS, keyed_hash, poisson1_weight
 from .ordering import approx_cut_points, bucket_of, running_sums
 
 
@@ -152,8 +152,12 @@ def bootstrap_weights(
     hash_keys = [k for k in keys if not (paired and k == pair_key)]
     rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
     exploded = df.select("*", rep)
-    h = keyed_hash(f"{purpose}:{seed}", *hash_keys, "replicate", row_key)
-    return exploded.withColumn("weight", poisson1_weight(h)).where(F.col("weight") > 0)
+    # The hash is its own column so that the weight's comparisons share one MD5;
+    # a weight is positive exactly when the hash reaches the first cut point,
+    # which keeps the (pushed-down) filter to a single comparison.
+    hashed = exploded.withColumn("_h", keyed_hash(f"{purpose}:{seed}", *hash_keys, "replicate", row_key))
+    kept = hashed.where(F.col("_h") >= F.lit(POISSON1_CUTS[0]))
+    return kept.withColumn("weight", poisson1_weight(F.col("_h"))).drop("_h")
 
 
 def bootstrap_auc(

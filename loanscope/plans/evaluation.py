@@ -27,20 +27,23 @@ def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.scores(spark, data_dir).dropDuplicates(["run_id", "model", "id"])
 
 
-def _cuts(scored: DataFrame) -> list[float]:
-    return split_points(scored.where(metrics.usable()), "score")
+def score_cut_points(spark: SparkSession, data_dir: str) -> list[float]:
+    """Score cut points for splitting large groups (none for small inputs).
+    Probed on the raw table: one scan, no shuffle; repeats only make the
+    row count an upper bound."""
+    return split_points(tables.scores(spark, data_dir).where(metrics.usable()), "score")
 
 
 def validation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of each model in each run: run_id, model, n, n_positive, auc."""
     s = distinct_scores(spark, data_dir)
-    return metrics.roc_auc(s, KEYS, cuts=_cuts(s))
+    return metrics.roc_auc(s, KEYS, cuts=score_cut_points(spark, data_dir))
 
 
 def validation_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of each model in each run: run_id, model, threshold, fpr, tpr."""
     s = distinct_scores(spark, data_dir)
-    return metrics.roc_curve(s, KEYS, cuts=_cuts(s))
+    return metrics.roc_curve(s, KEYS, cuts=score_cut_points(spark, data_dir))
 
 
 def validation_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def bootstrap_resamples(spark: SparkSession, data_dir: str, replicates: int = RE
 def bootstrap_aucs(spark: SparkSession, data_dir: str, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
     """AUC of each model in each run on each bootstrap resample: run_id, model, replicate, auc."""
     s = distinct_scores(spark, data_dir)
-    out = metrics.bootstrap_auc(s, KEYS, replicates=replicates, seed=seed, cuts=_cuts(s))
+    out = metrics.bootstrap_auc(s, KEYS, replicates=replicates, seed=seed, cuts=score_cut_points(spark, data_dir))
     return out.select("run_id", "model", F.col("replicate").cast("int"), "auc")
 
 
@@ -81,7 +84,7 @@ def bootstrap_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decisions(spark: SparkSession, data_dir: str):
     s = distinct_scores(spark, data_dir)
-    cuts = _cuts(s)
+    cuts = score_cut_points(spark, data_dir)
     aucs = metrics.roc_auc(s, KEYS, cuts=cuts)
     boot = metrics.bootstrap_auc(s, KEYS, replicates=REPLICATES, seed=SEED, cuts=cuts)
     ttest = compare.auc_ttest(boot)
@@ -142,7 +145,7 @@ def champion_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def paired_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired bootstrap 95% interval of the challenger-minus-champion AUC per run."""
     s = distinct_scores(spark, data_dir)
-    return compare.paired_auc_difference(s, replicates=REPLICATES, seed=SEED, cuts=_cuts(s))
+    return compare.paired_auc_difference(s, replicates=REPLICATES, seed=SEED, cuts=score_cut_points(spark, data_dir))
 
 
 def scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,3 +286,90 @@ SELECT v.run_id, count(*) AS n_validation, count(h.id) AS n_leaked
 FROM v LEFT JOIN h USING (id) GROUP BY v.run_id
 """
 
+
+# Two-sided Student p-value as the regularized incomplete beta I_x(df/2, 1/2),
+# x = df / (df + t^2), summed from its hypergeometric series with lgamma
+# coefficients; for x near 1 the complement I_{1-x}(1/2, df/2) is summed.
+_TTEST = f"""
+{_BOOTSTRAP_AUCS},
+st AS (SELECT run_id,
+              count(auc) FILTER (WHERE model = '{CHAMPION}') AS n_old,
+              count(auc) FILTER (WHERE model = '{CHALLENGER}') AS n_new,
+              avg(auc) FILTER (WHERE model = '{CHAMPION}') AS mean_old,
+              avg(auc) FILTER (WHERE model = '{CHALLENGER}') AS mean_new,
+              stddev_samp(auc) FILTER (WHERE model = '{CHAMPION}') AS sd_old,
+              stddev_samp(auc) FILTER (WHERE model = '{CHALLENGER}') AS sd_new
+       FROM boot WHERE auc IS NOT NULL AND model IN ('{CHAMPION}', '{CHALLENGER}') GROUP BY run_id
+       HAVING n_old > 0 AND n_new > 0),
+tt AS (SELECT *, (n_old + n_new - 2)::INTEGER AS df,
+              CASE WHEN n_old + n_new - 2 > 0 THEN ((n_old - 1) * coalesce(sd_old * sd_old, 0)
+                   + (n_new - 1) * coalesce(sd_new * sd_new, 0)) / (n_old + n_new - 2) END AS sp2
+       FROM st),
+t2 AS (SELECT *, CASE WHEN sp2 > 0 THEN (mean_old - mean_new) / sqrt(sp2 * (1.0 / n_old + 1.0 / n_new)) END AS t
+       FROM tt),
+bx AS (SELECT *, df / (df + t * t) AS x,
+              CASE WHEN df / (df + t * t) < 0.9 THEN df / 2.0 ELSE 0.5 END AS a,
+              CASE WHEN df / (df + t * t) < 0.9 THEN 0.5 ELSE df / 2.0 END AS b,
+              CASE WHEN df / (df + t * t) < 0.9 THEN df / (df + t * t) ELSE t * t / (df + t * t) END AS z
+       FROM t2 WHERE t IS NOT NULL),
+terms AS (SELECT run_id, sum(exp(a * ln(z) + b * ln(1 - z) - ln(a) - (lgamma(a) + lgamma(b) - lgamma(a + b))
+                                 + lgamma(a + b + k) - lgamma(a + b) - lgamma(a + 1 + k) + lgamma(a + 1) + k * ln(z)))
+                 AS ib
+          FROM bx, range(0, 4000) AS r(k) WHERE z > 0 GROUP BY run_id),
+pv AS (SELECT bx.run_id, CASE WHEN bx.z = 0 THEN (CASE WHEN bx.x < 0.9 THEN 0.0 ELSE 1.0 END)
+                              WHEN bx.x < 0.9 THEN terms.ib ELSE 1 - terms.ib END AS p
+       FROM bx LEFT JOIN terms USING (run_id)),
+ttest AS (SELECT t2.run_id, t2.n_old, t2.n_new, t2.mean_old, t2.mean_new, t2.sd_old, t2.sd_new, t2.t, t2.df,
+                 CASE WHEN t2.sp2 IS NULL THEN NULL
+                      WHEN t2.sp2 = 0 THEN (CASE WHEN t2.mean_old = t2.mean_new THEN NULL ELSE 0.0 END)
+                      ELSE least(greatest(pv.p, 0.0), 1.0) END AS p
+          FROM t2 LEFT JOIN pv USING (run_id))"""
+
+BOOTSTRAP_TTEST_SQL = f"WITH {_TTEST}\nSELECT run_id, n_old, n_new, mean_old, mean_new, sd_old, sd_new, t, df, p FROM ttest"
+
+_DECISIONS = f"""
+{_TTEST},
+pa AS ({VALIDATION_AUC_SQL}),
+piv AS (SELECT run_id, max(auc) FILTER (WHERE model = '{CHAMPION}') AS auc_old,
+               max(auc) FILTER (WHERE model = '{CHALLENGER}') AS auc_new
+        FROM pa GROUP BY run_id
+        HAVING count(*) FILTER (WHERE model = '{CHAMPION}') > 0 AND count(*) FILTER (WHERE model = '{CHALLENGER}') > 0),
+dec AS (SELECT piv.run_id, r.alpha, piv.auc_old, piv.auc_new, ttest.p,
+               CASE WHEN ttest.p < r.alpha AND piv.auc_new >= piv.auc_old THEN 1 ELSE 0 END AS changed
+        FROM piv LEFT JOIN model_runs r USING (run_id) LEFT JOIN ttest USING (run_id)),
+decision AS (SELECT *, CASE WHEN changed = 1 THEN auc_new ELSE auc_old END AS best_auc FROM dec),
+floors AS ({QUALITY_FLOORS_SQL}),
+alert AS (SELECT d.run_id, f.floor, d.best_auc,
+                 CASE WHEN d.best_auc IS NULL OR f.floor IS NULL THEN NULL
+                      WHEN d.best_auc < f.floor THEN 'alert' ELSE 'good' END AS status
+          FROM decision d LEFT JOIN floors f USING (run_id)),
+in_force AS (SELECT batch_date, run_id FROM ({LATEST_RUNS_SQL}) WHERE run_id IS NOT NULL)"""
+
+PROMOTION_DECISIONS_SQL = f"WITH {_DECISIONS}\nSELECT run_id, alpha, auc_old, auc_new, p, changed, best_auc FROM decision"
+
+QUALITY_ALERTS_SQL = f"WITH {_DECISIONS}\nSELECT run_id, floor, best_auc, status FROM alert"
+
+DECISION_REPORT_SQL = f"""WITH {_DECISIONS}
+SELECT f.batch_date, d.run_id, d.auc_old, d.auc_new, t.mean_old, t.mean_new, t.t, d.p, d.changed, d.best_auc,
+       a.floor, a.status
+FROM in_force f JOIN decision d USING (run_id) LEFT JOIN ttest t USING (run_id) LEFT JOIN alert a USING (run_id)
+"""
+
+CHAMPION_LINEAGE_SQL = f"""WITH {_DECISIONS},
+days AS (SELECT f.batch_date, f.run_id, coalesce(d.changed, 0) AS changed
+         FROM in_force f LEFT JOIN decision d USING (run_id)),
+lin AS (SELECT *, last_value(CASE WHEN changed = 1 THEN run_id END IGNORE NULLS)
+                  OVER (ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS champion_before
+        FROM days)
+SELECT batch_date, run_id, champion_before, changed,
+       CASE WHEN changed = 1 THEN run_id ELSE champion_before END AS champion_after FROM lin
+"""
+
+RUN_LOG_SQL = f"""WITH {_DECISIONS}
+SELECT run_id, 'val_old_model ROC_AUC' AS name, auc_old AS value FROM decision
+UNION ALL SELECT run_id, 'val_new_model ROC_AUC', auc_new FROM decision
+UNION ALL SELECT run_id, 'alpha', alpha FROM decision
+UNION ALL SELECT run_id, 'pvalue', p FROM decision
+UNION ALL SELECT run_id, 'ROC_AUC_best', best_auc FROM decision
+UNION ALL SELECT run_id, 'best_model_changed', changed::DOUBLE FROM decision
+"""

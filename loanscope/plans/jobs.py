@@ -181,7 +181,7 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     bootstrap histograms) to the run record, then return the record rows."""
     from . import evaluation
     s = evaluation.distinct_scores(spark, data_dir)
-    cuts = evaluation._cuts(s)
+    cuts = evaluation.score_cut_points(spark, data_dir)
     keys = ["run_id", "model"]
     aucs = metrics.roc_auc(s, keys, cuts=cuts)
     boot = metrics.bootstrap_auc(s, keys, replicates=REPLICATES, seed=SEED, cuts=cuts)
