@@ -229,3 +229,81 @@ SELECT id, batch_date, received_at,
        reason IS NULL AS valid
 FROM loan_batches
 """
+
+
+def _model_value_sql(name: str, dtype: str) -> str:
+    """A model feature as the library fills it: text read as a number ('NA' is
+    zero), then NULL and NaN as zero."""
+    if dtype == "string":
+        v = f"CASE WHEN {name} = 'NA' THEN 0.0 ELSE CAST({name} AS DOUBLE) END"
+    else:
+        v = f"CAST({name} AS DOUBLE)"
+    return f"(CASE WHEN ({v}) IS NULL OR {nan_sql(v)} THEN 0.0 ELSE ({v}) END)"
+
+
+def _feature_list_sql(types: dict[str, str]) -> str:
+    return "[" + ", ".join(_model_value_sql(c, types[c]) for c in MODEL_FEATURES) + "]"
+
+
+_VIEW = ", ".join(HISTORY_VIEW)
+
+DEDUPLICATED_HISTORY_SQL = f"SELECT {_VIEW} FROM (SELECT DISTINCT * FROM loan_history)"
+
+MODEL_FEATURE_ARRAYS_SQL = f"SELECT id, {_feature_list_sql(_types())} AS features FROM loan_history"
+
+# The busiest labelled batch day: the most distinct labelled loans, the latest on ties.
+BUSIEST_DAY_SQL = """
+SELECT arg_max(batch_date, (n, batch_date)) AS day
+FROM (SELECT batch_date, count(DISTINCT id) AS n FROM loan_batches WHERE loss IS NOT NULL GROUP BY batch_date)
+"""
+
+ENRICHED_HISTORY_SQL = f"""
+WITH d AS ({BUSIEST_DAY_SQL})
+SELECT {_VIEW} FROM loan_history
+UNION ALL
+SELECT id, borrower_id, batch_date AS loaded_on, f674, f2, f67, f471, f766, f670, f596,
+       CASE WHEN f332 = 'NA' THEN NULL ELSE CAST(f332 AS DOUBLE) END AS f332, f464,
+       f139, f275, f391, f535, f627, f777, f433, loss
+FROM loan_batches WHERE batch_date = (SELECT day FROM d)
+"""
+
+
+def _retraining_sql() -> str:
+    batch_types = dict(tables.columns_of(tables.BATCH_DDL))
+    hist_types = _types()
+    h = ("CAST('0x' || substr(md5('retrain:" + str(SEED) + ":' || strftime((SELECT day FROM d), '%Y-%m-%d') "
+         "|| ':' || CAST(id AS VARCHAR)), 1, 8) AS BIGINT)")
+    return f"""
+WITH d AS ({BUSIEST_DAY_SQL}),
+day_rows AS (SELECT * FROM loan_batches WHERE batch_date = (SELECT day FROM d) AND loss IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1),
+b AS (SELECT id, {_feature_list_sql(batch_types)} AS features,
+             CASE WHEN loss > 0 THEN 1.0 ELSE 0.0 END AS label, {h} / 4294967296.0 < 0.7 AS to_train
+      FROM day_rows),
+hist AS (SELECT DISTINCT * FROM loan_history WHERE loss IS NOT NULL)
+SELECT id, 'history' AS source, {_feature_list_sql(hist_types)} AS features,
+       CASE WHEN loss > 0 THEN 1.0 ELSE 0.0 END AS label
+FROM hist WHERE id NOT IN (SELECT id FROM b WHERE NOT to_train)
+UNION ALL
+SELECT id, 'batch', features, label FROM b WHERE to_train
+"""
+
+
+RETRAINING_SET_SQL = _retraining_sql()
+
+
+def _holdout_sql() -> str:
+    from .sampling import HISTORY_STRATIFIED_SPLIT_SQL
+    cols = []
+    for name, t in tables.columns_of(tables.HISTORY_DDL):
+        if not (name.startswith("f") and name[1:].isdigit()):
+            continue
+        cols.append(name if name in CODE_COLUMNS else f"{_model_value_sql(name, t)} AS {name}")
+    return f"""
+WITH s AS ({HISTORY_STRATIFIED_SPLIT_SQL}),
+d AS (SELECT DISTINCT * FROM loan_history WHERE loss IS NOT NULL)
+SELECT id, {", ".join(cols)}, loss FROM d WHERE id IN (SELECT id FROM s WHERE split = 'test')
+"""
+
+
+EXPORTED_HOLDOUT_SQL = _holdout_sql()

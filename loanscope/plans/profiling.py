@@ -236,3 +236,37 @@ v AS (SELECT id, count(*) AS versions FROM (SELECT DISTINCT * FROM loan_history)
 SELECT r.id, r.n AS n_copies, v.versions = 1 AS identical FROM r JOIN v USING (id)
 """
 
+
+
+def _feature_stability_sql() -> str:
+    from .preparation import _model_value_sql
+    hist_types = dict(tables.columns_of(tables.HISTORY_DDL))
+    batch_types = dict(tables.columns_of(tables.BATCH_DDL))
+    hl = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {_model_value_sql(c, hist_types[c])} AS v FROM loan_history" for c in MODEL_FEATURES)
+    bl = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, batch_date, {_model_value_sql(c, batch_types[c])} AS v FROM b" for c in MODEL_FEATURES)
+    return f"""
+WITH hl AS ({hl}),
+n AS (SELECT feature, count(*) AS n FROM hl GROUP BY feature),
+r AS (SELECT feature, v, row_number() OVER (PARTITION BY feature ORDER BY v) AS rk FROM hl),
+cuts AS (SELECT r.feature, k.k, r.v FROM r JOIN n USING (feature) JOIN range(1, 10) AS k(k)
+         ON r.rk = (k.k * n.n + 9) // 10),
+hb AS (SELECT hl.feature, 1 + (SELECT count(*) FROM cuts c WHERE c.feature = hl.feature AND c.v < hl.v) AS bin FROM hl),
+e AS (SELECT hb.feature, hb.bin, count(*) / max(n.n) AS e FROM hb JOIN n USING (feature) GROUP BY ALL),
+b AS (SELECT * FROM loan_batches QUALIFY row_number() OVER (PARTITION BY batch_date, id ORDER BY received_at) = 1),
+days AS (SELECT batch_date, count(*) AS n_batch FROM b GROUP BY batch_date),
+bl AS ({bl}),
+bb AS (SELECT bl.feature, bl.batch_date, 1 + (SELECT count(*) FROM cuts c WHERE c.feature = bl.feature AND c.v < bl.v) AS bin
+       FROM bl),
+a AS (SELECT feature, batch_date, bin, count(*) AS cnt FROM bb GROUP BY ALL),
+grid AS (SELECT f.feature, days.batch_date, days.n_batch, g.bin
+         FROM (SELECT DISTINCT feature FROM n) f, days, range(1, 11) AS g(bin)),
+cells AS (SELECT grid.feature, grid.batch_date, grid.n_batch,
+                 greatest(coalesce(a.cnt, 0) / grid.n_batch, 0.0001) AS a_s, greatest(coalesce(e.e, 0), 0.0001) AS e_s
+          FROM grid LEFT JOIN a USING (feature, batch_date, bin) LEFT JOIN e USING (feature, bin))
+SELECT feature, batch_date, max(n_batch) AS n_batch, sum((a_s - e_s) * ln(a_s / e_s)) AS psi FROM cells GROUP BY ALL
+"""
+
+
+FEATURE_STABILITY_SQL = _feature_stability_sql()
