@@ -20,7 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import POISSON1_CUTS, keyed_hash, poisson1_weight
-from .ordering import approx_cut_points, bucket_of, running_sums
+from .ordering import ROWS_PER_TASK, approx_cut_points, bucket_of, running_sums, split_points
+
+AUTO = "auto"
+
+
+def resolve_cuts(df: DataFrame, cuts, score: str = "score", label: str = "label"):
+    """Cut points for splitting large groups: given, or probed from ``df``
+    with ``"auto"`` (one pass; none when the input fits one task)."""
+    if isinstance(cuts, str):
+        return split_points(df.where(usable(score, label)), score)
+    return cuts
 
 
 
@@ -71,9 +81,10 @@ def roc_auc(
     keys: Sequence[str],
     score: str = "score",
     label: str = "label",
-    cuts: Sequence[float] | None = None,
+    cuts: Sequence[float] | str | None = None,
 ) -> DataFrame:
     """Exact AUC per group: ``keys, n, n_positive, auc``."""
+    cuts = resolve_cuts(df, cuts, score, label)
     cells = score_cells(df, keys, score, label)
     out = auc_from_cells(cells, keys, cuts)
     return out.select(
@@ -89,10 +100,11 @@ def roc_curve(
     keys: Sequence[str],
     score: str = "score",
     label: str = "label",
-    cuts: Sequence[float] | None = None,
+    cuts: Sequence[float] | str | None = None,
 ) -> DataFrame:
     """``keys, threshold, fpr, tpr``: one point per distinct score, plus the
     origin (threshold NULL), for groups holding both labels."""
+    cuts = resolve_cuts(df, cuts, score, label)
     cells = score_cells(df.where(usable(score, label)), keys, score, label, keep_empty_groups=False)
     totals = cells.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N")).where(
         (F.col("_P") > 0) & (F.col("_N") > 0))
@@ -169,7 +181,7 @@ def bootstrap_auc(
     replicates: int = 100,
     seed: int = 42,
     paired: bool = False,
-    cuts: Sequence[float] | None = None,
+    cuts: Sequence[float] | str | None = None,
 ) -> DataFrame:
     """``keys, replicate, auc`` for every group of ``df`` and replicate.
 
@@ -178,6 +190,7 @@ def bootstrap_auc(
     (group, replicate, score) cells before any shuffle.
     """
     keys = list(keys)
+    cuts = resolve_cuts(df, cuts, score, label)
     ok = df.where(usable(score, label)).select(*keys, row_key, score, label)
     weighted = bootstrap_weights(ok, keys, row_key, replicates, seed, paired=paired)
     cells = score_cells(weighted, keys + ["replicate"], score, label, weight=F.col("weight"),

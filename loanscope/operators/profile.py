@@ -17,6 +17,7 @@ from pyspark.sql.types import (DoubleType, FloatType, IntegerType,
                                NumericType, StringType, StructField, StructType)
 
 from ..functions.cleaning import default_label
+from .ordering import running_sums, split_points
 
 
 def _is_float(dtype) -> bool:
@@ -141,22 +142,48 @@ def column_profile(spark: SparkSession, df: DataFrame, threshold: int = 10,
         "position")
 
 
-def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``feature, n, min, max, median`` per column, NULL and NaN skipped;
-    the median is exact (mean of the two middle values for an even count)."""
-    aggs = []
-    for c in columns:
+def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``feature, position, value`` for every non-NULL, non-NaN value."""
+    entries = []
+    for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        v = F.when(~F.isnan(v), v)
-        aggs += [F.count(v).alias(f"{c}__n"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
-                 F.percentile(v, 0.5).alias(f"{c}__median")]
-    one = df.agg(*aggs)
-    stacked = one.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("position"), F.col(f"{c}__n").alias("n"),
-                 F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"),
-                 F.col(f"{c}__median").alias("median"))
-        for i, c in enumerate(columns)])).alias("r")).select("r.*")
-    return stacked
+        entries.append(F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("position"),
+                                F.when(~F.isnan(v), v).alias("value")))
+    return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("value").isNotNull())
+
+
+def order_statistics(values: DataFrame, ranks: DataFrame, group: str = "feature") -> DataFrame:
+    """``group, k, value``: the exact value at 1-based rank ``target`` for every
+    ``(group, k, target)`` row of ``ranks``.
+
+    Values are first reduced to a (group, value, count) histogram by a partial
+    aggregation; a bucketed running count over distinct values then locates
+    each rank, so no task ever holds a whole group's values.
+    """
+    hist = values.groupBy(group, "value").agg(F.count(F.lit(1)).alias("n"))
+    cuts = split_points(hist, "value")
+    ranked = running_sums(hist, [group], "value", ["n"], ascending=True, cuts=cuts)
+    hit = ranked.join(F.broadcast(ranks), on=group, how="inner").where(
+        (F.col("cum_n") >= F.col("target")) & (F.col("cum_n") - F.col("n") < F.col("target")))
+    return hit.select(group, "k", "value")
+
+
+def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``feature, n, min, max, median`` per column, NULL and NaN skipped; the
+    median is exact (mean of the two middle values for an even count) and is
+    found by distributed rank selection, never by gathering a column."""
+    values = _long_values(df, columns)
+    basic = values.groupBy("feature", "position").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.max("value").alias("max"))
+    ranks = basic.select("feature", F.explode(F.array(
+        F.struct(F.lit(0).alias("k"), ((F.col("n") + 1) / 2).cast("bigint").alias("target")),
+        F.struct(F.lit(1).alias("k"), (F.floor(F.col("n") / 2) + 1).cast("bigint").alias("target")))).alias("r")
+    ).select("feature", "r.k", "r.target")
+    middle = order_statistics(values, ranks).groupBy("feature").agg(F.avg("value").alias("median"))
+    grid = df.sparkSession.createDataFrame([(c, i + 1) for i, c in enumerate(columns)], "feature string, position int")
+    return (grid.join(basic.drop("position"), on="feature", how="left").join(middle, on="feature", how="left")
+            .select("feature", "position", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                    "min", "max", "median"))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),

@@ -50,7 +50,7 @@ def baseline_job(spark: SparkSession, data_dir: str, train_fraction: float = 0.7
         model = models.fit(train, MODEL_FEATURES, "label", seed=seed)
         model_store.save_model(spark, model, training.models_root(spark), role="baseline", note="baseline_job")
         scored = models.score(model, test, keep=["label"]).withColumn("g", F.lit(1))
-        auc = metrics.roc_auc(scored, ["g"]).first()
+        auc = metrics.roc_auc(scored, ["g"], cuts=metrics.AUTO).first()
         n_train = train.count()
     finally:
         split.unpersist()
@@ -93,10 +93,10 @@ def inference_job(spark: SparkSession, data_dir: str, day: dt.date | None = None
                       .dropDuplicates(["id"]), on="id", how="inner"))
     # one score per loan: re-sent copies have equal features, hence equal scores
     per_loan = labelled.dropDuplicates(["id"]).withColumn("batch_date", F.lit(day))
-    auc = metrics.roc_auc(per_loan, ["batch_date"])
+    auc = metrics.roc_auc(per_loan, ["batch_date"], cuts=metrics.AUTO)
     if auc.where(F.col("auc").isNotNull()).limit(1).count() > 0:
         record = workspace_path(spark, "inference_record")
-        for name, df in (("roc", metrics.roc_curve(per_loan, ["batch_date"])),
+        for name, df in (("roc", metrics.roc_curve(per_loan, ["batch_date"], cuts=metrics.AUTO)),
                          ("metrics", auc.select("batch_date", F.lit("test_sample ROC_AUC").alias("name"),
                                                 F.col("auc").alias("value")))):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -148,8 +148,9 @@ def champion_challenger_job(spark: SparkSession, data_dir: str, run_id: int | No
                       "label"))).cache()
         cached.append(scores)
         keys = ["run_id", "model"]
-        aucs = metrics.roc_auc(scores, keys)
-        boot = metrics.bootstrap_auc(scores, keys, replicates=replicates, seed=seed).cache()
+        cuts = metrics.resolve_cuts(scores, metrics.AUTO)
+        aucs = metrics.roc_auc(scores, keys, cuts=cuts)
+        boot = metrics.bootstrap_auc(scores, keys, replicates=replicates, seed=seed, cuts=cuts).cache()
         cached.append(boot)
         ttest = compare.auc_ttest(boot)
         decision = compare.promotion_decision(aucs, ttest, run_rows)
@@ -162,7 +163,7 @@ def champion_challenger_job(spark: SparkSession, data_dir: str, run_id: int | No
         run_record.write_run_record(
             record_root,
             run_record.decision_metrics(decision),
-            roc=metrics.roc_curve(scores, keys),
+            roc=metrics.roc_curve(scores, keys, cuts=cuts),
             histograms=metrics.equal_width_histogram(boot, keys, "auc", 10),
         )
         n_train, n_val = train.count(), val.count()
@@ -255,7 +256,8 @@ def feature_study_job(spark: SparkSession, data_dir: str, keep: int = 9, max_fea
     if best["best_iteration"] != len(models.booster(model).trees):
         model = models.fit(fit_part, chosen, "label", seed=SEED, max_iter=best["best_iteration"])
     path = model_store.save_model(spark, model, training.models_root(spark), role="candidate", note="feature_study")
-    test_auc = metrics.roc_auc(models.score(model, test, keep=["label"]).withColumn("g", F.lit(1)), ["g"]).first()["auc"]
+    test_auc = metrics.roc_auc(models.score(model, test, keep=["label"]).withColumn("g", F.lit(1)), ["g"],
+                               cuts=metrics.AUTO).first()["auc"]
     report += [("final_model", "best_iteration", float(best["best_iteration"]), path),
                ("final_model", "test_auc", test_auc, None)]
     preparation.export_holdout(spark, data_dir, f"{root}/holdout_csv")

@@ -45,7 +45,7 @@ def fitted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         model = models.fit(train, MODEL_FEATURES, "label", seed=SEED)
         path = model_store.save_model(spark, model, models_root(spark), role="candidate", note="fit_classifier")
         scored = models.score(model, train, keep=["label"])
-        auc = metrics.roc_auc(scored.withColumn("g", F.lit(1)), ["g"], "score", "label").first()
+        auc = metrics.roc_auc(scored.withColumn("g", F.lit(1)), ["g"], "score", "label", cuts=metrics.AUTO).first()
         n_trees = len(models.booster(model).trees)
     finally:
         train.unpersist()
@@ -70,7 +70,8 @@ def fit_with_validation(spark: SparkSession, data_dir: str, eval_fraction: float
         kept = model if best_i == max_iter else models.fit(fit_part, MODEL_FEATURES, "label", seed=SEED,
                                                              max_iter=best_i)
         model_store.save_model(spark, kept, models_root(spark), role="candidate", note="fit_with_validation")
-        test_auc = metrics.roc_auc(models.score(kept, test, keep=["label"]).withColumn("g", F.lit(1)), ["g"]).first()["auc"]
+        test_auc = metrics.roc_auc(models.score(kept, test, keep=["label"]).withColumn("g", F.lit(1)), ["g"],
+                                   cuts=metrics.AUTO).first()["auc"]
     finally:
         marked.unpersist()
     return spark.createDataFrame([(best_i, best_v, test_auc)], "best_iteration int, best_eval_auc double, test_auc double")

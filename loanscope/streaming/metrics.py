@@ -29,7 +29,7 @@ def auc_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
         # complete mode hands over the whole cell table each time
         batch.write.mode("overwrite").parquet(f"{out_dir}/cells")
         current = batch.sparkSession.read.parquet(f"{out_dir}/cells")
-        auc = metrics.auc_from_cells(current, KEYS)
+        auc = metrics.auc_from_cells(current, KEYS, metrics.split_points(current, "score"))
         auc.select(*KEYS, (F.col("n_pos") + F.col("n_neg")).cast("bigint").alias("n"),
                    F.col("n_pos").cast("bigint").alias("n_positive"), "auc").write.mode("overwrite").parquet(
             f"{out_dir}/auc")
