@@ -203,20 +203,24 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``column, n_distinct_est``: HyperLogLog++ estimates in one pass, no
-    per-column distinct aggregation (NaN and NULL not counted)."""
-    aggs = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``column, n_distinct_est``: HyperLogLog++ estimates from one pass.
+
+    Each value becomes a 64-bit hash of its typed value (NaN and NULL left
+    out, -0.0 folded into 0.0), tagged with its column, and one sketch per
+    column is merged across tasks; the work per row does not grow with the
+    sketch size, and the estimate does not change with repeats or partitioning.
+    """
+    entries = []
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f"`{f.name}`")
         if _is_float(f.dataType):
             c = F.when(~F.isnan(c), F.when(c == 0, F.lit(0.0)).otherwise(c))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f.name))
-    one = df.agg(*aggs)
-    return one.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column"), F.col(f"`{f.name}`").cast("bigint").alias("n_distinct_est"),
-                 F.lit(i + 1).alias("position"))
-        for i, f in enumerate(df.schema.fields)])).alias("r")).select("r.*")
+        entries.append(F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
+                                F.when(c.isNotNull(), F.xxhash64(c)).alias("h")))
+    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return long.groupBy("column", "position").agg(
+        F.approx_count_distinct("h", rsd).cast("bigint").alias("n_distinct_est"))
 
 
 def missing_counts(df: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
