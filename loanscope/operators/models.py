@@ -44,8 +44,16 @@ def gbt_pipeline(features: Sequence[str] = MODEL_FEATURES, label: str = "label",
 
 def fit(train: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str = "label", seed: int = SEED,
         max_iter: int = 20, **params) -> PipelineModel:
-    """A fresh fit (no warm start) on rows with ``features`` and ``label``."""
-    return gbt_pipeline(features, label, seed, max_iter, **params).fit(train)
+    """A fresh fit (no warm start) on rows with ``features`` and ``label``.
+
+    Only the label and features are kept, spread round-robin over the
+    cluster's default parallelism: boosting makes many passes over its input,
+    and a small input coalesced into one partition would run every pass as a
+    single task.
+    """
+    slots = train.sparkSession.sparkContext.defaultParallelism
+    narrow = train.select(label, *features).repartition(slots)
+    return gbt_pipeline(features, label, seed, max_iter, **params).fit(narrow)
 
 
 def booster(model: PipelineModel) -> GBTClassificationModel:

@@ -116,12 +116,14 @@ def global_row_number(
     bucket_col: Column | None = None,
     cuts: Sequence[float] | None = None,
     name: str = "row_number",
+    total: str | None = None,
 ) -> DataFrame:
     """1-based row number within ``partition_keys`` in ``(order, *tie)`` order
     (NULLs first).
 
     Rows are bucketed by ``bucket_col`` (which must be monotone in ``order``)
-    or by ``cuts`` on ``order``; bucket counts give each bucket's offset.
+    or by ``cuts`` on ``order``; bucket counts give each bucket's offset
+    (and, with ``total``, the size of each partition-key group).
     """
     keys = list(partition_keys)
     b = "_bucket"
@@ -130,9 +132,11 @@ def global_row_number(
     with_b = df.withColumn(b, bucket_col)
     counts = with_b.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
     wb = Window.partitionBy(*keys).orderBy(F.col(b)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
+    extra = [F.sum("_n").over(Window.partitionBy(*keys)).alias(total)] if total else []
+    offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"), *extra)
     joined = with_b.join(offsets, on=[*keys, b], how="inner")
     ties = [tie] if isinstance(tie, str) else list(tie or [])
     order_cols = [F.col(order).asc_nulls_first()] + [F.col(t).asc_nulls_first() for t in ties]
     w = Window.partitionBy(*keys, b).orderBy(*order_cols)
-    return joined.select(*[F.col(c) for c in df.columns], (F.col("_off") + F.row_number().over(w)).cast("bigint").alias(name))
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_off") + F.row_number().over(w)).cast("bigint").alias(name),
+                         *([F.col(total)] if total else []))

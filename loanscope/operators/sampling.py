@@ -45,9 +45,9 @@ def rank_within_class(df: DataFrame, label: str, seed: int, key: str = "id", pur
     h = keyed_hash(f"{purpose}:{seed}", key)
     with_h = df.withColumn("_h", h)
     bucket = F.shiftright(F.col("_h"), 32 - HASH_BUCKET_BITS).cast("int")
-    ranked = global_row_number(with_h, order="_h", tie=key, partition_keys=[label], bucket_col=bucket, name="rank")
-    sizes = ranked.groupBy(label).agg(F.count(F.lit(1)).alias("class_size"))
-    return ranked.join(F.broadcast(sizes), on=label, how="inner").drop("_h")
+    ranked = global_row_number(with_h, order="_h", tie=key, partition_keys=[label], bucket_col=bucket, name="rank",
+                               total="class_size")
+    return ranked.drop("_h")
 
 
 def round_half_up(n, fraction: float):
