@@ -13,7 +13,7 @@ from ..functions.hashing import keyed_uniform
 from ..functions.sqltext import nan_sql
 from ..layout import CODE_COLUMNS, HISTORY_VIEW, MODEL_FEATURES, feature_columns, text_number_columns
 from ..operators import prepare, sampling
-from ..sources import tables
+from ..sources import files, tables
 from ..workspace import workspace_path
 from . import sampling as sampling_plans
 
@@ -167,7 +167,7 @@ def export_holdout(spark: SparkSession, data_dir: str, out_dir: str, seed: int =
     h = tables.history(spark, data_dir)
     feats = feature_columns(h)
     out = test.select("id", *prepare.all_features_as_double(test, feats, CODE_COLUMNS), "loss")
-    out.write.mode("overwrite").option("header", True).csv(out_dir)
+    files.write_csv(out, out_dir)
     return out
 
 

@@ -3,6 +3,7 @@ counts per batch day, kept current as rows arrive."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,16 +48,20 @@ def streamed_validation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/auc")
 
 
-def label_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, lateness: str = "7 days",
+def label_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, lateness_days: int = 7,
                        available_now: bool = True):
     """Start a query counting loans, labelled loans and defaults per batch day.
 
-    Each (batch day, id) counts once; the watermark on the batch day lets the
-    dedup state and a day's counts be closed once no late row can arrive.
-    Every micro-batch merges the updated days into ``out_dir``/counts and
-    marks days the watermark has passed as final."""
+    Each (batch day, id) counts once.  The watermark on the batch day bounds
+    the dedup state to ``lateness_days`` past each day.  Every micro-batch
+    merges the updated days into ``out_dir``/counts, and rewrites
+    ``out_dir``/final with the days no late row can still change: those more
+    than ``lateness_days`` before the latest batch day seen, as the watermark
+    sees them.  Reprocessing a micro-batch after a restart gives the same tables.
+    """
     rows = read_stream(spark, source, tables.schema_of("loan_batches"))
-    keyed = rows.withColumn("_day_ts", F.col("batch_date").cast("timestamp")).withWatermark("_day_ts", lateness)
+    keyed = rows.withColumn("_day_ts", F.col("batch_date").cast("timestamp")).withWatermark(
+        "_day_ts", f"{lateness_days} days")
     once = keyed.dropDuplicates(["id", "_day_ts"])
     lab = default_label(F.col("loss"))
     counts = once.groupBy("_day_ts").agg(
@@ -69,13 +74,18 @@ def label_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
         target = f"{out_dir}/counts"
         try:
             old = session.read.parquet(target)
-            kept = old.join(updated.select("batch_date"), on="batch_date", how="left_anti")
-            merged = kept.unionByName(updated)
-        except Exception:
+            merged = old.join(updated.select("batch_date"), on="batch_date", how="left_anti").unionByName(updated)
+        except AnalysisException:
             merged = updated
-        staged = f"{out_dir}/counts_epoch={epoch}"
+        # stage under the epoch number, so a repeated epoch rewrites the same files
+        staged = f"{out_dir}/staged/epoch={epoch}"
         merged.write.mode("overwrite").parquet(staged)
-        session.read.parquet(staged).write.mode("overwrite").parquet(target)
+        current = session.read.parquet(staged)
+        current.write.mode("overwrite").parquet(target)
+        latest = current.agg(F.max("batch_date")).first()[0]
+        if latest is not None:
+            closed = current.where(F.col("batch_date") < F.date_sub(F.lit(latest), lateness_days))
+            closed.write.mode("overwrite").parquet(f"{out_dir}/final")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -82,3 +82,16 @@ def test_auc_stream_matches_batch_auc(spark, scratch_dir):
         run_to_end(metrics.auc_stream(spark, landing, out, ckpt))
     got = spark.read.parquet(out + "/auc")
     assert rows_of(got) == rows_of(evaluation.validation_auc(spark, data), got.columns)
+
+
+def test_closed_days_are_marked_final(spark, scratch_dir):
+    data = sf_dir("sf0.01")
+    b = tables.batches(spark, data)
+    landing = os.path.join(scratch_dir, "landing")
+    b.write.parquet(landing)
+    out, ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt")
+    run_to_end(metrics.label_count_stream(spark, landing, out, ckpt))
+    final = spark.read.parquet(out + "/final")
+    latest = b.agg(F.max("batch_date")).first()[0]
+    days = [r["batch_date"] for r in final.collect()]
+    assert days and all((latest - d).days > 7 for d in days)
