@@ -233,3 +233,20 @@ def equal_width_histogram(values: DataFrame, keys: Sequence[str], value: str = "
         F.when(F.col("bin") == bins, F.col("_hi")).otherwise(edge(F.col("bin"))).alias("hi"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
+
+
+def calibration_by_decile(df: DataFrame, keys: Sequence[str], score: str = "score", label: str = "label",
+                          row_key: str = "id", bins: int = 10, cuts: Sequence[float] | None = None) -> DataFrame:
+    """``keys, decile, n, mean_score, default_rate``: rows ranked by score
+    (ties by ``row_key``) within each group and cut into ``bins`` equal-count
+    groups, decile = floor((rank - 1) * bins / n) + 1.  A calibrated model has
+    mean scores close to the observed default rates."""
+    from .ordering import global_row_number
+    keys = list(keys)
+    ok = df.where(usable(score, label)).select(*keys, row_key, F.col(score).cast("double").alias("score"),
+                                               F.col(label).cast("double").alias("label"))
+    ranked = global_row_number(ok, order="score", tie=row_key, partition_keys=keys, cuts=cuts, name="_rank",
+                               total="_n")
+    dec = (F.floor((F.col("_rank") - 1) * bins / F.col("_n")) + 1).cast("int")
+    return ranked.groupBy(*keys, dec.alias("decile")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg("label").alias("default_rate"))

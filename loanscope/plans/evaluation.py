@@ -148,6 +148,14 @@ def paired_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.paired_auc_difference(s, replicates=REPLICATES, seed=SEED, cuts=score_cut_points(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against observed default rate in ten equal-count score
+    groups, per run and model: a check that scores read as probabilities."""
+    s = distinct_scores(spark, data_dir)
+    return metrics.calibration_by_decile(s, KEYS, cuts=score_cut_points(spark, data_dir)).select(
+        "run_id", "model", "decile", "n", "mean_score", "default_rate")
+
+
 def scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored validation loan with its known outcome from the batch table."""
     s = distinct_scores(spark, data_dir).select("run_id", "model", "id", "score")
@@ -373,3 +381,13 @@ UNION ALL SELECT run_id, 'pvalue', p FROM decision
 UNION ALL SELECT run_id, 'ROC_AUC_best', best_auc FROM decision
 UNION ALL SELECT run_id, 'best_model_changed', changed::DOUBLE FROM decision
 """
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {_USABLE_SCORES},
+r AS (SELECT run_id, model, score, label,
+             row_number() OVER (PARTITION BY run_id, model ORDER BY score, id) AS rk,
+             count(*) OVER (PARTITION BY run_id, model) AS n FROM u)
+SELECT run_id, model, CAST(floor((rk - 1) * 10 / n) + 1 AS INTEGER) AS decile, count(*) AS n,
+       avg(score) AS mean_score, avg(label::DOUBLE) AS default_rate
+FROM r GROUP BY ALL
+"""
