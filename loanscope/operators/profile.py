@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, FloatType, IntegerType,
+from pyspark.sql.types import (DoubleType, FloatType, IntegerType, IntegralType,
                                NumericType, StringType, StructField, StructType)
 
 from ..functions.cleaning import default_label
@@ -52,20 +52,38 @@ def dtype_inventory(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "column string, position int, dtype string, is_text boolean")
 
 
+def stack_structs(df: DataFrame, structs: Sequence[Column]) -> DataFrame:
+    """One output row per struct per input row, with the struct's fields as
+    columns (the ``stack`` generator: no per-row array is built)."""
+    named = df.select(*[st.alias(f"_s{i}") for i, st in enumerate(structs)])
+    args = ", ".join(f"_s{i}" for i in range(len(structs)))
+    return named.select(F.expr(f"stack({len(structs)}, {args}) AS _e")).select("_e.*")
+
+
 def _entry(df: DataFrame, name: str) -> Column:
+    """One ``(column, kind, text, whole, real, num)`` entry for a value.
+
+    The value is kept in its own kind of slot: text for strings and other
+    types, ``whole`` (bigint) for integral types, ``real`` for floating types
+    (-0.0 folded into 0.0).  Grouping on the slots is exact and avoids turning
+    numbers into text.  ``num`` is the numeric value as a double for ranges.
+    """
     dtype = df.schema[name].dataType
-    c = F.col(name)
+    c = F.col(f"`{name}`")
+    null_long, null_double, null_text = F.lit(None).cast("bigint"), F.lit(None).cast("double"), F.lit(None).cast("string")
     if _is_float(dtype):
-        # -0.0 and 0.0 are one value; NaN is its own kind
-        text = F.when(c == 0, F.lit("0.0")).otherwise(c.cast("string"))
         kind = F.when(c.isNull(), "null").when(F.isnan(c), "nan").otherwise("value")
-        num = F.when(~F.isnan(c), c.cast("double"))
+        real = F.when(kind == "value", F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")))
+        text, whole, num = null_text, null_long, real
+    elif isinstance(dtype, IntegralType):
+        kind = F.when(c.isNull(), "null").otherwise("value")
+        text, whole, real, num = null_text, c.cast("bigint"), null_double, c.cast("double")
     else:
-        text = c.cast("string")
         kind = F.when(c.isNull(), "null").otherwise("value")
-        num = c.cast("double") if isinstance(dtype, NumericType) else F.lit(None).cast("double")
-    return F.struct(F.lit(name).alias("column"), kind.alias("kind"),
-                    F.when(kind == "value", text).alias("text"), num.alias("num"))
+        text, whole, real = c.cast("string"), null_long, null_double
+        num = c.cast("double") if isinstance(dtype, NumericType) else null_double
+    return F.struct(F.lit(name).alias("column"), kind.alias("kind"), text.alias("text"), whole.alias("whole"),
+                    real.alias("real"), num.alias("num"))
 
 
 def column_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -75,8 +93,8 @@ def column_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     min and max are over numeric values as doubles, NaN skipped.
     """
     columns = list(columns or df.columns)
-    entries = df.select(F.explode(F.array(*[_entry(df, c) for c in columns])).alias("e")).select("e.*")
-    values = entries.groupBy("column", "kind", "text").agg(
+    entries = stack_structs(df, [_entry(df, c) for c in columns])
+    values = entries.groupBy("column", "kind", "text", "whole", "real").agg(
         F.count(F.lit(1)).alias("n"), F.min("num").alias("num"))
     per_column = values.groupBy("column").agg(
         F.count(F.when(F.col("kind") == "value", 1)).alias("n_distinct"),
