@@ -63,3 +63,21 @@ def keyed_hash_sql(purpose: str, *key_sql: str) -> str:
     """The same hash as DuckDB SQL text, for oracle queries."""
     text = " || ':' || ".join([f"'{purpose}'"] + [f"CAST({k} AS VARCHAR)" for k in key_sql])
     return f"CAST('0x' || substr(md5({text}), 1, 8) AS BIGINT)"
+
+
+# Hex form of the cut points: fixed-width lowercase hex compares as the number does.
+POISSON1_HEX_CUTS = [format(c, "08x") for c in POISSON1_CUTS]
+
+WORDS_PER_DIGEST = 4  # an MD5 digest holds four independent 32-bit words
+
+
+def poisson1_weight_hex(word: Column) -> Column:
+    """Poisson(1) count for an 8-character hex word of a digest."""
+    total = F.lit(0)
+    for cut in POISSON1_HEX_CUTS:
+        total = total + F.when(word >= F.lit(cut), 1).otherwise(0)
+    return total.cast("int")
+
+
+def poisson1_weight_hex_sql(word_sql: str) -> str:
+    return "(" + " + ".join(f"CASE WHEN {word_sql} >= '{c}' THEN 1 ELSE 0 END" for c in POISSON1_HEX_CUTS) + ")"

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.hashing import POISSON1_CUTS, keyed_hash, poisson1_weight
+from ..functions.hashing import POISSON1_HEX_CUTS, WORDS_PER_DIGEST, poisson1_weight_hex
 from .ordering import ROWS_PER_TASK, approx_cut_points, bucket_of, running_sums, split_points
 
 AUTO = "auto"
@@ -158,18 +158,25 @@ def bootstrap_weights(
     """Explode each row into ``replicate, weight`` with an independent
     Poisson(1) weight per row and replicate, dropping zero weights.
 
-    The hash covers ``keys`` and the row key; with ``paired`` the ``pair_key``
-    column (the model) is left out, so both models see the same resample.
+    One MD5 over ``purpose:seed:keys:chunk:row key`` serves four replicates
+    (its four 32-bit words, ``replicate = 4 chunk + word``); each word's hex
+    text is compared with the hex cut points of the Poisson(1) CDF.  With
+    ``paired`` the ``pair_key`` column (the model) is left out of the hash, so
+    both models see the same resample.
     """
     hash_keys = [k for k in keys if not (paired and k == pair_key)]
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    exploded = df.select("*", rep)
-    # The hash is its own column so that the weight's comparisons share one MD5;
-    # a weight is positive exactly when the hash reaches the first cut point,
-    # which keeps the (pushed-down) filter to a single comparison.
-    hashed = exploded.withColumn("_h", keyed_hash(f"{purpose}:{seed}", *hash_keys, "replicate", row_key))
-    kept = hashed.where(F.col("_h") >= F.lit(POISSON1_CUTS[0]))
-    return kept.withColumn("weight", poisson1_weight(F.col("_h"))).drop("_h")
+    chunks = -(-replicates // WORDS_PER_DIGEST)
+    by_chunk = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_chunk"))
+    text = F.concat_ws(":", F.lit(f"{purpose}:{seed}"), *[F.col(k).cast("string") for k in hash_keys],
+                       F.col("_chunk").cast("string"), F.col(row_key).cast("string"))
+    digested = by_chunk.withColumn("_hex", F.md5(text))
+    by_word = digested.select("*", F.explode(F.sequence(F.lit(0), F.lit(WORDS_PER_DIGEST - 1))).alias("_w"))
+    word = F.expr("substring(_hex, _w * 8 + 1, 8)")
+    worded = by_word.select(*df.columns, (F.col("_chunk") * WORDS_PER_DIGEST + F.col("_w")).cast("int").alias("replicate"),
+                            word.alias("_word"))
+    # a weight is positive exactly when the word reaches the first cut point
+    kept = worded.where((F.col("replicate") < replicates) & (F.col("_word") >= F.lit(POISSON1_HEX_CUTS[0])))
+    return kept.withColumn("weight", poisson1_weight_hex(F.col("_word"))).drop("_word")
 
 
 def bootstrap_auc(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.hashing import keyed_hash_sql, poisson1_weight_sql
+from ..functions.hashing import WORDS_PER_DIGEST, poisson1_weight_hex_sql
 from ..functions.sqltext import nan_sql
 from ..layout import CHALLENGER, CHAMPION
 from ..operators import compare, metrics, runs as runops
@@ -209,15 +209,21 @@ UNION ALL
 SELECT run_id, model, NULL::DOUBLE, 0.0, 0.0 FROM t
 """
 
-_BOOT_HASH = keyed_hash_sql(f"boot:{SEED}", "run_id", "model", "replicate", "id")
+# One MD5 per row and chunk of four replicates; replicate = 4 chunk + word.
+_BOOT_WORDS = f"""
+rep AS (SELECT (c.chunk * {WORDS_PER_DIGEST} + w.word)::INTEGER AS replicate, c.chunk, w.word
+        FROM range(0, {-(-REPLICATES // WORDS_PER_DIGEST)}) AS c(chunk), range(0, {WORDS_PER_DIGEST}) AS w(word)
+        WHERE c.chunk * {WORDS_PER_DIGEST} + w.word < {REPLICATES}),
+hx AS (SELECT u.*, rep.replicate,
+              substr(md5('boot:{SEED}:' || CAST(run_id AS VARCHAR) || ':' || model || ':' || CAST(rep.chunk AS VARCHAR)
+                         || ':' || CAST(id AS VARCHAR)), rep.word * 8 + 1, 8) AS word
+       FROM u CROSS JOIN rep)"""
 
 _BOOTSTRAP_AUCS = f"""
 {_USABLE_SCORES},
 g AS (SELECT DISTINCT run_id, model FROM model_scores),
-rep AS (SELECT range::INTEGER AS replicate FROM range(0, {REPLICATES})),
-w AS (SELECT run_id, model, replicate, score, label,
-             {poisson1_weight_sql(_BOOT_HASH)} AS weight
-      FROM u CROSS JOIN rep),
+{_BOOT_WORDS},
+w AS (SELECT run_id, model, replicate, score, label, {poisson1_weight_hex_sql("word")} AS weight FROM hx),
 c AS (SELECT run_id, model, replicate, score,
              sum(weight * label)::DOUBLE AS pos, sum(weight * (1 - label))::DOUBLE AS neg
       FROM w WHERE weight > 0 GROUP BY ALL),
@@ -227,14 +233,14 @@ a AS (SELECT run_id, model, replicate, sum(pos * (2 * cn - neg)) AS num, sum(pos
       FROM r GROUP BY ALL),
 boot AS (SELECT g.run_id, g.model, rep.replicate,
                 CASE WHEN a.p > 0 AND a.n > 0 THEN a.num / (2 * a.p * a.n) END AS auc
-         FROM g CROSS JOIN rep LEFT JOIN a USING (run_id, model, replicate))"""
+         FROM g CROSS JOIN (SELECT replicate FROM rep) AS rep LEFT JOIN a USING (run_id, model, replicate))"""
 
 BOOTSTRAP_AUCS_SQL = f"WITH {_BOOTSTRAP_AUCS}\nSELECT run_id, model, replicate, auc FROM boot"
 
 BOOTSTRAP_RESAMPLES_SQL = f"""
 WITH {_USABLE_SCORES},
-rep AS (SELECT range::INTEGER AS replicate FROM range(0, {REPLICATES})),
-w AS (SELECT run_id, model, replicate, id, {poisson1_weight_sql(_BOOT_HASH)} AS weight FROM u CROSS JOIN rep)
+{_BOOT_WORDS},
+w AS (SELECT run_id, model, replicate, id, {poisson1_weight_hex_sql("word")} AS weight FROM hx)
 SELECT run_id, model, replicate, id, weight FROM w WHERE weight > 0
 """
 
