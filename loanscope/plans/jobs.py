@@ -19,7 +19,7 @@ from ..functions.hashing import keyed_uniform
 from ..layout import CHALLENGER, CHAMPION, HISTORY_VIEW, MODEL_FEATURES
 from ..operators import compare, metrics, models, profile, runs as runops, sampling, selection
 from ..sources import model_store, run_record, tables
-from ..workspace import workspace_path
+from ..workspace import source_key, workspace_path
 from . import preparation, profiling
 from . import sampling as sampling_plans
 from . import training
@@ -201,8 +201,8 @@ def enrich_training_job(spark: SparkSession, data_dir: str, day: dt.date | None
     """Append one whole, unfilled batch day to the history (whatever the
     decision) and write the enlarged training table."""
     day = day or default_day(spark, data_dir)
-    out = workspace_path(spark, "history_enriched", f"batch_date={day.isoformat()}")
-    return preparation.append_batch_day(spark, data_dir, day, out).select(*HISTORY_VIEW)
+    table = workspace_path(spark, "training_table", source_key(tables.table_path(data_dir, "loan_history")))
+    return preparation.append_batch_day(spark, data_dir, day, table).select(*HISTORY_VIEW)
 
 
 # ---------------------------------------------------------------------------
@@ -301,8 +301,8 @@ def daily_entry_point(spark: SparkSession, data_dir: str, day: dt.date | None =
         if step == "ingest":
             status = preparation.validate_batches(spark, data_dir,
                                                   workspace_path(spark, "batch_quarantine"),
-                                                  workspace_path(spark, "batch_accepted"))
-            bad = status.where((F.col("batch_date") == F.lit(day)) & ~F.col("valid")).count()
+                                                  workspace_path(spark, "batch_accepted"), day=day)
+            bad = status.where(~F.col("valid")).count()
             detail = f"quarantined={bad}"
         elif step == "score":
             detail = f"scored={inference_job(spark, data_dir, day).count()}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +57,34 @@ def deduplicated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*HISTORY_VIEW)
 
 
-def append_batch_day(spark: SparkSession, data_dir: str, day: dt.date, out_dir: str) -> DataFrame:
-    """History plus one whole, unfilled batch day, aligned by column name;
-    written with every history column.  Fails when a column cannot be aligned."""
+def append_batch_day(spark: SparkSession, data_dir: str, day: dt.date, table_dir: str) -> DataFrame:
+    """Append one whole, unfilled batch day to the training table at
+    ``table_dir`` and return the history plus that day.
+
+    The table has two parts: ``base``, the history snapshot written once, and
+    ``batches``, partitioned by day and written with dynamic partition
+    overwrite, so each day costs only its own rows and a rerun replaces only
+    its own day.  Batch columns are aligned to the history by name (text f332
+    read as a double, 'NA' as NULL); a column that cannot be aligned fails.
+    """
     h = tables.history(spark, data_dir)
     b = tables.batches(spark, data_dir).where(F.col("batch_date") == F.lit(day))
-    enlarged = h.unionByName(prepare.batch_as_history(b, h.schema))
-    enlarged.write.mode("overwrite").parquet(out_dir)
-    return spark.read.schema(h.schema).parquet(out_dir)
+    day_rows = prepare.batch_as_history(b, h.schema)
+    base_dir, batch_dir = os.path.join(table_dir, "base"), os.path.join(table_dir, "batches")
+    ensure_snapshot(spark, h, base_dir)
+    write_history_by_day(day_rows, batch_dir)
+    appended = spark.read.schema(h.schema).parquet(batch_dir).where(F.col("loaded_on") == F.lit(day))
+    return spark.read.schema(h.schema).parquet(base_dir).unionByName(appended)
+
+
+def ensure_snapshot(spark: SparkSession, history: DataFrame, base_dir: str) -> None:
+    """Write the history snapshot to ``base_dir`` unless it is already there."""
+    try:
+        spark.read.parquet(base_dir).limit(1).collect()
+        return
+    except AnalysisException:
+        pass
+    history.write.mode("overwrite").parquet(base_dir)
 
 
 def merge_batches_into_history(history: DataFrame, batch_rows: DataFrame) -> DataFrame:
@@ -93,15 +114,24 @@ TEXT_CHECKED = ["f139", "f275", "f332", "f391", "f535", "f627"]
 
 
 def validate_batches(spark: SparkSession, data_dir: str, quarantine_dir: str,
-                     accepted_dir: str | None = None) -> DataFrame:
+                     accepted_dir: str | None = None, day: dt.date | None = None) -> DataFrame:
     """Check text numbers and losses of incoming rows read with the declared
-    schema; write failing rows with their reason to ``quarantine_dir`` (and
-    valid rows to ``accepted_dir``) and return the status of every row."""
+    schema (one batch day, or all); write failing rows with their reason to
+    ``quarantine_dir`` (and valid rows to ``accepted_dir``), both partitioned
+    by batch day and replacing only the days checked, and return the status
+    of every row."""
     b = tables.read_table(spark, data_dir, "loan_batches", declared=True)
+    if day is not None:
+        b = b.where(F.col("batch_date") == F.lit(day))
     checked = prepare.validate_batch_rows(b, [c for c in TEXT_CHECKED if c in b.columns])
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_dir)
+
+    def write(df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_date").parquet(path))
+
+    write(checked.where(~F.col("valid")), quarantine_dir)
     if accepted_dir:
-        checked.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(accepted_dir)
+        write(checked.where(F.col("valid")).drop("valid", "reason"), accepted_dir)
     return checked.select("id", "batch_date", "received_at", "valid", "reason")
 
 

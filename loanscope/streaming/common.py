@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..workspace import workspace_path
-
-
-def source_key(path: str) -> str:
-    """A short stable name for a source path, so that each source keeps its own progress."""
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
+from ..workspace import source_key, workspace_path
 
 
 def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..layout import HISTORY_VIEW
 from ..operators import prepare
+from ..plans.preparation import ensure_snapshot
 from ..sources import tables
 from .common import read_stream, run_to_end, stream_dirs
 
@@ -33,16 +33,6 @@ def history_merge_stream(spark: SparkSession, source: str, history_schema, out_d
     return writer.start()
 
 
-def ensure_base(spark: SparkSession, history: DataFrame, base_dir: str) -> None:
-    """Write the history snapshot the stream merges into, once."""
-    try:
-        spark.read.parquet(base_dir).limit(1).collect()
-        return
-    except AnalysisException:
-        pass
-    history.write.mode("overwrite").partitionBy("loaded_on").parquet(base_dir)
-
-
 def streamed_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history plus every streamed batch loan once; the base snapshot and
     the streamed part are two folders of one table, both by day."""
@@ -50,7 +40,7 @@ def streamed_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     source = tables.table_path(data_dir, "loan_batches")
     out_dir, checkpoint = stream_dirs(spark, "history_merge", source)
     base_dir = out_dir + "_base"
-    ensure_base(spark, h, base_dir)
+    ensure_snapshot(spark, h, base_dir)
     run_to_end(history_merge_stream(spark, source, h.schema, out_dir, checkpoint))
     base = spark.read.schema(h.schema).parquet(base_dir)
     streamed = spark.read.parquet(out_dir)

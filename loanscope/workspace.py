@@ -8,6 +8,7 @@ When that setting is absent, the session's warehouse folder
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -34,3 +35,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def workspace_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), *parts)
+
+
+def source_key(path: str) -> str:
+    """A short stable name for a source path, so that outputs and progress
+    derived from different sources never mix."""
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
