@@ -15,7 +15,7 @@ from ..functions.sqltext import nan_sql
 from ..layout import CODE_COLUMNS, HISTORY_VIEW, MODEL_FEATURES, feature_columns, text_number_columns
 from ..operators import prepare, sampling
 from ..sources import files, tables
-from ..workspace import workspace_path
+from ..workspace import source_key, workspace_path
 from . import sampling as sampling_plans
 
 SEED = 42
@@ -101,13 +101,38 @@ def write_history_by_day(df: DataFrame, out_dir: str) -> None:
      .partitionBy("loaded_on").parquet(out_dir))
 
 
+def merge_batch_days(spark: SparkSession, data_dir: str, table_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Merge one batch day (or every day) into the history table at
+    ``table_dir`` and return the merged history.
+
+    The table keeps the history snapshot in ``base`` (written once) and the
+    latest copy of each batch loan in ``batches``, partitioned by day and
+    written with dynamic partition overwrite: merging a day again, or the days
+    in any order, gives the same table, and a stop loses at most the day being
+    written.  A batch id also present in the snapshot replaces those rows.
+    """
+    h = tables.history(spark, data_dir)
+    b = tables.batches(spark, data_dir)
+    if day is not None:
+        b = b.where(F.col("batch_date") == F.lit(day))
+    base_dir, batch_dir = os.path.join(table_dir, "base"), os.path.join(table_dir, "batches")
+    ensure_snapshot(spark, h, base_dir)
+    incoming = prepare.batch_as_history(prepare.latest_copy(b, "id", "received_at"), h.schema)
+    write_history_by_day(incoming, batch_dir)
+    return read_merged_history(spark, table_dir, h.schema)
+
+
+def read_merged_history(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """Snapshot rows whose id was not re-delivered, plus the merged batch loans."""
+    base = spark.read.schema(schema).parquet(os.path.join(table_dir, "base"))
+    merged = spark.read.schema(schema).parquet(os.path.join(table_dir, "batches"))
+    return prepare.upsert_by_key(base, merged.select(*schema.fieldNames()), "id")
+
+
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch day merged into the history by loan id, written by day."""
-    h = tables.history(spark, data_dir)
-    merged = merge_batches_into_history(h, tables.batches(spark, data_dir))
-    out = workspace_path(spark, "history_merged")
-    write_history_by_day(merged, out)
-    return spark.read.parquet(out).select(*HISTORY_VIEW)
+    table = workspace_path(spark, "history_merged", source_key(tables.table_path(data_dir, "loan_history")))
+    return merge_batch_days(spark, data_dir, table).select(*HISTORY_VIEW)
 
 
 TEXT_CHECKED = ["f139", "f275", "f332", "f391", "f535", "f627"]

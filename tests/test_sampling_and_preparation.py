@@ -122,3 +122,22 @@ def test_retraining_sides_disjoint(spark):
     assert train.select("id").distinct().count() == train.count()
     lens = train.select(F.size("features").alias("n")).distinct().collect()
     assert [r["n"] for r in lens] == [9]
+
+
+def test_merging_days_twice_or_in_any_order_gives_the_same_table(spark, scratch_dir):
+    data = sf_dir("sf0.01")
+    days = sorted(r["batch_date"] for r in tables.batches(spark, data).select("batch_date").distinct().collect())[:4]
+    a, b = scratch_dir + "/a", scratch_dir + "/b"
+    for d in days:
+        prep_plans.merge_batch_days(spark, data, a, d)
+    prep_plans.merge_batch_days(spark, data, a, days[1])
+    for d in reversed(days):
+        prep_plans.merge_batch_days(spark, data, b, d)
+    h = tables.history(spark, data)
+    ra = prep_plans.read_merged_history(spark, a, h.schema)
+    rb = prep_plans.read_merged_history(spark, b, h.schema)
+    cols = ["id", "loaded_on", "f332", "loss"]
+    from .conftest import rows_of
+    assert rows_of(ra, cols) == rows_of(rb, cols)
+    assert ra.count() == h.count() + tables.batches(spark, data).where(F.col("batch_date").isin(days)).select(
+        "id").distinct().count()
