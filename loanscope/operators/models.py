@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -47,13 +48,17 @@ def fit(train: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str =
     """A fresh fit (no warm start) on rows with ``features`` and ``label``.
 
     Only the label and features are kept, spread round-robin over the
-    cluster's default parallelism: boosting makes many passes over its input,
-    and a small input coalesced into one partition would run every pass as a
-    single task.
+    cluster's default parallelism and persisted for the duration of the fit:
+    boosting makes many passes over its input (and a few jobs before its own
+    caching), and a small input coalesced into one partition would run every
+    pass as a single task.
     """
     slots = train.sparkSession.sparkContext.defaultParallelism
-    narrow = train.select(label, *features).repartition(slots)
-    return gbt_pipeline(features, label, seed, max_iter, **params).fit(narrow)
+    narrow = train.select(label, *features).repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return gbt_pipeline(features, label, seed, max_iter, **params).fit(narrow)
+    finally:
+        narrow.unpersist()
 
 
 def booster(model: PipelineModel) -> GBTClassificationModel:
