@@ -48,6 +48,15 @@ def test_importances_sum_to_one(spark, fitted):
     assert all(a["importance"] >= b["importance"] for a, b in zip(top, top[1:]))
 
 
+def test_unused_feature_has_zero_importance(spark, fitted):
+    _, train, _ = fitted
+    with_const = train.withColumn("const", F.lit(1.0))
+    model = models.fit(with_const, MODEL_FEATURES + ["const"], "label", max_iter=5)
+    imp = dict(models.feature_importances(model, MODEL_FEATURES + ["const"]))
+    assert imp["const"] == 0.0
+    assert sum(imp.values()) == pytest.approx(1.0, abs=1e-9)
+
+
 def test_save_and_reload_scores_identically(spark, fitted, scratch_dir):
     model, _, test = fitted
     path = model_store.save_model(spark, model, scratch_dir + "/models", role="candidate")
@@ -92,8 +101,15 @@ def test_jobs_chain_and_restart(spark):
     day = jobs.default_day(spark, data)
     pred = jobs.inference_job(spark, data, day)
     assert pred.count() == jobs.tables.batches(spark, data).where(F.col("batch_date") == day).count()
+    root = training.models_root(spark)
+    promoted_before = model_store.registry(spark, root).where("role = 'promoted'").count()
     run = jobs.champion_challenger_job(spark, data).first()
     assert run["n_val"] > 0 and run["changed"] in (0, 1)
+    promoted_after = model_store.registry(spark, root).where("role = 'promoted'").count()
+    assert promoted_after - promoted_before == run["changed"]
+    record = spark.read.parquet(jobs.workspace_path(spark, "run_record", "metrics")).where(
+        F.col("run_id") == run["run_id"])
+    assert record.count() == 6
     first = jobs.daily_entry_point(spark, data, dt.date(2025, 1, 10)).collect()
     assert [r["status"] for r in first] == ["done"] * 4
     again = jobs.daily_entry_point(spark, data, dt.date(2025, 1, 10)).collect()

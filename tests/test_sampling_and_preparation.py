@@ -141,3 +141,29 @@ def test_merging_days_twice_or_in_any_order_gives_the_same_table(spark, scratch_
     assert rows_of(ra, cols) == rows_of(rb, cols)
     assert ra.count() == h.count() + tables.batches(spark, data).where(F.col("batch_date").isin(days)).select(
         "id").distinct().count()
+
+
+def test_approximate_quartiles_have_bounded_rank_error(spark):
+    from loanscope.layout import MODEL_FEATURES
+    from loanscope.plans import profiling
+    data = sf_dir("sf0.01")
+    h = tables.history(spark, data)
+    for r in profiling.model_feature_quartiles(spark, data).collect():
+        v = F.col(r["feature"]).cast("double")
+        vals = h.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+        n = vals.count()
+        assert r["n"] == n
+        below = vals.where(F.col("v") < r["value"]).count()
+        upto = vals.where(F.col("v") <= r["value"]).count()
+        target = r["q"] * n
+        # some rank r with below < r <= upto lies within 0.01 n + 1 of q n
+        assert below + 1 - (0.01 * n + 1) <= target <= upto + 0.01 * n + 1
+    assert {r["feature"] for r in profiling.model_feature_quartiles(spark, data).collect()} == set(MODEL_FEATURES)
+
+
+def test_distinct_estimates_within_five_percent(spark):
+    from loanscope.plans import profiling
+    data = sf_dir("sf0.01")
+    exact = {r["column"]: r["n_distinct"] for r in profiling.history_distinct_counts(spark, data).collect()}
+    for r in profiling.history_distinct_estimates(spark, data).collect():
+        assert abs(r["n_distinct_est"] - exact[r["column"]]) <= 0.05 * exact[r["column"]] + 2
