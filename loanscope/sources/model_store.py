@@ -4,7 +4,8 @@ Every fitted model is written to a new folder ``<root>/<version>`` and never
 overwritten, so the model in use is never touched.  A small append-only
 registry table records each version with its role: ``baseline`` (the first
 champion), ``promoted`` (a challenger that won) or ``candidate``.  The
-champion is the latest baseline or promoted version.
+champion is the latest promoted version, or the latest baseline while no
+challenger has been promoted.
 """
 
 from __future__ import annotations
@@ -58,8 +59,9 @@ def champion_path(spark: SparkSession, root: str, exclude_run: int | None = None
         return None
     if exclude_run is not None:
         reg = reg.where(F.col("run_id").isNull() | (F.col("run_id") != F.lit(exclude_run)))
+    promoted = (F.col("role") == F.lit("promoted")).cast("int")
     row = (reg.where(F.col("role").isin(*CHAMPION_ROLES))
-           .agg(F.max_by("path", F.struct("created_at", "version")).alias("p")).first())
+           .agg(F.max_by("path", F.struct(promoted, F.col("created_at"), F.col("version"))).alias("p")).first())
     return row["p"] if row else None
 
 

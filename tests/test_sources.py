@@ -30,3 +30,20 @@ def test_number_file(spark, scratch_dir):
         fh.write("n/a\n")
     with pytest.raises(Exception, match="not a number"):
         files.read_number_file(spark, bad).collect()
+
+
+def test_champion_prefers_promoted_models(spark, scratch_dir):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import SQLTransformer
+
+    from loanscope.sources import model_store
+    model = Pipeline(stages=[SQLTransformer(statement="SELECT * FROM __THIS__")]).fit(spark.range(1))
+    root = scratch_dir + "/models"
+    assert model_store.champion_path(spark, root) is None
+    base = model_store.save_model(spark, model, root, role="baseline")
+    assert model_store.champion_path(spark, root) == base
+    promoted = model_store.save_model(spark, model, root, role="promoted", run_id=7)
+    model_store.save_model(spark, model, root, role="candidate")
+    model_store.save_model(spark, model, root, role="baseline")
+    assert model_store.champion_path(spark, root) == promoted
+    assert model_store.champion_path(spark, root, exclude_run=7) != promoted
