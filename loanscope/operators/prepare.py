@@ -119,3 +119,17 @@ def all_features_as_double(df: DataFrame, features: Sequence[str], codes: Sequen
     return out
 
 
+
+
+def select_features(df: DataFrame, features: Sequence[str] | None = None,
+                    exclude: Sequence[str] = ("id", "borrower_id", "loaded_on", "batch_date", "received_at", "loss"),
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus the features: the given list, or every column
+    but the key, context and target columns (an id is never a feature)."""
+    chosen = list(features) if features is not None else [c for c in df.columns if c not in exclude and c not in keep]
+    return df.select(*keep, *chosen)
+
+
+def first_rows(df: DataFrame, n: int, order: Sequence) -> DataFrame:
+    """The first ``n`` rows in an explicit order (Spark rows have none of their own)."""
+    return df.orderBy(*order).limit(n)

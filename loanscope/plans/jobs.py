@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import default_label, filled
 from ..functions.hashing import keyed_uniform
 from ..layout import CHALLENGER, CHAMPION, HISTORY_VIEW, MODEL_FEATURES
-from ..operators import compare, metrics, models, profile, runs as runops, sampling, selection
+from ..operators import compare, metrics, models, prepare, profile, runs as runops, sampling, selection
 from ..sources import model_store, run_record, tables
 from ..workspace import source_key, workspace_path
 from . import preparation, profiling
@@ -235,7 +235,7 @@ def feature_study_job(spark: SparkSession, data_dir: str, keep: int = 9, max_fea
     sample = training.folded_rows(rows.join(every_tenth, on="id", how="left_semi"), ranked)
     curve = selection.forward_selection(sample, ranked, 3, SEED)
     report += [("selection", f"k_{k}", v, f) for k, f, v in curve]
-    chosen = ranked[:keep]
+    chosen = [r["feature"] for r in prepare.first_rows(spark.read.parquet(f"{root}/ranking"), keep, ["rank"]).collect()]
     report.append(("selection", "chosen", float(len(chosen)), ",".join(chosen)))
 
     for r in profile.numeric_summary(h, chosen).collect():

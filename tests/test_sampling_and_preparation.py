@@ -167,3 +167,11 @@ def test_distinct_estimates_within_five_percent(spark):
     exact = {r["column"]: r["n_distinct"] for r in profiling.history_distinct_counts(spark, data).collect()}
     for r in profiling.history_distinct_estimates(spark, data).collect():
         assert abs(r["n_distinct_est"] - exact[r["column"]]) <= 0.05 * exact[r["column"]] + 2
+
+
+def test_select_features_leaves_out_keys_and_first_rows_orders(spark):
+    h = tables.history(spark, sf_dir("sf0.001"))
+    feats = prepare.select_features(h).columns
+    assert "id" not in feats and "loss" not in feats and len(feats) == 58
+    ids = [r["id"] for r in prepare.first_rows(h.select("id"), 5, ["id"]).collect()]
+    assert ids == sorted(r["id"] for r in h.select("id").orderBy("id").limit(5).collect())
