@@ -124,6 +124,7 @@ def cross_validated(spark: SparkSession, data_dir: str, n_folds: int = 3) -> Dat
     rows = sampling_plans.labelled_distinct_history(spark, data_dir)
     data = folded_rows(rows, MODEL_FEATURES, n_folds).cache()
     try:
+        data.count()
         best_i, best_v = selection.cross_validated_auc(data, MODEL_FEATURES, n_folds, SEED)
     finally:
         data.unpersist()
