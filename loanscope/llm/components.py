@@ -18,6 +18,15 @@ def _least(links: DataFrame) -> DataFrame:
     return links.withColumn("again", F.hash("a")).join(low, ["a", "again"]).drop("again")
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node points to one other, which itself points nowhere."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("out")).distinct()
+    )
+    seen = ends.groupBy("node").agg(F.sum("out").alias("out"), F.count("*").alias("n"))
+    return seen.where("out > 0 and n > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (a, b); a component is named by its least node.
 
@@ -28,8 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     current = stored(ordered, "links")
-    state = None
-    while True:
+    while not _is_settled(current):
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _least(both).where("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct()
         small = _least(large)
@@ -37,12 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         )
         current = stored(small.distinct(), "links")
-        now = current.agg(
-            F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")
-        ).first()
-        if now == state:
-            break
-        state = now
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.llm.letters import BITS, grams
+from loanscope.llm.shared import stored
 from loanscope.llm.words import Words, slices
 
 #: Letters of an n-gram.
@@ -50,25 +51,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LanguageModel:
     """Natural logarithm of each n-gram's probability in each language, with add-a-half smoothing."""
 
-    def __init__(self, counts: pd.DataFrame) -> None:
-        self.languages = sorted(counts["lang"].unique())
-        table = np.zeros((1 << BITS * ORDER, len(self.languages)))
-        table[counts["gram"], counts["lang"].map({lang: k for k, lang in enumerate(self.languages)})] = counts["n"]
+    def __init__(self, languages: list[str], counts: pd.DataFrame) -> None:
+        self.languages = languages
+        table = np.zeros((len(languages), 1 << BITS * ORDER), np.float32)
+        table[counts["language"], counts["gram"]] = counts["n"]
         table += 0.5
-        self.logs = np.log(table / table.sum(axis=0)).T.astype(np.float32, order="C")
+        self.logs = np.log(table / table.sum(axis=1, keepdims=True, dtype=np.float64), dtype=np.float32, casting="same_kind")
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the letter n-grams of every text with a language; docs needs text and lang."""
     texts = 1 << BITS * ORDER
-    counts = (
-        docs.where("lang is not null and text is not null").select("text", F.col("lang").cast("string").alias("lang"))
-        .mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    )
-    seen = counts.where(F.col("gram") == texts)
-    total = docs.where("lang is not null and text is not null").count()
-    learned = [r["lang"] for r in seen.where(F.col("n") >= LEAST_SHARE * total).select("lang").collect()]
-    return LanguageModel(counts.where(F.col("lang").isin(learned) & (F.col("gram") < texts)).toPandas())
+    labelled = docs.select("text", F.col("lang").cast("string").alias("lang")).where("lang is not null and text is not null")
+    counts = labelled.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "grams")
+    seen = {r["lang"]: r["n"] for r in counts.where(F.col("gram") == texts).select("lang", "n").collect()}
+    languages = sorted(lang for lang, n in seen.items() if n >= LEAST_SHARE * sum(seen.values()))
+    number = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")).cast("int") - 1
+    learned = counts.where(F.col("gram") < texts).select(number.alias("language"), F.col("gram").cast("int"), F.col("n").cast("float"))
+    return LanguageModel(languages, learned.where("language >= 0").toPandas())
 
 
 def _mixtures(likely: np.ndarray, size: np.ndarray, allowed: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
