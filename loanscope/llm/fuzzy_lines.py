@@ -18,8 +18,8 @@ from loanscope.llm.words import Words
 
 #: Fingerprints of similar lines may differ in this many of 64 bits.
 DIFFER = 3
-#: Bit ranges of a fingerprint.  DIFFER bits touch as many blocks at most, so two blocks stay equal.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+#: Bit ranges of a fingerprint.  DIFFER bits touch as many blocks at most, so three blocks stay equal.
+BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 #: ASCII letters become small, digits 0 and signs blanks; other letters stay.
 FOLD = bytes(
     c + 32 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -155,8 +155,8 @@ def remove_fuzzy_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     first = F.min(F.struct("doc_id", "place", "row"))
     distinct = stored(lines.groupBy("line", "size", "print").agg(first.alias("first")), "distinct")
     blocks = F.array(*[
-        F.xxhash64(F.lit(k), *(F.shiftrightunsigned("print", at).bitwiseAND((1 << n) - 1) for at, n in two))
-        for k, two in enumerate(combinations(BLOCKS, 2))
+        F.xxhash64(F.lit(k), *(F.shiftrightunsigned("print", at).bitwiseAND((1 << n) - 1) for at, n in equal))
+        for k, equal in enumerate(combinations(BLOCKS, len(BLOCKS) - DIFFER))
     ])
     keyed = distinct.select("line", F.explode(blocks).alias("block"))
     shared = keyed.groupBy("block").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
