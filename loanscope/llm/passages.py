@@ -114,8 +114,8 @@ def _candidate_windows(size: int, groups: int):
                 if not doc:
                     continue
                 doc, start = np.concatenate(doc), np.concatenate(start)
-                one, two = (x[words.first[doc] + start] for x in (one, two))
-                group = (one % np.uint64(groups)).astype(np.int32)
+                one, two, mark = (x[words.first[doc] + start] for x in (one, two, least))
+                group = (mark % np.uint64(groups)).astype(np.int32)
                 order = np.argsort(group, kind="stable")
                 cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
                 ends = np.append(cuts, len(order)).astype(np.int32)
@@ -129,7 +129,11 @@ def _candidate_windows(size: int, groups: int):
 
 
 def _repeated_windows(table: pa.Table) -> pa.Table:
-    """Starts of the windows of one group that occur again, by row."""
+    """Runs of neighbouring windows of one group that occur again: row, first start and end of starts.
+
+    A group has all windows of its marks, and neighbours mostly share a mark, so a text has
+    about as many runs as marks, however many groups there are.
+    """
     row, start, alone, one, two = (
         table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         for c in ("row", "start", "alone", "one", "two")
@@ -141,31 +145,34 @@ def _repeated_windows(table: pa.Table) -> pa.Table:
     begin = np.flatnonzero(head)
     times = np.add.reduceat(np.where(alone[order], 1, 2), begin)
     again = order[np.repeat(times > 1, np.diff(np.append(begin, len(order))))]
-    again = again[np.argsort(row[again], kind="stable")]
-    cuts = np.flatnonzero(np.diff(row[again], prepend=row[again][:1] - 1))
-    starts = pa.ListArray.from_arrays(np.append(cuts, len(again)).astype(np.int32), pa.array(start[again]))
-    return pa.table({"row": pa.array(row[again][cuts]), "starts": starts})
+    again = again[np.lexsort((start[again], row[again]))]
+    row, start = row[again], start[again]
+    cut = np.ones(len(row), bool)
+    cut[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
+    begin = np.flatnonzero(cut)
+    last = np.append(begin[1:], len(row)) - 1
+    return pa.table({"row": row[begin], "start": start[begin], "stop": start[last[: len(begin)]] + 1})
 
 
 def _cut(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, removed = [], [], []
-            for text, whole, starts in zip(batch["text"], batch["whole"], batch["starts"]):
+            for text, whole, runs in zip(batch["text"], batch["whole"], batch["runs"]):
                 words = (text.as_py() or "").encode().split()
                 n = len(words)
                 if whole.as_py():
                     kept = []
-                elif starts.is_valid:
-                    at = starts.values.to_numpy(zero_copy_only=False)
-                    cover = np.bincount(at, minlength=n + 1) - np.bincount(at + size, minlength=n + 1)
+                elif runs.is_valid:
+                    start, stop = (runs.values.field(c).to_numpy() for c in ("start", "stop"))
+                    cover = np.bincount(start, minlength=n + 1) - np.bincount(stop + size - 1, minlength=n + 1)
                     kept = [words[j] for j in np.flatnonzero(np.cumsum(cover[:n]) == 0)]
                 else:
                     kept = words
                 texts.append(b" ".join(kept).decode())
                 before.append(n)
                 removed.append(n - len(kept))
-            rest = [c for c in batch.schema.names if c not in ("text", "whole", "starts")]
+            rest = [c for c in batch.schema.names if c not in ("text", "whole", "runs")]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in rest), pa.array(texts, pa.string()), pa.array(before, pa.int64()),
                  pa.array(removed, pa.int64())],
@@ -213,24 +220,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, sketch_depth: in
         _candidate_windows(window, groups),
         "part int, row array<long>, start array<int>, alone array<boolean>, one array<long>, two array<long>",
     )
-    starts = (
+    partly = (
         windows.groupBy("part")
-        .applyInArrow(_repeated_windows, "row long, starts array<int>")
+        .applyInArrow(_repeated_windows, "row long, start int, stop int")
         .groupBy("row")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
         .withColumn("whole", F.lit(False))
     )
     twins = copies.where((F.col("copies") > 1) & (F.col("n_words") >= window)).select("digest", F.hash("digest").alias("again"))
     whole = (
         scanned.select("row", "digest", F.hash("digest").alias("again"))
         .join(twins, ["digest", "again"])
-        .select("row", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("whole"))
+        .select("row", F.lit(None).cast("array<struct<start:int,stop:int>>").alias("runs"), F.lit(True).alias("whole"))
         .distinct()
     )
-    found = starts.join(whole.select("row"), "row", "left_anti").unionByName(whole)
+    found = partly.join(whole.select("row"), "row", "left_anti").unionByName(whole)
     return (
         docs.join(found, "row", "left")
-        .select("doc_id", "text", "whole", "starts")
+        .select("doc_id", "text", "whole", "runs")
         .mapInArrow(_cut(window), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_words long, n_removed long")
     )
 
