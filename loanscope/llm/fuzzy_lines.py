@@ -52,6 +52,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             words = Words(pa.array(lines, pa.binary()).cast(pa.string()))
             hashes = words.hashes()
+            pairs, inside = words.windows(hashes, 2)  # frequent words alone would make all lines alike
+            hashes = np.where(inside, pairs, hashes)
             votes = np.zeros((len(lines), 64), np.int32)
             for k in range(64):
                 votes[:, k] = np.add.reduceat(((hashes >> bits[k]) & np.uint64(1)).astype(np.int32), words.first[:-1])
