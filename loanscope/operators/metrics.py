@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import POISSON1_HEX_CUTS, WORDS_PER_DIGEST, poisson1_weight_hex
-from .ordering import ROWS_PER_TASK, approx_cut_points, bucket_of, running_sums, split_points
+from .ordering import approx_cut_points, bucket_of, running_sums, split_points
 
 AUTO = "auto"
 

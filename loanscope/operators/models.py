@@ -103,9 +103,7 @@ def staged_auc(model: PipelineModel, df: DataFrame, label: str = "label", extra_
     keys = list(extra_keys)
     m = staged_margins(model, df, keys + [label])
     m = m.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("margin"))))
-    # the cut points come from the input size alone: one count, no tree pass
-    cuts = metrics.split_points(m, "score") if df.count() > metrics.ROWS_PER_TASK // 20 else None
-    out = metrics.roc_auc(m, keys + ["iteration"], "score", label, cuts=cuts)
+    out = metrics.roc_auc(m, keys + ["iteration"], "score", label, cuts=metrics.split_points(m, "score"))
     return out.select(*keys, F.col("iteration").cast("int"), "auc")
 
 

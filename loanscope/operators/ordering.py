@@ -30,32 +30,33 @@ def approx_cut_points(df: DataFrame, column: str, n_buckets: int, accuracy: int
     return sorted({float(v) for v in values if v is not None and v == v})
 
 
-# Rows one task may rank on its own; above this, groups are split into buckets.
-ROWS_PER_TASK = 2_000_000
+# Rows that one task ranks: the number of buckets grows with the input.
+ROWS_PER_BUCKET = 500_000
 
 
-def split_points(df: DataFrame, column: str, rows_per_task: int = ROWS_PER_TASK, max_buckets: int = 1024) -> list[float]:
+def split_points(df: DataFrame, column: str, rows_per_task: int = ROWS_PER_BUCKET) -> list[float]:
     """Cut points that split ``column`` into buckets of about ``rows_per_task``
-    rows, or none when the whole input fits one task.  One pass over ``df``
-    computes the row count and the quantile sketch together; only the cut
-    points reach the driver."""
-    probe = max(2, min(max_buckets, 256))
-    probs = [i / probe for i in range(1, probe)]
-    row = df.select(F.count(F.col(column)).alias("n"),
-                    F.percentile_approx(F.col(column).cast("double"), probs, 10000).alias("q")).first()
-    n = row["n"] if row is not None else 0
-    if not n or n <= rows_per_task or not row["q"]:
-        return []
-    want = min(max_buckets, -(-n // rows_per_task) * 4)
-    qs = [float(v) for v in row["q"] if v is not None and v == v]
-    step = max(1, len(qs) // max(1, want - 1))
-    return sorted(set(qs[step - 1::step]))
+    rows, however many rows there are.  Only the cut points reach the driver."""
+    n = df.select(F.count(F.col(column)).alias("n")).first()["n"]
+    buckets = -(-n // rows_per_task)
+    return approx_cut_points(df, column, buckets, max(10000, 10 * buckets))
+
+
+def _match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` in which NULL equals NULL; ``left``'s keys stay."""
+    right = right.withColumnsRenamed({k: "_r_" + k for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col("_r_" + k))
+    return left.join(right, same).drop(*["_r_" + k for k in keys])
 
 
 def bucket_of(c: Column, cuts: Sequence[float]) -> Column:
-    """Number of cut points strictly below ``c`` (0..len(cuts)), by binary search."""
+    """Number of cut points strictly below ``c`` (0..len(cuts)), by binary search.
+
+    NULL is in a bucket of its own, -1, before every number; NaN is in the last."""
     if not cuts:
-        return F.lit(0)
+        return F.when(c.isNull(), F.lit(-1)).otherwise(F.lit(0))
     arr = F.array(*[F.lit(float(x)) for x in cuts])
     n = len(cuts)
     steps = max(1, n.bit_length() + 1)
@@ -71,8 +72,7 @@ def bucket_of(c: Column, cuts: Sequence[float]) -> Column:
         )
 
     found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
-    # NULL and NaN keys go to the last bucket, after every number
-    return F.when(c.isNull() | F.isnan(c), F.lit(n)).otherwise(found)
+    return F.when(c.isNull(), F.lit(-1)).when(F.isnan(c), F.lit(n)).otherwise(found)
 
 
 def running_sums(
@@ -90,16 +90,13 @@ def running_sums(
     keys = list(keys)
     cuts = list(cuts or [])
     order_col = F.col(order).asc_nulls_first() if ascending else F.col(order).desc_nulls_last()
-    if not cuts:
-        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select("*", *[F.sum(v).over(w).alias(prefix + v) for v in values])
     b = "_bucket"
     with_b = df.withColumn(b, bucket_of(F.col(order).cast("double"), cuts))
     totals = with_b.groupBy(*keys, b).agg(*[F.sum(v).alias("_t_" + v) for v in values])
     bucket_order = F.col(b).asc() if ascending else F.col(b).desc()
     wb = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, b, *[F.coalesce(F.sum("_t_" + v).over(wb), F.lit(0)).alias("_o_" + v) for v in values])
-    joined = with_b.join(offsets, on=[*keys, b], how="inner")
+    joined = _match(with_b, offsets, [*keys, b])
     w = Window.partitionBy(*keys, b).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.select(
         *[F.col(c) for c in df.columns],
@@ -134,7 +131,7 @@ def global_row_number(
     wb = Window.partitionBy(*keys).orderBy(F.col(b)).rowsBetween(Window.unboundedPreceding, -1)
     extra = [F.sum("_n").over(Window.partitionBy(*keys)).alias(total)] if total else []
     offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"), *extra)
-    joined = with_b.join(offsets, on=[*keys, b], how="inner")
+    joined = _match(with_b, offsets, [*keys, b])
     ties = [tie] if isinstance(tie, str) else list(tie or [])
     order_cols = [F.col(order).asc_nulls_first()] + [F.col(t).asc_nulls_first() for t in ties]
     w = Window.partitionBy(*keys, b).orderBy(*order_cols)

@@ -187,7 +187,7 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     aucs = metrics.roc_auc(s, keys, cuts=cuts)
     boot = metrics.bootstrap_auc(s, keys, replicates=REPLICATES, seed=SEED, cuts=cuts)
     decision = compare.promotion_decision(aucs, compare.auc_ttest(boot), tables.runs(spark, data_dir))
-    root = workspace_path(spark, "run_record_all")
+    root = workspace_path(spark, "run_record_all", source_key(tables.table_path(data_dir, "model_scores")))
     run_record.write_run_record(root, run_record.decision_metrics(decision),
                                 roc=metrics.roc_curve(s, keys, cuts=cuts),
                                 histograms=metrics.equal_width_histogram(boot, keys, "auc", 10))
@@ -271,8 +271,8 @@ def feature_study_job(spark: SparkSession, data_dir: str, keep: int = 9, max_fea
 DAILY_STEPS = ("ingest", "score", "retrain_compare", "enrich")
 
 
-def _marker(spark: SparkSession, day: dt.date, step: str) -> str:
-    return workspace_path(spark, "daily", f"batch_date={day.isoformat()}", step)
+def _marker(spark: SparkSession, data_dir: str, day: dt.date, step: str) -> str:
+    return workspace_path(spark, "daily", source_key(data_dir), f"batch_date={day.isoformat()}", step)
 
 
 def _done(spark: SparkSession, path: str) -> bool:
@@ -293,7 +293,7 @@ def daily_entry_point(spark: SparkSession, data_dir: str, day: dt.date | None =
     day = day or default_day(spark, data_dir)
     out = []
     for step in steps:
-        marker = _marker(spark, day, step)
+        marker = _marker(spark, data_dir, day, step)
         if _done(spark, marker):
             out.append((day, step, "skipped", "already done"))
             continue

@@ -8,6 +8,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ..functions.cleaning import default_label
 from ..functions.hashing import keyed_uniform
@@ -61,30 +62,33 @@ def append_batch_day(spark: SparkSession, data_dir: str, day: dt.date, table_dir
     """Append one whole, unfilled batch day to the training table at
     ``table_dir`` and return the history plus that day.
 
-    The table has two parts: ``base``, the history snapshot written once, and
+    The table has two parts: ``base``, a snapshot of each state of the history, and
     ``batches``, partitioned by day and written with dynamic partition
     overwrite, so each day costs only its own rows and a rerun replaces only
     its own day.  Batch columns are aligned to the history by name (text f332
     read as a double, 'NA' as NULL); a column that cannot be aligned fails.
     """
+    for name in ("loan_history", "loan_batches"):
+        tables.require_layout(spark, data_dir, name)
     h = tables.history(spark, data_dir)
     b = tables.batches(spark, data_dir).where(F.col("batch_date") == F.lit(day))
     day_rows = prepare.batch_as_history(b, h.schema)
     base_dir, batch_dir = os.path.join(table_dir, "base"), os.path.join(table_dir, "batches")
-    ensure_snapshot(spark, h, base_dir)
+    base_dir = ensure_snapshot(spark, h, base_dir)
     write_history_by_day(day_rows, batch_dir)
     appended = spark.read.schema(h.schema).parquet(batch_dir).where(F.col("loaded_on") == F.lit(day))
-    return spark.read.schema(h.schema).parquet(base_dir).unionByName(appended)
+    return spark.read.schema(h.schema).parquet(base_dir).unionByName(appended).select(*h.columns)
 
 
-def ensure_snapshot(spark: SparkSession, history: DataFrame, base_dir: str) -> None:
-    """Write the history snapshot to ``base_dir`` unless it is already there."""
+def ensure_snapshot(spark: SparkSession, history: DataFrame, base_dir: str) -> str:
+    """The folder below ``base_dir`` with the history as its files are now, by
+    day; written unless it is there.  When the files change, so does the folder."""
+    folder = os.path.join(base_dir, tables.version(history))
     try:
-        spark.read.parquet(base_dir).limit(1).collect()
-        return
+        spark.read.parquet(folder).limit(1).collect()
     except AnalysisException:
-        pass
-    history.write.mode("overwrite").parquet(base_dir)
+        history.write.mode("overwrite").partitionBy("loaded_on").parquet(folder)
+    return folder
 
 
 def merge_batches_into_history(history: DataFrame, batch_rows: DataFrame) -> DataFrame:
@@ -105,8 +109,8 @@ def merge_batch_days(spark: SparkSession, data_dir: str, table_dir: str, day: dt
     """Merge one batch day (or every day) into the history table at
     ``table_dir`` and return the merged history.
 
-    The table keeps the history snapshot in ``base`` (written once) and the
-    latest copy of each batch loan in ``batches``, partitioned by day and
+    The table keeps a snapshot of the history in ``base`` and the latest copy
+    of each day's loans in ``batches``, with its arrival, partitioned by day and
     written with dynamic partition overwrite: merging a day again, or the days
     in any order, gives the same table, and a stop loses at most the day being
     written.  A batch id also present in the snapshot replaces those rows.
@@ -115,18 +119,22 @@ def merge_batch_days(spark: SparkSession, data_dir: str, table_dir: str, day: dt
     b = tables.batches(spark, data_dir)
     if day is not None:
         b = b.where(F.col("batch_date") == F.lit(day))
-    base_dir, batch_dir = os.path.join(table_dir, "base"), os.path.join(table_dir, "batches")
-    ensure_snapshot(spark, h, base_dir)
-    incoming = prepare.batch_as_history(prepare.latest_copy(b, "id", "received_at"), h.schema)
-    write_history_by_day(incoming, batch_dir)
-    return read_merged_history(spark, table_dir, h.schema)
+    ensure_snapshot(spark, h, os.path.join(table_dir, "base"))
+    batch_dir = os.path.join(table_dir, "batches")
+    latest = prepare.latest_copy(b.withColumn("_loan", F.struct("id", "batch_date")), "_loan", "received_at").drop("_loan")
+    layout = StructType([*h.schema.fields, b.schema["received_at"]])
+    write_history_by_day(prepare.batch_as_history(latest, layout), batch_dir)
+    return read_merged_history(spark, table_dir, h)
 
 
-def read_merged_history(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """Snapshot rows whose id was not re-delivered, plus the merged batch loans."""
-    base = spark.read.schema(schema).parquet(os.path.join(table_dir, "base"))
-    merged = spark.read.schema(schema).parquet(os.path.join(table_dir, "batches"))
-    return prepare.upsert_by_key(base, merged.select(*schema.fieldNames()), "id")
+def read_merged_history(spark: SparkSession, table_dir: str, history: DataFrame) -> DataFrame:
+    """Rows of the history's snapshot whose id was not re-delivered, plus the merged
+    batch loans.  Of a loan merged on several days, the copy that arrived last counts."""
+    schema = history.schema
+    base = spark.read.schema(schema).parquet(ensure_snapshot(spark, history, os.path.join(table_dir, "base")))
+    arrived = StructType([*schema.fields, StructField("received_at", TimestampType())])
+    merged = prepare.latest_copy(spark.read.schema(arrived).parquet(os.path.join(table_dir, "batches")), "id", "received_at")
+    return prepare.upsert_by_key(base, merged.select(*schema.fieldNames()), "id").select(*schema.fieldNames())
 
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +193,8 @@ def retraining_split(spark: SparkSession, data_dir: str, day: dt.date, train_fra
     the rest of the day.  History rows of validation ids are removed, so the
     two sides never share a loan.  Both carry ``id, source, features, label``.
     """
+    for name in ("loan_history", "loan_batches"):
+        tables.require_layout(spark, data_dir, name)
     h = tables.history(spark, data_dir)
     b = tables.batches(spark, data_dir).where(F.col("batch_date") == F.lit(day))
     day_rows = prepare.latest_copy(b.where(F.col("loss").isNotNull()), "id", "received_at")

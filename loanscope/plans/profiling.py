@@ -13,8 +13,8 @@ from ..sources import tables
 
 
 def history_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and columns of the training history."""
-    return profile.table_shape(tables.history(spark, data_dir))
+    """Rows and columns of the training history, as its files have them."""
+    return profile.table_shape(tables.read_table(spark, data_dir, "loan_history", declared=False))
 
 
 def history_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def history_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_dtypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history column with its position, type name and whether it is text."""
-    return profile.dtype_inventory(spark, tables.history(spark, data_dir))
+    return profile.dtype_inventory(spark, tables.read_table(spark, data_dir, "loan_history", declared=False))
 
 
 def history_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,9 @@ def repeated_history_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_batch_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History and batch columns compared by name before an append."""
-    return profile.schema_alignment(spark, tables.history(spark, data_dir), tables.batches(spark, data_dir)).select(
+    """The columns of the history's and the batches' files compared by name before an append."""
+    found = [tables.read_table(spark, data_dir, name, declared=False) for name in ("loan_history", "loan_batches")]
+    return profile.schema_alignment(spark, *found).select(
         "column", "history_type", "batch_type", "status")
 
 

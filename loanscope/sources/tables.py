@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The 58 loan features in table order, with their stored types.
@@ -61,6 +62,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
     return reader.parquet(table_path(data_dir, name))
 
 
+def require_layout(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Fail if the table's files lack a declared column or hold it with another type."""
+    found = {f.name: f.dataType for f in read_table(spark, data_dir, name, declared=False).schema}
+    wrong = [f"{f.name} is {found[f.name].simpleString() if f.name in found else 'missing'}, not {f.dataType.simpleString()}"
+             for f in schema_of(name) if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{name} cannot be aligned: " + "; ".join(wrong))
+
+
+def version(df: DataFrame) -> str:
+    """A short name of the state of the files behind a table: their paths, sizes and times."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    mark = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("sum")).first()
+    return f"{mark['n']}-{mark['sum'] or 0}"
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_history")
 

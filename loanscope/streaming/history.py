@@ -11,7 +11,8 @@ from ..plans.preparation import ensure_snapshot
 from ..sources import tables
 from .common import read_stream, run_to_end, stream_dirs
 
-LATENESS = "7 days"
+# A row may arrive at any time of the seventh day after its batch day.
+LATENESS = "8 days"
 
 
 def history_merge_stream(spark: SparkSession, source: str, history_schema, out_dir: str, checkpoint: str,
@@ -40,7 +41,7 @@ def streamed_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     source = tables.table_path(data_dir, "loan_batches")
     out_dir, checkpoint = stream_dirs(spark, "history_merge", source)
     base_dir = out_dir + "_base"
-    ensure_snapshot(spark, h, base_dir)
+    base_dir = ensure_snapshot(spark, h, base_dir)
     run_to_end(history_merge_stream(spark, source, h.schema, out_dir, checkpoint))
     base = spark.read.schema(h.schema).parquet(base_dir)
     streamed = spark.read.parquet(out_dir)

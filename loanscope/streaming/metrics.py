@@ -53,7 +53,7 @@ def label_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
     """Start a query counting loans, labelled loans and defaults per batch day.
 
     Each (batch day, id) counts once.  The watermark on the batch day bounds
-    the dedup state to ``lateness_days`` past each day.  Every micro-batch
+    the dedup state to the end of ``lateness_days`` past each day.  Every micro-batch
     merges the updated days into ``out_dir``/counts, and rewrites
     ``out_dir``/final with the days no late row can still change: those more
     than ``lateness_days`` before the latest batch day seen, as the watermark
@@ -61,7 +61,7 @@ def label_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
     """
     rows = read_stream(spark, source, tables.schema_of("loan_batches"))
     keyed = rows.withColumn("_day_ts", F.col("batch_date").cast("timestamp")).withWatermark(
-        "_day_ts", f"{lateness_days} days")
+        "_day_ts", f"{lateness_days + 1} days")
     once = keyed.dropDuplicates(["id", "_day_ts"])
     lab = default_label(F.col("loss"))
     counts = once.groupBy("_day_ts").agg(

@@ -2,8 +2,7 @@
 
 Everything lives under the folder the cluster names in ``spark.checkpoint.dir``
 (a shared file system every executor reaches), in a ``loanscope`` subfolder.
-When that setting is absent, the session's warehouse folder
-(``spark.sql.warehouse.dir``, where Spark itself keeps managed tables) is used.
+Without it, jobs fail at once: other folders may be out of the executors' reach.
 """
 
 from __future__ import annotations
@@ -22,14 +21,8 @@ def shared_root(spark: SparkSession) -> str:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if warehouse:
-            base = os.path.join(warehouse, "_work")
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder every executor can reach")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return os.path.join(base, SUBFOLDER)
 
 

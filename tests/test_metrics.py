@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanscope.operators import metrics
-from loanscope.operators.ordering import running_sums, split_points
+from loanscope.operators.ordering import global_row_number, running_sums, split_points
 
 GOLDEN = [(0.9, 1), (0.8, 1), (0.8, 0), (0.6, 1), (0.4, 0), (0.4, 0), (0.4, 1), (0.1, 0)]
 
@@ -149,3 +150,21 @@ def test_binned_auc_close_to_exact(spark):
     approx = metrics.binned_roc_auc(df, ["g"], max_bins=1000).first()
     assert abs(approx["auc"] - exact) <= 0.005
     assert approx["n"] == 5000
+
+
+def test_buckets_treat_nulls_as_one_window_does(spark):
+    """NULL keys keep their rows, and NULL order values come first, for any number of buckets."""
+    rows = [(None if i % 4 == 0 else "a", None if i in (5, 8) else float(i), 1) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, x double, v int")
+    plain = Window.partitionBy("g").orderBy(F.col("x").asc_nulls_first())
+    want = sorted(df.select("g", "x", F.sum("v").over(plain.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
+                            F.row_number().over(plain).alias("n")).collect(), key=repr)
+    for cuts in ([], [3.0, 10.0, 11.0, 30.0]):
+        got = running_sums(df, ["g"], "x", ["v"], cuts=cuts)
+        got = global_row_number(got, "x", partition_keys=["g"], cuts=cuts, name="n")
+        assert sorted(got.select("g", "x", F.col("cum_v").alias("s"), "n").collect(), key=repr) == want
+
+
+def test_cut_points_grow_with_the_input(spark):
+    df = spark.range(20000).select(F.col("id").cast("double").alias("x"))
+    assert len(split_points(df, "x", rows_per_task=20)) > 900

@@ -134,8 +134,8 @@ def test_merging_days_twice_or_in_any_order_gives_the_same_table(spark, scratch_
     for d in reversed(days):
         prep_plans.merge_batch_days(spark, data, b, d)
     h = tables.history(spark, data)
-    ra = prep_plans.read_merged_history(spark, a, h.schema)
-    rb = prep_plans.read_merged_history(spark, b, h.schema)
+    ra = prep_plans.read_merged_history(spark, a, h)
+    rb = prep_plans.read_merged_history(spark, b, h)
     cols = ["id", "loaded_on", "f332", "loss"]
     from .conftest import rows_of
     assert rows_of(ra, cols) == rows_of(rb, cols)

@@ -1,8 +1,13 @@
 """Round trips through the file sources and sinks."""
 
+import datetime as dt
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
+from loanscope.plans import preparation, profiling
 from loanscope.sources import files, tables
 
 from .conftest import rows_of, sf_dir
@@ -47,3 +52,38 @@ def test_champion_prefers_promoted_models(spark, scratch_dir):
     model_store.save_model(spark, model, root, role="baseline")
     assert model_store.champion_path(spark, root) == promoted
     assert model_store.champion_path(spark, root, exclude_run=7) != promoted
+
+
+def _copy_tables(folder):
+    for name in ("loan_history", "loan_batches"):
+        shutil.copy(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"), folder)
+
+
+def test_reports_follow_the_files_columns(spark, scratch_dir):
+    """A removed, an added and a retyped column show, and an append refuses them."""
+    _copy_tables(scratch_dir)
+    history = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "loan_history.parquet"))
+    changed = history.drop("f2").withColumn("extra", F.lit(1)).withColumn("f464", F.col("f464").cast("string"))
+    os.remove(os.path.join(scratch_dir, "loan_history.parquet"))
+    changed.write.parquet(os.path.join(scratch_dir, "loan_history.parquet"))
+    found = {r["column"] for r in profiling.history_dtypes(spark, scratch_dir).collect()}
+    assert "extra" in found and "f2" not in found
+    assert profiling.history_shape(spark, scratch_dir).first()["n_columns"] == len(changed.columns)
+    status = {r["column"]: r["status"] for r in profiling.history_batch_schema_diff(spark, scratch_dir).collect()}
+    assert status["f2"] != "same" and status["f464"] != "same"
+    with pytest.raises(ValueError, match="f2 is missing"):
+        preparation.append_batch_day(spark, scratch_dir, dt.date(2025, 1, 2), os.path.join(scratch_dir, "out"))
+
+
+def test_merged_history_follows_a_growing_history(spark, scratch_dir):
+    """The same call after the history has doubled returns the added loans too."""
+    _copy_tables(scratch_dir)
+    path, out = os.path.join(scratch_dir, "loan_history.parquet"), os.path.join(scratch_dir, "out")
+    before = preparation.merge_batch_days(spark, scratch_dir, out).count()
+    history = spark.read.parquet(path)
+    n = history.count()
+    grown = history.unionByName(history.withColumn("id", F.col("id") + 10**12))
+    grown.write.parquet(os.path.join(scratch_dir, "grown"))
+    os.remove(path)
+    os.rename(os.path.join(scratch_dir, "grown"), path)
+    assert preparation.merge_batch_days(spark, scratch_dir, out).count() == before + n
