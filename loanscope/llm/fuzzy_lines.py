@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,39 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _close_prints(prints: np.ndarray) -> Iterator[tuple[np.uint64, np.uint64]]:
+    """Pairs that suffice to join all fingerprints that differ in at most DIFFER bits."""
+    root = np.arange(len(prints))
+    for i in range(len(prints) - 1):
+        near = np.bitwise_count(prints[i + 1 :] ^ prints[i]) <= DIFFER
+        for j in np.flatnonzero(near) + i + 1:
+            if root[j] != root[i]:
+                yield prints[i], prints[j]
+                root[root == root[j]] = root[i]
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the fingerprints of each block; rows come sorted by block.
+
+    The last block of a batch waits for the next batch, which may go on with it.
+    """
+    held = np.zeros((2, 0), np.int64)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = np.hstack([held, np.stack([batch["block"].to_numpy(), batch["print"].to_numpy()])])
+        if not held.shape[1]:
+            continue
+        end = held.shape[1] if batch is None else np.searchsorted(held[0], held[0, -1])
+        (block, prints), held = held[:, :end], held[:, end:]
+        begin = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if end else np.zeros(0, np.int64)
+        stop = np.append(begin[1:], end)[: len(begin)]
+        several = stop - begin > 1
+        prints = prints.view(np.uint64)
+        found = [pair for i, j in zip(begin[several], stop[several]) for pair in _close_prints(prints[i:j])]
+        a, b = np.array(found, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The normalised text of the lines at given places."""
     for batch in batches:
@@ -148,6 +181,10 @@ def remove_fuzzy_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     the first in the text, stays.  Lines without letters or digits always stay.  Returns
     doc_id, text, n_lines and n_removed; a null text counts as empty.  Rows that repeat a
     doc_id and its text lose and keep the same lines.  Other columns are not read.
+
+    Fingerprints meet in blocks of equal bits.  There the bits that differ are counted at
+    once, so only lines with close fingerprints share a pool, however large the collection;
+    the lines of a pool are then compared by their letters.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
@@ -160,15 +197,15 @@ def remove_fuzzy_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         F.xxhash64(F.lit(k), *(F.shiftrightunsigned("print", at).bitwiseAND((1 << n) - 1) for at, n in equal))
         for k, equal in enumerate(combinations(BLOCKS, len(BLOCKS) - DIFFER))
     ])
-    keyed = distinct.select("line", F.explode(blocks).alias("block"))
-    shared = keyed.groupBy("block").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    near = (
-        keyed.withColumn("again", F.hash("block"))
-        .join(shared.withColumn("again", F.hash("block")), ["block", "again"])
-        .select(F.col("line").alias("a"), F.col("low").alias("b"))
+    prints = stored(distinct.groupBy("print").agg(F.count("*").alias("n")), "prints")
+    keyed = prints.select("print", F.explode(blocks).alias("block"))
+    near = keyed.repartition("block").sortWithinPartitions("block").mapInArrow(_block_links, "a long, b long")
+    pools = (
+        prints.join(connected_components(near), F.col("print") == F.col("node"), "left")
+        .where("n > 1 or node is not null")
+        .select("print", F.coalesce("component", "print").alias("pool"), F.hash("print").alias("again"))
     )
-    pools = connected_components(near).select(F.col("node").alias("line"), F.col("component").alias("pool"))
-    members = stored(distinct.join(pools, "line"), "members")
+    members = stored(distinct.withColumn("again", F.hash("print")).join(pools, ["print", "again"]).drop("again"), "members")
     places = members.groupBy("first.row").agg(F.collect_set("first.place").alias("places"))
     texts = (
         docs.dropDuplicates(["row"]).join(places, "row").select("text", "places")

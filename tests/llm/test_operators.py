@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from loanscope.llm import languages as lang
 from loanscope.llm.archive import read_archive, write_archive
 from loanscope.llm.components import connected_components
 from loanscope.llm.exact_duplicates import exact_duplicates
+from loanscope.llm import fuzzy_lines
 from loanscope.llm.fuzzy_lines import edit_distance, remove_fuzzy_lines
 from loanscope.llm.mixing import mix_documents
 from loanscope.llm.near_duplicates import near_duplicate_groups
@@ -160,6 +162,32 @@ def test_fuzzy_lines_keep_one_of_each_group(spark):
     assert got == {1: (rows[0][1], 0), 2: ("other things", 1), 3: ("", 0), 4: ("\n\n--", 0)}
 
 
+def test_fuzzy_line_groups_equal_all_pairs(spark):
+    """One-line texts with small edits against a comparison of every pair."""
+    rnd = random.Random(3)
+    lines = []
+    for _ in range(12):
+        base = "".join(rnd.choices("abcdefghij    ", k=400))
+        for _ in range(12):
+            at = rnd.randrange(400)
+            lines.append(base[:at] + rnd.choice("xyz") + base[at + 1 :])
+    rnd.shuffle(lines)
+    ids = list(range(len(lines)))
+    batch = pa.record_batch({"doc_id": ids, "text": lines, "row": ids})
+    prints = [p & (1 << 64) - 1 for part in fuzzy_lines._scan(iter([batch])) for p in part["print"].to_pylist()]
+    clean = [fuzzy_lines.normalised_lines(line)[0] for line in lines]
+    group = ids[:]
+    for i in ids:
+        for j in range(i):
+            close = (prints[i] ^ prints[j]).bit_count() <= fuzzy_lines.DIFFER
+            if close and edit_distance(clean[i], clean[j]) * 10 <= max(len(clean[i]), len(clean[j])):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert 12 <= len(set(group)) < len(lines)
+    docs = spark.createDataFrame(list(zip(ids, lines)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in remove_fuzzy_lines(docs).where("n_removed = 0").collect()}
+    assert kept == set(group)
+
+
 def test_edit_distance_equals_the_table():
     rnd = random.Random(0)
     for _ in range(300):
