@@ -15,7 +15,8 @@ from ..functions.sqltext import nan_sql
 from ..layout import CHALLENGER, CHAMPION
 from ..operators import compare, metrics, runs as runops
 from ..operators.ordering import split_points
-from ..sources import tables
+from ..sources import run_record, tables
+from ..workspace import source_key, workspace_path
 
 KEYS = ["run_id", "model"]
 REPLICATES = 100
@@ -104,9 +105,15 @@ def quality_floors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs whose best validation AUC is below the floor ('alert') or not ('good')."""
+    """Runs whose best validation AUC is below the floor ('alert') or not ('good'), as logged in the run record."""
     _, _, _, decision, run_rows = _decisions(spark, data_dir)
-    return compare.quality_alert(decision, runops.quality_floors(run_rows))
+    alerts = compare.quality_alert(decision, runops.quality_floors(run_rows))
+    return run_record.write_alerts(record_path(spark, data_dir), alerts)
+
+
+def record_path(spark: SparkSession, data_dir: str) -> str:
+    """The run record of all runs of one table of scores."""
+    return workspace_path(spark, "run_record_all", source_key(tables.table_path(data_dir, "model_scores")))
 
 
 def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def baseline_job(spark: SparkSession, data_dir: str, train_fraction: float = 0.7
         train = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
         model = models.fit(train, MODEL_FEATURES, "label", seed=seed)
-        model_store.save_model(spark, model, training.models_root(spark), role="baseline", note="baseline_job")
+        model_store.save_model(spark, model, training.models_root(spark, data_dir), role="baseline", note="baseline_job")
         scored = models.score(model, test, keep=["label"]).withColumn("g", F.lit(1))
         auc = metrics.roc_auc(scored, ["g"], cuts=metrics.AUTO).first()
         n_train = train.count()
@@ -58,12 +58,12 @@ def baseline_job(spark: SparkSession, data_dir: str, train_fraction: float = 0.7
                                  "n_train bigint, n_test bigint, n_test_default bigint, auc double")
 
 
-def champion_model(spark: SparkSession, data_dir: str, exclude_run: int | None = None):
+def champion_model(spark: SparkSession, data_dir: str, before_run: int | None = None):
     """The current champion; the baseline job creates it when none exists."""
-    path = model_store.champion_path(spark, training.models_root(spark), exclude_run)
+    path = model_store.champion_path(spark, training.models_root(spark, data_dir), before_run)
     if path is None:
         baseline_job(spark, data_dir)
-        path = model_store.champion_path(spark, training.models_root(spark), exclude_run)
+        path = model_store.champion_path(spark, training.models_root(spark, data_dir), before_run)
     return model_store.load_model(path)
 
 
@@ -74,18 +74,20 @@ def default_day(spark: SparkSession, data_dir: str) -> dt.date:
     return preparation.busiest_labelled_day(tables.batches(spark, data_dir))
 
 
-def inference_job(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def inference_job(spark: SparkSession, data_dir: str, day: dt.date | None = None,
+                  batches: DataFrame | None = None) -> DataFrame:
     """Score every row of one batch day with the champion (late, re-sent and
     unlabelled rows included), publish the predictions for that day (replacing
-    only that day), and record the batch AUC and ROC points when labels exist."""
+    only that day), and record the batch AUC and ROC points when labels exist.
+    ``batches`` stands for the whole batch table, such as its accepted rows."""
     day = day or default_day(spark, data_dir)
     model = champion_model(spark, data_dir)
-    b = tables.batches(spark, data_dir).where(F.col("batch_date") == F.lit(day))
-    frame = models.model_frame(b, MODEL_FEATURES, keep=["id", "batch_date", "loss"])
+    b = tables.batches(spark, data_dir) if batches is None else batches
+    frame = models.model_frame(b.where(F.col("batch_date") == F.lit(day)), MODEL_FEATURES, keep=["id", "batch_date", "loss"])
     scored = models.score(model, frame)
     published = scored.select("id", "batch_date", *[filled(F.col(c)).alias(c) for c in MODEL_FEATURES],
                               "score", "prediction")
-    out = workspace_path(spark, "predictions")
+    out = workspace_path(spark, "predictions", source_key(data_dir))
     (published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_date").parquet(out))
     labelled = (spark.read.parquet(out).where(F.col("batch_date") == F.lit(day)).select("id", "score")
@@ -95,7 +97,7 @@ def inference_job(spark: SparkSession, data_dir: str, day: dt.date | None = None
     per_loan = labelled.dropDuplicates(["id"]).withColumn("batch_date", F.lit(day))
     auc = metrics.roc_auc(per_loan, ["batch_date"], cuts=metrics.AUTO)
     if auc.where(F.col("auc").isNotNull()).limit(1).count() > 0:
-        record = workspace_path(spark, "inference_record")
+        record = workspace_path(spark, "inference_record", source_key(data_dir))
         for name, df in (("roc", metrics.roc_curve(per_loan, ["batch_date"], cuts=metrics.AUTO)),
                          ("metrics", auc.select("batch_date", F.lit("test_sample ROC_AUC").alias("name"),
                                                 F.col("auc").alias("value")))):
@@ -122,10 +124,12 @@ def default_run(spark: SparkSession, data_dir: str) -> int:
 
 
 def champion_challenger_job(spark: SparkSession, data_dir: str, run_id: int | None = None,
-                            replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
+                            replicates: int = REPLICATES, seed: int = SEED,
+                            batches: DataFrame | None = None) -> DataFrame:
     """Retrain on history plus ~70% of the run's batch day, compare the
     challenger with the champion on the other ~30%, promote on a significant
-    win, check the quality floor, and append the run record."""
+    win, check the quality floor, and append the run record.  A rerun that
+    does not promote withdraws what the run promoted before."""
     run_id = run_id if run_id is not None else default_run(spark, data_dir)
     run_rows = tables.runs(spark, data_dir).where(F.col("run_id") == F.lit(run_id))
     run = run_rows.first()
@@ -134,13 +138,13 @@ def champion_challenger_job(spark: SparkSession, data_dir: str, run_id: int | No
     day = run["batch_date"]
     floors = runops.quality_floors(run_rows)
 
-    train_arr, val_arr = preparation.retraining_split(spark, data_dir, day, 0.7, seed)
+    train_arr, val_arr = preparation.retraining_split(spark, data_dir, day, 0.7, seed, batches)
     train = _array_to_columns(train_arr).cache()
     val = _array_to_columns(val_arr).cache()
     cached = [train, val]
     try:
         challenger = models.fit(train, MODEL_FEATURES, "label", seed=seed)
-        champion = champion_model(spark, data_dir, exclude_run=run_id)
+        champion = champion_model(spark, data_dir, before_run=run_id)
         scores = (models.score(champion, val, keep=["id", "label"]).select(
                       F.lit(run_id).cast("bigint").alias("run_id"), F.lit(CHAMPION).alias("model"), "id", "score", "label")
                   .unionByName(models.score(challenger, val, keep=["id", "label"]).select(
@@ -157,14 +161,17 @@ def champion_challenger_job(spark: SparkSession, data_dir: str, run_id: int | No
         alert = compare.quality_alert(decision, floors)
         row = decision.join(alert.select("run_id", "floor", "status"), on="run_id", how="left").first()
         if row["changed"] == 1:
-            model_store.save_model(spark, challenger, training.models_root(spark), role="promoted", run_id=run_id,
+            model_store.save_model(spark, challenger, training.models_root(spark, data_dir), role="promoted", run_id=run_id,
                                    note=f"batch {day.isoformat()}")
-        record_root = workspace_path(spark, "run_record")
+        else:
+            model_store.withdraw(spark, training.models_root(spark, data_dir), run_id)
+        record_root = workspace_path(spark, "run_record", source_key(data_dir))
         run_record.write_run_record(
             record_root,
             run_record.decision_metrics(decision),
             roc=metrics.roc_curve(scores, keys, cuts=cuts),
             histograms=metrics.equal_width_histogram(boot, keys, "auc", 10),
+            alerts=alert,
         )
         n_train, n_val = train.count(), val.count()
     finally:
@@ -185,24 +192,26 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     cuts = evaluation.score_cut_points(spark, data_dir)
     keys = ["run_id", "model"]
     aucs = metrics.roc_auc(s, keys, cuts=cuts)
-    boot = metrics.bootstrap_auc(s, keys, replicates=REPLICATES, seed=SEED, cuts=cuts)
+    boot = metrics.bootstrap_auc(s, keys, replicates=REPLICATES, seed=SEED, cuts=cuts).persist()
     decision = compare.promotion_decision(aucs, compare.auc_ttest(boot), tables.runs(spark, data_dir))
-    root = workspace_path(spark, "run_record_all", source_key(tables.table_path(data_dir, "model_scores")))
+    root = evaluation.record_path(spark, data_dir)
     run_record.write_run_record(root, run_record.decision_metrics(decision),
                                 roc=metrics.roc_curve(s, keys, cuts=cuts),
                                 histograms=metrics.equal_width_histogram(boot, keys, "auc", 10))
+    boot.unpersist()
     return spark.read.parquet(f"{root}/metrics").select(F.col("run_id").cast("bigint"), "name", "value")
 
 
 # ---------------------------------------------------------------------------
 # Enrichment
 
-def enrich_training_job(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def enrich_training_job(spark: SparkSession, data_dir: str, day: dt.date | None = None,
+                        batches: DataFrame | None = None) -> DataFrame:
     """Append one whole, unfilled batch day to the history (whatever the
     decision) and write the enlarged training table."""
     day = day or default_day(spark, data_dir)
     table = workspace_path(spark, "training_table", source_key(tables.table_path(data_dir, "loan_history")))
-    return preparation.append_batch_day(spark, data_dir, day, table).select(*HISTORY_VIEW)
+    return preparation.append_batch_day(spark, data_dir, day, table, batches).select(*HISTORY_VIEW)
 
 
 # ---------------------------------------------------------------------------
@@ -255,7 +264,7 @@ def feature_study_job(spark: SparkSession, data_dir: str, keep: int = 9, max_fea
     best = models.best_iteration(models.staged_auc(model, eval_part, "label")).first()
     if best["best_iteration"] != len(models.booster(model).trees):
         model = models.fit(fit_part, chosen, "label", seed=SEED, max_iter=best["best_iteration"])
-    path = model_store.save_model(spark, model, training.models_root(spark), role="candidate", note="feature_study")
+    path = model_store.save_model(spark, model, training.models_root(spark, data_dir), role="candidate", note="feature_study")
     test_auc = metrics.roc_auc(models.score(model, test, keep=["label"]).withColumn("g", F.lit(1)), ["g"],
                                cuts=metrics.AUTO).first()["auc"]
     report += [("final_model", "best_iteration", float(best["best_iteration"]), path),
@@ -287,10 +296,14 @@ def daily_entry_point(spark: SparkSession, data_dir: str, day: dt.date | None =
     """Run ingest, score, retrain-and-compare and enrich for one batch day.
 
     Each finished step leaves a marker; a restart after a stop skips the steps
-    already done, so no step runs twice for a day.  Returns ``batch_date,
-    step, status, detail``.
+    already done, so no step runs twice for a day.  Steps after the ingest see
+    the accepted rows only.  Returns ``batch_date, step, status, detail``.
     """
     day = day or default_day(spark, data_dir)
+
+    def accepted() -> DataFrame:
+        return preparation.accepted_batches(spark, data_dir)
+
     out = []
     for step in steps:
         marker = _marker(spark, data_dir, day, step)
@@ -299,22 +312,20 @@ def daily_entry_point(spark: SparkSession, data_dir: str, day: dt.date | None =
             continue
         detail = None
         if step == "ingest":
-            status = preparation.validate_batches(spark, data_dir,
-                                                  workspace_path(spark, "batch_quarantine"),
-                                                  workspace_path(spark, "batch_accepted"), day=day)
+            status = preparation.validate_batches(spark, data_dir, day)
             bad = status.where(~F.col("valid")).count()
             detail = f"quarantined={bad}"
         elif step == "score":
-            detail = f"scored={inference_job(spark, data_dir, day).count()}"
+            detail = f"scored={inference_job(spark, data_dir, day, accepted()).count()}"
         elif step == "retrain_compare":
             in_force = runops.runs_in_force(tables.runs(spark, data_dir)).where(F.col("batch_date") == F.lit(day)).first()
             if in_force is None:
                 detail = "no finished run for the day"
             else:
-                r = champion_challenger_job(spark, data_dir, int(in_force["run_id"])).first()
+                r = champion_challenger_job(spark, data_dir, int(in_force["run_id"]), batches=accepted()).first()
                 detail = f"run={r['run_id']} changed={r['changed']} status={r['status']}"
         elif step == "enrich":
-            detail = f"rows={enrich_training_job(spark, data_dir, day).count()}"
+            detail = f"rows={enrich_training_job(spark, data_dir, day, accepted()).count()}"
         spark.createDataFrame([(step, detail)], "step string, detail string").write.mode("overwrite").parquet(marker)
         out.append((day, step, "done", detail))
     return spark.createDataFrame(out, "batch_date date, step string, status string, detail string")

@@ -8,7 +8,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
 from ..functions.cleaning import default_label
 from ..functions.hashing import keyed_uniform
@@ -58,7 +58,8 @@ def deduplicated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*HISTORY_VIEW)
 
 
-def append_batch_day(spark: SparkSession, data_dir: str, day: dt.date, table_dir: str) -> DataFrame:
+def append_batch_day(spark: SparkSession, data_dir: str, day: dt.date, table_dir: str,
+                     batches: DataFrame | None = None) -> DataFrame:
     """Append one whole, unfilled batch day to the training table at
     ``table_dir`` and return the history plus that day.
 
@@ -67,12 +68,13 @@ def append_batch_day(spark: SparkSession, data_dir: str, day: dt.date, table_dir
     overwrite, so each day costs only its own rows and a rerun replaces only
     its own day.  Batch columns are aligned to the history by name (text f332
     read as a double, 'NA' as NULL); a column that cannot be aligned fails.
+    ``batches`` stands for the whole batch table, such as its accepted rows.
     """
     for name in ("loan_history", "loan_batches"):
         tables.require_layout(spark, data_dir, name)
     h = tables.history(spark, data_dir)
-    b = tables.batches(spark, data_dir).where(F.col("batch_date") == F.lit(day))
-    day_rows = prepare.batch_as_history(b, h.schema)
+    b = tables.batches(spark, data_dir) if batches is None else batches
+    day_rows = prepare.batch_as_history(b.where(F.col("batch_date") == F.lit(day)), h.schema)
     base_dir, batch_dir = os.path.join(table_dir, "base"), os.path.join(table_dir, "batches")
     base_dir = ensure_snapshot(spark, h, base_dir)
     write_history_by_day(day_rows, batch_dir)
@@ -146,32 +148,36 @@ def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_CHECKED = ["f139", "f275", "f332", "f391", "f535", "f627"]
 
 
-def validate_batches(spark: SparkSession, data_dir: str, quarantine_dir: str,
-                     accepted_dir: str | None = None, day: dt.date | None = None) -> DataFrame:
-    """Check text numbers and losses of incoming rows read with the declared
-    schema (one batch day, or all); write failing rows with their reason to
-    ``quarantine_dir`` (and valid rows to ``accepted_dir``), both partitioned
-    by batch day and replacing only the days checked, and return the status
-    of every row."""
-    b = tables.read_table(spark, data_dir, "loan_batches", declared=True)
+def _checked_path(spark: SparkSession, data_dir: str) -> str:
+    return workspace_path(spark, "batch_checked", source_key(tables.table_path(data_dir, "loan_batches")))
+
+
+def validate_batches(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Check text numbers and losses of incoming rows (one batch day, or all)
+    and return the status of every row.
+
+    All rows go to one table by batch day, with ``valid`` and ``reason``; the
+    rows that are not valid are the quarantine.  A day checked again is replaced
+    as a whole, so a corrected row leaves the quarantine."""
+    b = tables.batches(spark, data_dir)
     if day is not None:
         b = b.where(F.col("batch_date") == F.lit(day))
     checked = prepare.validate_batch_rows(b, [c for c in TEXT_CHECKED if c in b.columns])
+    (checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_date").parquet(_checked_path(spark, data_dir)))
+    return checked.select("id", "batch_date", "received_at", "valid", "reason")
 
-    def write(df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_date").parquet(path))
 
-    write(checked.where(~F.col("valid")), quarantine_dir)
-    if accepted_dir:
-        write(checked.where(F.col("valid")).drop("valid", "reason"), accepted_dir)
-    return checked.select("id", "batch_date", "received_at", "valid", "reason")
+def accepted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows of all batch days checked so far."""
+    layout = tables.batches(spark, data_dir).schema
+    return (spark.read.schema(StructType([*layout.fields, StructField("valid", BooleanType())]))
+            .parquet(_checked_path(spark, data_dir)).where("valid").select(*layout.fieldNames()))
 
 
 def validated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status (valid, reason) of every incoming batch row; failures quarantined."""
-    return validate_batches(spark, data_dir, workspace_path(spark, "batch_quarantine"),
-                            workspace_path(spark, "batch_accepted"))
+    return validate_batches(spark, data_dir)
 
 
 def busiest_labelled_day(batches: DataFrame) -> dt.date:
@@ -185,7 +191,7 @@ def busiest_labelled_day(batches: DataFrame) -> dt.date:
 
 
 def retraining_split(spark: SparkSession, data_dir: str, day: dt.date, train_fraction: float = 0.7,
-                     seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+                     seed: int = SEED, batches: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(training, validation) for one batch day.
 
     Training is every distinct labelled history row plus about ``train_fraction``
@@ -196,8 +202,9 @@ def retraining_split(spark: SparkSession, data_dir: str, day: dt.date, train_fra
     for name in ("loan_history", "loan_batches"):
         tables.require_layout(spark, data_dir, name)
     h = tables.history(spark, data_dir)
-    b = tables.batches(spark, data_dir).where(F.col("batch_date") == F.lit(day))
-    day_rows = prepare.latest_copy(b.where(F.col("loss").isNotNull()), "id", "received_at")
+    b = tables.batches(spark, data_dir) if batches is None else batches
+    labelled = b.where((F.col("batch_date") == F.lit(day)) & F.col("loss").isNotNull())
+    day_rows = prepare.latest_copy(labelled, "id", "received_at")
     to_train = keyed_uniform(f"retrain:{seed}:{day.isoformat()}", "id") < F.lit(train_fraction)
     batch_part = day_rows.select("id", prepare.feature_array(day_rows).alias("features"),
                                  default_label(F.col("loss")).cast("double").alias("label"),

@@ -11,14 +11,14 @@ from ..functions.hashing import keyed_uniform
 from ..layout import MODEL_FEATURES, candidate_features
 from ..operators import metrics, models, sampling, selection
 from ..sources import model_store, tables
-from ..workspace import workspace_path
+from ..workspace import source_key, workspace_path
 from . import sampling as sampling_plans
 
 SEED = 42
 
 
-def models_root(spark: SparkSession) -> str:
-    return workspace_path(spark, "models")
+def models_root(spark: SparkSession, data_dir: str) -> str:
+    return workspace_path(spark, "models", source_key(data_dir))
 
 
 def labelled_training_rows(spark: SparkSession, data_dir: str, features=MODEL_FEATURES) -> DataFrame:
@@ -43,7 +43,7 @@ def fitted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train = labelled_training_rows(spark, data_dir).cache()
     try:
         model = models.fit(train, MODEL_FEATURES, "label", seed=SEED)
-        path = model_store.save_model(spark, model, models_root(spark), role="candidate", note="fit_classifier")
+        path = model_store.save_model(spark, model, models_root(spark, data_dir), role="candidate", note="fit_classifier")
         scored = models.score(model, train, keep=["label"])
         auc = metrics.roc_auc(scored.withColumn("g", F.lit(1)), ["g"], "score", "label", cuts=metrics.AUTO).first()
         n_trees = len(models.booster(model).trees)
@@ -69,7 +69,7 @@ def fit_with_validation(spark: SparkSession, data_dir: str, eval_fraction: float
         best_i, best_v = best["best_iteration"], best["best_value"]
         kept = model if best_i == max_iter else models.fit(fit_part, MODEL_FEATURES, "label", seed=SEED,
                                                              max_iter=best_i)
-        model_store.save_model(spark, kept, models_root(spark), role="candidate", note="fit_with_validation")
+        model_store.save_model(spark, kept, models_root(spark, data_dir), role="candidate", note="fit_with_validation")
         test_auc = metrics.roc_auc(models.score(kept, test, keep=["label"]).withColumn("g", F.lit(1)), ["g"],
                                    cuts=metrics.AUTO).first()["auc"]
     finally:
@@ -79,7 +79,7 @@ def fit_with_validation(spark: SparkSession, data_dir: str, eval_fraction: float
 
 def current_or_new_model(spark: SparkSession, data_dir: str):
     """The champion if one was saved, else a fresh fit on the history."""
-    path = model_store.champion_path(spark, models_root(spark))
+    path = model_store.champion_path(spark, models_root(spark, data_dir))
     if path:
         return model_store.load_model(path)
     train = labelled_training_rows(spark, data_dir)
@@ -155,7 +155,7 @@ def save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every history row before and after a save and reload of a fitted
     model (written to a new versioned path)."""
     model = models.fit(labelled_training_rows(spark, data_dir), MODEL_FEATURES, "label", seed=SEED)
-    path = model_store.save_model(spark, model, models_root(spark), role="candidate", note="save_reload")
+    path = model_store.save_model(spark, model, models_root(spark, data_dir), role="candidate", note="save_reload")
     again = model_store.load_model(path)
     h = tables.history(spark, data_dir)
     frame = models.model_frame(h, MODEL_FEATURES, keep=["id"])

@@ -3,9 +3,9 @@
 Every fitted model is written to a new folder ``<root>/<version>`` and never
 overwritten, so the model in use is never touched.  A small append-only
 registry table records each version with its role: ``baseline`` (the first
-champion), ``promoted`` (a challenger that won) or ``candidate``.  The
-champion is the latest promoted version, or the latest baseline while no
-challenger has been promoted.
+champion), ``promoted`` (a challenger that won) or ``candidate``; ``withdrawn``
+takes back what a run promoted before.  The champion is the version promoted by
+the latest run, or the latest baseline while no promotion is in force.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 REGISTRY = "_registry"
-CHAMPION_ROLES = ("baseline", "promoted")
+CHAMPION_ROLES = ("baseline", "promoted", "withdrawn")
 
 
 def new_version() -> str:
@@ -34,10 +34,20 @@ def save_model(spark: SparkSession, model: PipelineModel, root: str, role: str =
     version = new_version()
     path = os.path.join(root, version)
     model.write().save(path)
+    _register(spark, root, version, path, role, run_id, note)
+    return path
+
+
+def withdraw(spark: SparkSession, root: str, run_id: int) -> None:
+    """Take back the promotion of a run whose rerun did not promote."""
+    _register(spark, root, new_version(), None, "withdrawn", run_id, "")
+
+
+def _register(spark: SparkSession, root: str, version: str, path: str | None, role: str, run_id: int | None,
+              note: str) -> None:
     row = [(version, path, role, run_id, note, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, "version string, path string, role string, run_id bigint, note string, "
                                "created_at timestamp").write.mode("append").parquet(os.path.join(root, REGISTRY))
-    return path
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame | None:
@@ -50,18 +60,20 @@ def registry(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def champion_path(spark: SparkSession, root: str, exclude_run: int | None = None) -> str | None:
+def champion_path(spark: SparkSession, root: str, before_run: int | None = None) -> str | None:
     """Path of the current champion, or None when no model was ever saved as
-    one.  ``exclude_run`` ignores a model promoted by that run, so a rerun
-    compares against the champion it originally faced."""
+    one.  Only the last entry of each run counts.  ``before_run`` ignores that
+    run and later ones, so a rerun faces the champion it originally faced."""
     reg = registry(spark, root)
     if reg is None:
         return None
-    if exclude_run is not None:
-        reg = reg.where(F.col("run_id").isNull() | (F.col("run_id") != F.lit(exclude_run)))
-    promoted = (F.col("role") == F.lit("promoted")).cast("int")
-    row = (reg.where(F.col("role").isin(*CHAMPION_ROLES))
-           .agg(F.max_by("path", F.struct(promoted, F.col("created_at"), F.col("version"))).alias("p")).first())
+    if before_run is not None:
+        reg = reg.where(F.col("run_id").isNull() | (F.col("run_id") < F.lit(before_run)))
+    reg = reg.where(F.col("role").isin(*CHAMPION_ROLES)).withColumn("by_run", F.col("role") != "baseline")
+    last = reg.groupBy("by_run", "run_id").agg(
+        F.max_by(F.struct("role", "path"), F.struct("created_at", "version")).alias("entry"))
+    row = (last.where("entry.role <> 'withdrawn'")
+           .agg(F.max_by("entry.path", F.struct("by_run", "run_id")).alias("p")).first())
     return row["p"] if row else None
 
 

@@ -2,7 +2,8 @@
 
 * ``metrics``: ``run_id, name, value`` (AUCs, alpha, p-value, best AUC, flag);
 * ``roc``: ROC points of each evaluated model;
-* ``histograms``: histograms of the bootstrap AUCs.
+* ``histograms``: histograms of the bootstrap AUCs;
+* ``alerts``: each run's best AUC, quality floor and status.
 
 Each table is partitioned by ``run_id`` and written with dynamic partition
 overwrite, so a rerun replaces only its own run.  The metrics table is
@@ -16,9 +17,6 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-METRIC_NAMES = ["val_old_model ROC_AUC", "val_new_model ROC_AUC", "alpha", "pvalue", "ROC_AUC_best",
-                "best_model_changed"]
-
 
 def decision_metrics(decision: DataFrame) -> DataFrame:
     """``run_id, name, value`` rows from promotion decisions (NULLs kept)."""
@@ -35,10 +33,19 @@ def _write(df: DataFrame, path: str) -> None:
 
 
 def write_run_record(root: str, metrics: DataFrame, roc: DataFrame | None = None,
-                     histograms: DataFrame | None = None) -> None:
-    """Write the curves and histograms first and the metrics last."""
+                     histograms: DataFrame | None = None, alerts: DataFrame | None = None) -> None:
+    """Write the curves, histograms and alerts first and the metrics last."""
     if roc is not None:
         _write(roc, os.path.join(root, "roc"))
     if histograms is not None:
         _write(histograms, os.path.join(root, "histograms"))
+    if alerts is not None:
+        write_alerts(root, alerts)
     _write(metrics, os.path.join(root, "metrics"))
+
+
+def write_alerts(root: str, alerts: DataFrame) -> DataFrame:
+    """Log the quality status of each run and return the logged rows."""
+    path = os.path.join(root, "alerts")
+    _write(alerts, path)
+    return alerts.sparkSession.read.schema(alerts.schema).parquet(path).select(*alerts.columns)

@@ -101,13 +101,13 @@ def test_jobs_chain_and_restart(spark):
     day = jobs.default_day(spark, data)
     pred = jobs.inference_job(spark, data, day)
     assert pred.count() == jobs.tables.batches(spark, data).where(F.col("batch_date") == day).count()
-    root = training.models_root(spark)
+    root = training.models_root(spark, data)
     promoted_before = model_store.registry(spark, root).where("role = 'promoted'").count()
     run = jobs.champion_challenger_job(spark, data).first()
     assert run["n_val"] > 0 and run["changed"] in (0, 1)
     promoted_after = model_store.registry(spark, root).where("role = 'promoted'").count()
     assert promoted_after - promoted_before == run["changed"]
-    record = spark.read.parquet(jobs.workspace_path(spark, "run_record", "metrics")).where(
+    record = spark.read.parquet(jobs.workspace_path(spark, "run_record", jobs.source_key(data), "metrics")).where(
         F.col("run_id") == run["run_id"])
     assert record.count() == 6
     first = jobs.daily_entry_point(spark, data, dt.date(2025, 1, 10)).collect()

@@ -51,7 +51,14 @@ def test_champion_prefers_promoted_models(spark, scratch_dir):
     model_store.save_model(spark, model, root, role="candidate")
     model_store.save_model(spark, model, root, role="baseline")
     assert model_store.champion_path(spark, root) == promoted
-    assert model_store.champion_path(spark, root, exclude_run=7) != promoted
+    assert model_store.champion_path(spark, root, before_run=7) not in (None, promoted)
+    later = model_store.save_model(spark, model, root, role="promoted", run_id=9)
+    model_store.save_model(spark, model, root, role="promoted", run_id=7)
+    assert model_store.champion_path(spark, root) == later  # a rerun of an earlier run does not outrank it
+    model_store.withdraw(spark, root, 7)
+    assert model_store.champion_path(spark, root) == later
+    model_store.withdraw(spark, root, 9)
+    assert model_store.champion_path(spark, root) not in (None, promoted, later)
 
 
 def _copy_tables(folder):
@@ -87,3 +94,18 @@ def test_merged_history_follows_a_growing_history(spark, scratch_dir):
     os.remove(path)
     os.rename(os.path.join(scratch_dir, "grown"), path)
     assert preparation.merge_batch_days(spark, scratch_dir, out).count() == before + n
+
+
+def test_corrected_day_leaves_the_quarantine(spark, scratch_dir):
+    """Rows with a text that is no number, made up here, are held back until the day comes again without it."""
+    from loanscope.plans import preparation
+    good = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "loan_batches.parquet"))
+    day = good.agg(F.max("batch_date")).first()[0]
+    bad = good.withColumn("f332", F.when(F.col("batch_date") == day, "?").otherwise(F.col("f332")))
+    accepted = []
+    for rows in (bad, good):
+        rows.write.mode("overwrite").parquet(os.path.join(scratch_dir, "loan_batches.parquet"))
+        valid = preparation.validate_batches(spark, scratch_dir, day).where("valid").count()
+        accepted.append(preparation.accepted_batches(spark, scratch_dir).where(F.col("batch_date") == day).count())
+        assert accepted[-1] == valid
+    assert accepted[0] == 0 < accepted[1]
