@@ -98,7 +98,6 @@ def test_merged_history_follows_a_growing_history(spark, scratch_dir):
 
 def test_corrected_day_leaves_the_quarantine(spark, scratch_dir):
     """Rows with a text that is no number, made up here, are held back until the day comes again without it."""
-    from loanscope.plans import preparation
     good = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "loan_batches.parquet"))
     day = good.agg(F.max("batch_date")).first()[0]
     bad = good.withColumn("f332", F.when(F.col("batch_date") == day, "?").otherwise(F.col("f332")))
