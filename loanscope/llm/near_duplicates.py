@@ -194,9 +194,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         pools.select(F.col("node").alias("doc_id"), F.col("component").alias("pool")), "doc_id"
     )
     tiles = stored(banded_tiles(members, percent), "tiles")
+    # Tiles grow with the documents: merge at every size, rather than broadcast while they are small.
     links = (
         docs.select("doc_id", "text")
-        .join(tiles, "doc_id")
+        .join(tiles.hint("merge"), "doc_id")
         .groupBy("tile")
         .applyInArrow(_tile_links(shingle_words, percent), "a long, b long")
     )
