@@ -9,6 +9,7 @@ The hash is the first 32 bits of MD5 over ``"<purpose>:<key>"``.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ def keyed_uniform(purpose: str, *keys) -> Column:
     return keyed_hash(purpose, *keys) / F.lit(TWO_32)
 
 
+def row_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Two 64-bit hashes over the same values, alike for equal rows (NULL = NULL,
+    NaN = NaN).  NULLs do not change a running hash, so their places count too."""
+    cols = [F.col(f"`{c}`") for c in columns]
+    nulls = F.array(*[c.isNull() for c in cols])
+    return F.xxhash64(nulls, *cols), F.xxhash64(*reversed(cols), nulls)
+
+
 def poisson_cut_points(mean: float = 1.0, count: int = 10) -> list[int]:
     """Cut points on the 32-bit hash for a Poisson draw by inversion.
 

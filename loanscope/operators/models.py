@@ -9,6 +9,7 @@ type differs between tables.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -16,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import as_double
@@ -44,16 +45,17 @@ def gbt_pipeline(features: Sequence[str] = MODEL_FEATURES, label: str = "label",
 
 
 def fit(train: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str = "label", seed: int = SEED,
-        max_iter: int = 20, **params) -> PipelineModel:
+        max_iter: int = 20, partitions: int | None = None, **params) -> PipelineModel:
     """A fresh fit (no warm start) on rows with ``features`` and ``label``.
 
     Only the label and features are kept, spread round-robin over the
     cluster's default parallelism and persisted for the duration of the fit:
     boosting makes many passes over its input (and a few jobs before its own
     caching), and a small input coalesced into one partition would run every
-    pass as a single task.
+    pass as a single task.  ``partitions`` sets another spread, for many small
+    fits at a time.
     """
-    slots = train.sparkSession.sparkContext.defaultParallelism
+    slots = partitions or train.sparkSession.sparkContext.defaultParallelism
     narrow = train.select(label, *features).repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return gbt_pipeline(features, label, seed, max_iter, **params).fit(narrow)
@@ -73,36 +75,42 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None = None
     return out.select(*cols, s.alias("score"), F.when(s > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
+def _leaf_steps(model: PipelineModel) -> str:
+    """SQL array with what each leaf of each tree adds to the margin.  A tree's
+    text form lists its leaves from left to right, as leaf indices count them."""
+    trees = []
+    for tree, weight in zip(booster(model).trees, booster(model).treeWeights):
+        leaves = re.findall(r"Predict: (\S+)", tree.toDebugString)
+        trees.append("array(" + ", ".join(f"{float(weight) * float(v)!r}D" for v in leaves) + ")")
+    return f"array({', '.join(trees)})"
+
+
 def staged_margins(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep, iteration, margin``: the boosted margin of the first i trees,
     for i = 1..n_trees, from one pass of the trees over ``df``."""
-    prepared = PipelineModel(stages=model.stages[:-1]).transform(df)
     gbt = booster(model)
-    weights = list(gbt.treeWeights)
-    cols = []
-    for i, tree in enumerate(gbt.trees):
-        tree = tree.copy()
-        tree.setFeaturesCol("features")
-        tree.setPredictionCol(f"_t{i}")
-        prepared = tree.transform(prepared)
-        cols.append(f"_t{i}")
-    running = []
-    total = F.lit(0.0)
-    for i, (c, w) in enumerate(zip(cols, weights)):
-        total = total + F.lit(float(w)) * F.col(c)
-        running.append(F.struct(F.lit(i + 1).alias("iteration"), total.alias("margin")))
-    return prepared.select(*keep, F.explode(F.array(*running)).alias("_m")).select(*keep, "_m.iteration", "_m.margin")
+    prepared = PipelineModel(stages=model.stages[:-1]).transform(df)
+    leaves = gbt.transform(prepared, {gbt.leafCol: "_leaf"}).select(*keep, vector_to_array("_leaf").alias("_leaf"))
+    margins = F.expr(f"""
+        aggregate(transform(_leaf, (leaf, i) -> {_leaf_steps(model)}[i][cast(leaf as int)]), cast(array() as array<double>),
+                  (sums, step) -> concat(sums, array(coalesce(try_element_at(sums, -1), 0D) + step)))""")
+    staged = leaves.select(*keep, F.posexplode(margins).alias("_i", "margin"))
+    return staged.select(*keep, (F.col("_i") + 1).alias("iteration"), "margin")
+
+
+def margin_score(margin: str = "margin") -> Column:
+    """The probability the model gives to a margin m, 1 / (1 + exp(-2 m))."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col(margin)))
 
 
 def staged_auc(model: PipelineModel, df: DataFrame, label: str = "label", extra_keys: Sequence[str] = ()) -> DataFrame:
     """``extra_keys, iteration, auc``: AUC of the first i trees on ``df``.
 
-    Margins are mapped to probabilities as the model does, 1 / (1 + exp(-2 m)),
-    so the last iteration reproduces the model's own scores.
+    Margins are mapped to probabilities as the model does, so the last iteration reproduces the model's own scores.
     """
     keys = list(extra_keys)
     m = staged_margins(model, df, keys + [label])
-    m = m.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("margin"))))
+    m = m.withColumn("score", margin_score())
     out = metrics.roc_auc(m, keys + ["iteration"], "score", label, cuts=metrics.split_points(m, "score"))
     return out.select(*keys, F.col("iteration").cast("int"), "auc")
 

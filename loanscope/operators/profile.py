@@ -17,6 +17,7 @@ from pyspark.sql.types import (DoubleType, FloatType, IntegerType, IntegralType,
                                NumericType, StringType, StructField, StructType)
 
 from ..functions.cleaning import default_label
+from ..functions.hashing import row_hashes
 from .ordering import running_sums, split_points
 
 
@@ -275,10 +276,13 @@ def label_rate_by(df: DataFrame, group: str, unit: Sequence[str], loss: str = "l
 
 def duplicate_rows(df: DataFrame, key: str = "id") -> DataFrame:
     """``id, n_copies, identical`` for keys stored more than once; identical
-    when every copy is equal in all columns (NULL = NULL, NaN = NaN)."""
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return distinct_rows.groupBy(key).agg(F.sum("_n").alias("n_copies"), F.count(F.lit(1)).alias("_versions")).where(
-        F.col("n_copies") > 1).select(key, F.col("n_copies").cast("bigint"), (F.col("_versions") == 1).alias("identical"))
+    when every copy is equal in all columns (NULL = NULL, NaN = NaN).  Only
+    keys and row hashes are shuffled."""
+    one, two = row_hashes(df.columns)
+    per_key = df.select(key, one.alias("_one"), two.alias("_two")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        ((F.min("_one") == F.max("_one")) & (F.min("_two") == F.max("_two"))).alias("identical"))
+    return per_key.where(F.col("n_copies") > 1)
 
 
 def schema_alignment(spark: SparkSession, left: DataFrame, right: DataFrame,
@@ -297,5 +301,3 @@ def schema_alignment(spark: SparkSession, left: DataFrame, right: DataFrame,
                          StructField(f"{right_name}_type", StringType()), StructField("status", StringType()),
                          StructField("position", IntegerType())])
     return spark.createDataFrame(rows, schema)
-
-

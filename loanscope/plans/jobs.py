@@ -242,7 +242,7 @@ def feature_study_job(spark: SparkSession, data_dir: str, keep: int = 9, max_fea
     every_tenth = sampling.systematic_sample(h.select("id"), 10, "id").select("id").distinct()
     rows = sampling_plans.labelled_distinct_history(spark, data_dir)
     sample = training.folded_rows(rows.join(every_tenth, on="id", how="left_semi"), ranked)
-    curve = selection.forward_selection(sample, ranked, 3, SEED)
+    curve = selection.forward_selection(sample, ranked, f"{root}/prefixes")
     report += [("selection", f"k_{k}", v, f) for k, f, v in curve]
     chosen = [r["feature"] for r in prepare.first_rows(spark.read.parquet(f"{root}/ranking"), keep, ["rank"]).collect()]
     report.append(("selection", "chosen", float(len(chosen)), ",".join(chosen)))
@@ -250,11 +250,8 @@ def feature_study_job(spark: SparkSession, data_dir: str, keep: int = 9, max_fea
     for r in profile.numeric_summary(h, chosen).collect():
         report.append(("summary", f"{r['feature']}_median", r["median"], f"min={r['min']} max={r['max']}"))
 
-    full = training.folded_rows(rows, chosen).cache()
-    try:
-        best_i, cv_auc = selection.cross_validated_auc(full, chosen, 3, SEED)
-    finally:
-        full.unpersist()
+    full = training.folded_rows(rows, chosen)
+    [(best_i, cv_auc)] = selection.cross_validated_aucs(full, [chosen], f"{root}/chosen", 3, SEED)
     report.append(("cross_validation", "cv_auc", cv_auc, f"best_iteration={best_i}"))
 
     train, test = training.stratified_sides(spark, data_dir, chosen)

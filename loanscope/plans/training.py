@@ -77,15 +77,6 @@ def fit_with_validation(spark: SparkSession, data_dir: str, eval_fraction: float
     return spark.createDataFrame([(best_i, best_v, test_auc)], "best_iteration int, best_eval_auc double, test_auc double")
 
 
-def current_or_new_model(spark: SparkSession, data_dir: str):
-    """The champion if one was saved, else a fresh fit on the history."""
-    path = model_store.champion_path(spark, models_root(spark, data_dir))
-    if path:
-        return model_store.load_model(path)
-    train = labelled_training_rows(spark, data_dir)
-    return models.fit(train, MODEL_FEATURES, "label", seed=SEED)
-
-
 def scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch row with a default probability and a hard prediction, from
     a model fitted on the history."""
@@ -122,12 +113,9 @@ def cross_validated(spark: SparkSession, data_dir: str, n_folds: int = 3) -> Dat
     """Three-fold stratified cross-validated AUC of boosting on the nine
     features: the best fold-mean AUC over iterations."""
     rows = sampling_plans.labelled_distinct_history(spark, data_dir)
-    data = folded_rows(rows, MODEL_FEATURES, n_folds).cache()
-    try:
-        data.count()
-        best_i, best_v = selection.cross_validated_auc(data, MODEL_FEATURES, n_folds, SEED)
-    finally:
-        data.unpersist()
+    data = folded_rows(rows, MODEL_FEATURES, n_folds)
+    work_dir = workspace_path(spark, "cross_validation", source_key(data_dir))
+    [(best_i, best_v)] = selection.cross_validated_aucs(data, [MODEL_FEATURES], work_dir, n_folds, SEED)
     return spark.createDataFrame([(n_folds, best_i, best_v)], "n_folds int, best_iteration int, cv_auc double")
 
 
@@ -139,7 +127,7 @@ def prefix_selection(spark: SparkSession, data_dir: str, keep: int = 9, max_feat
     every_tenth = sampling.systematic_sample(h.select("id"), 10, "id").select("id").distinct()
     rows = sampling_plans.labelled_distinct_history(spark, data_dir).join(every_tenth, on="id", how="left_semi")
     data = folded_rows(rows, ranking)
-    result = selection.forward_selection(data, ranking, 3, SEED)
+    result = selection.forward_selection(data, ranking, workspace_path(spark, "forward_selection", source_key(data_dir)))
     return spark.createDataFrame([(k, f, v, k == keep) for k, f, v in result],
                                  "k int, feature string, cv_auc double, chosen boolean")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ..layout import HISTORY_VIEW
 from ..operators import prepare
@@ -18,7 +19,7 @@ LATENESS = "8 days"
 def history_merge_stream(spark: SparkSession, source: str, history_schema, out_dir: str, checkpoint: str,
                          lateness: str = LATENESS, available_now: bool = True):
     """Start a query appending each new batch loan once to ``out_dir`` in the
-    history layout, partitioned by day.
+    history layout, with its arrival, partitioned by day.
 
     Re-sent copies are dropped by ``(id, batch_date)`` with a watermark on the
     batch day, so the state for a loan is kept no longer than ``lateness``
@@ -27,7 +28,7 @@ def history_merge_stream(spark: SparkSession, source: str, history_schema, out_d
     rows = read_stream(spark, source, tables.schema_of("loan_batches"))
     keyed = rows.withColumn("_day_ts", F.col("batch_date").cast("timestamp")).withWatermark("_day_ts", lateness)
     once = keyed.dropDuplicates(["id", "_day_ts"]).drop("_day_ts")
-    merged = prepare.batch_as_history(once, history_schema)
+    merged = prepare.batch_as_history(once, StructType([*history_schema.fields, rows.schema["received_at"]]))
     writer = (merged.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
               .partitionBy("loaded_on").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -35,8 +36,9 @@ def history_merge_stream(spark: SparkSession, source: str, history_schema, out_d
 
 
 def streamed_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history plus every streamed batch loan once; the base snapshot and
-    the streamed part are two folders of one table, both by day."""
+    """The history with every streamed batch loan merged in once; the base snapshot
+    and the streamed part are two folders of one table, both by day.  Of a loan
+    streamed for several days, the copy that arrived last counts."""
     h = tables.history(spark, data_dir)
     source = tables.table_path(data_dir, "loan_batches")
     out_dir, checkpoint = stream_dirs(spark, "history_merge", source)
@@ -44,5 +46,6 @@ def streamed_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     base_dir = ensure_snapshot(spark, h, base_dir)
     run_to_end(history_merge_stream(spark, source, h.schema, out_dir, checkpoint))
     base = spark.read.schema(h.schema).parquet(base_dir)
-    streamed = spark.read.parquet(out_dir)
-    return base.select(*HISTORY_VIEW).unionByName(streamed.select(*HISTORY_VIEW))
+    arrived = StructType([*h.schema.fields, StructField("received_at", TimestampType())])
+    streamed = prepare.latest_copy(spark.read.schema(arrived).parquet(out_dir), "id", "received_at")
+    return prepare.upsert_by_key(base.select(*HISTORY_VIEW), streamed.select(*HISTORY_VIEW), "id")

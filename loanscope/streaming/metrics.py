@@ -3,12 +3,11 @@ counts per batch day, kept current as rows arrive."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import default_label
-from ..operators import metrics
+from ..operators import metrics, prepare
 from ..sources import tables
 from .common import read_stream, run_to_end, stream_dirs
 
@@ -54,10 +53,9 @@ def label_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
 
     Each (batch day, id) counts once.  The watermark on the batch day bounds
     the dedup state to the end of ``lateness_days`` past each day.  Every micro-batch
-    merges the updated days into ``out_dir``/counts, and rewrites
-    ``out_dir``/final with the days no late row can still change: those more
-    than ``lateness_days`` before the latest batch day seen, as the watermark
-    sees them.  Reprocessing a micro-batch after a restart gives the same tables.
+    writes the days it changed to a folder of its own below ``out_dir``, which
+    only the same micro-batch, run again after a stop, replaces;
+    :func:`day_counts` reads the latest counts of each day.
     """
     rows = read_stream(spark, source, tables.schema_of("loan_batches"))
     keyed = rows.withColumn("_day_ts", F.col("batch_date").cast("timestamp")).withWatermark(
@@ -69,34 +67,27 @@ def label_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
         F.count(F.when(lab == 1, 1)).alias("n_default"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
         updated = batch.select(F.col("_day_ts").cast("date").alias("batch_date"), "n_loans", "n_labelled", "n_default")
-        target = f"{out_dir}/counts"
-        try:
-            old = session.read.parquet(target)
-            merged = old.join(updated.select("batch_date"), on="batch_date", how="left_anti").unionByName(updated)
-        except AnalysisException:
-            merged = updated
-        # stage under the epoch number, so a repeated epoch rewrites the same files
-        staged = f"{out_dir}/staged/epoch={epoch}"
-        merged.write.mode("overwrite").parquet(staged)
-        current = session.read.parquet(staged)
-        current.write.mode("overwrite").parquet(target)
-        latest = current.agg(F.max("batch_date")).first()[0]
-        if latest is not None:
-            closed = current.where(F.col("batch_date") < F.date_sub(F.lit(latest), lateness_days))
-            closed.write.mode("overwrite").parquet(f"{out_dir}/final")
+        updated.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def day_counts(spark: SparkSession, out_dir: str, lateness_days: int = 7) -> DataFrame:
+    """``batch_date, n_loans, n_labelled, n_default, final`` as streamed so far.  A day
+    is final once no late row can change it: more than ``lateness_days`` before the latest."""
+    counts = prepare.latest_copy(spark.read.parquet(out_dir), "batch_date", "epoch").drop("epoch")
+    latest = counts.agg(F.max("batch_date")).first()[0]
+    return counts.withColumn("final", F.col("batch_date") < F.date_sub(F.lit(latest).cast("date"), lateness_days))
+
+
 def streamed_day_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, labelled loans, defaults and default rate per batch day, kept by a streaming query."""
     source = tables.table_path(data_dir, "loan_batches")
     out_dir, checkpoint = stream_dirs(spark, "day_label_counts", source)
     run_to_end(label_count_stream(spark, source, out_dir, checkpoint))
-    c = spark.read.parquet(f"{out_dir}/counts")
+    c = day_counts(spark, out_dir)
     return c.select("batch_date", "n_loans", "n_labelled", "n_default",
                     F.when(F.col("n_labelled") > 0, F.col("n_default") / F.col("n_labelled")).alias("rate"))

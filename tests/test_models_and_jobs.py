@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanscope.layout import MODEL_FEATURES
 from loanscope.operators import metrics, models, selection
 from loanscope.plans import jobs, training
+from loanscope.plans import sampling as sampling_plans
 from loanscope.sources import model_store
 
 from .conftest import sf_dir
@@ -114,3 +115,13 @@ def test_jobs_chain_and_restart(spark):
     assert [r["status"] for r in first] == ["done"] * 4
     again = jobs.daily_entry_point(spark, data, dt.date(2025, 1, 10)).collect()
     assert [r["status"] for r in again] == ["skipped"] * 4
+
+
+def test_prefixes_are_cross_validated_like_single_sets(spark, scratch_dir):
+    """One prefix among several gets the same result as alone, and each step adds the next feature."""
+    rows = sampling_plans.labelled_distinct_history(spark, sf_dir("sf0.001"))
+    data = training.folded_rows(rows, MODEL_FEATURES[:3])
+    steps = selection.forward_selection(data, MODEL_FEATURES[:3], scratch_dir + "/all")
+    [(best, auc)] = selection.cross_validated_aucs(data, [MODEL_FEATURES[:2]], scratch_dir + "/one")
+    assert [(k, f) for k, f, _ in steps] == list(enumerate(MODEL_FEATURES[:3], 1))
+    assert steps[1][2] == auc and 1 <= best <= 20

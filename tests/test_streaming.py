@@ -61,7 +61,7 @@ def test_label_counts_and_history_streams_match_batch(spark, scratch_dir):
         _move_in(staged, landing, names)
         run_to_end(metrics.label_count_stream(spark, landing, out, ckpt))
         run_to_end(history.history_merge_stream(spark, landing, h.schema, hout, hckpt))
-    got = spark.read.parquet(out + "/counts")
+    got = metrics.day_counts(spark, out)
     want = profiling.default_rate_by_batch_day(spark, data)
     cols = ["batch_date", "n_loans", "n_labelled", "n_default"]
     assert rows_of(got, cols) == rows_of(want, cols)
@@ -91,7 +91,32 @@ def test_closed_days_are_marked_final(spark, scratch_dir):
     b.write.parquet(landing)
     out, ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt")
     run_to_end(metrics.label_count_stream(spark, landing, out, ckpt))
-    final = spark.read.parquet(out + "/final")
+    final = metrics.day_counts(spark, out).where("final")
     latest = b.agg(F.max("batch_date")).first()[0]
     days = [r["batch_date"] for r in final.collect()]
     assert days and all((latest - d).days > 7 for d in days)
+
+
+def test_counts_survive_a_stop_before_the_commit(spark, scratch_dir):
+    data = sf_dir("sf0.001")
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "counts", "ckpt"))
+    tables.batches(spark, data).write.parquet(landing)
+    run_to_end(metrics.label_count_stream(spark, landing, out, ckpt))
+    want = rows_of(metrics.day_counts(spark, out))
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):  # as if the job had stopped just before
+        os.remove(os.path.join(commits, name))
+    run_to_end(metrics.label_count_stream(spark, landing, out, ckpt))
+    assert want and rows_of(metrics.day_counts(spark, out)) == want
+
+
+def test_streamed_history_takes_a_loan_of_two_days_once(spark, scratch_dir):
+    data = sf_dir("sf0.001")
+    b = tables.batches(spark, data)
+    # made up for this test: five loans come again for the next day
+    again = b.limit(5).withColumns({"batch_date": F.date_add("batch_date", 1), "received_at": F.expr("received_at + interval 9 days")})
+    tables.history(spark, data).write.parquet(scratch_dir + "/loan_history.parquet")
+    b.unionByName(again).write.parquet(scratch_dir + "/loan_batches.parquet")
+    got = history.streamed_history_merge(spark, scratch_dir)
+    assert rows_of(got) == rows_of(preparation.merged_history(spark, scratch_dir), got.columns)
