@@ -5,12 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Ten digits as written in North America, whatever the area code.
+TEN_DIGITS = r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}"
+#: Country calling codes; none begins another.
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+#: One more digit of an international number, unless a network address or a date begins there.
+NEXT = r"(?:(?! (?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9]))[ ./()-]{0,2}[0-9])"
+#: Phone numbers: international, with the country's length where it is fixed; North American; with
+#: a leading 0 as in France, Britain and Germany, but not a card's 4-6-5 digits; Spanish.
+PHONES = (
+    rf"\+(?:[17]{NEXT}{{10}}|3[34]{NEXT}{{9}}|3[34] ?\(0\){NEXT}{{9}}|44(?: ?\(0\))?{NEXT}{{9,10}}|(?![17]|3[34]|44){COUNTRY}{NEXT}{{6,12}})",
+    TEN_DIGITS,
+    r"0[1-9](?:[ .-][0-9]{2}){4}",
+    r"\(?0(?:[0-9]{2}\)?[ -][0-9]{4}[ -][0-9]{4}|[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{4}|[0-9]{4}\)?[ -][0-9]{3}[ -][0-9]{3})",
+    r"(?![0-9]{4}[ -][0-9]{6}[ -][0-9]{5}(?![0-9]))\(?0[0-9]{2,4}\)?[ /-][0-9]{5,8}",
+    r"[6-9][0-9]{2}(?:(?:[ -][0-9]{3}){2}|(?:[ -][0-9]{2}){3})",
+)
+#: What a phone number keeps: its country code, a leading 0, and the first digit of Spanish numbers.
+PHONE_HEAD = rf"^(?:\+34[ ./()-]{{0,2}}[0-9]|\+{COUNTRY}(?: ?\(0\))?|(?!{TEN_DIGITS}$)\(?[06-9])"
 #: What may be personal, by kind.  A match is replaced only if it is valid for its kind.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])",
-    "phone": r"(?<![0-9])\(?[2-9][0-9]{2}\)?[ .-][2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])",
+    "phone": rf"(?<![0-9])(?:{'|'.join(PHONES)})(?![0-9])",
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?=[a-f]*[0-9])[0-9a-f]{16,128})(?![A-Za-z0-9])",
 }
@@ -93,10 +111,9 @@ def _replaced(found: Column, key: str, back: bool) -> Column:
     date = F.date_add(F.lit(FIRST_DAY).cast("date"), (moved[0] * low + moved[1]).cast("int")).cast("string")
 
     digits = _digits(found)
-    free = _signs(F.concat(F.substring(digits, 2, 2), F.substring(digits, 5, 6)), key + "phone", back)
-    phone = _refilled(
-        found, F.concat(F.substring(digits, 1, 1), F.substring(free, 1, 2), F.substring(digits, 4, 1), F.substring(free, 3, 6))
-    )
+    head = _digits(F.regexp_extract(found, PHONE_HEAD, 0))
+    free = F.substring(digits, F.length(head) + 1, F.length(digits))
+    phone = _refilled(found, F.concat(head, _signs(free, key + "phone", back)))
 
     body = _signs(F.substring(digits, F.lit(1), F.length(digits) - 1), key + "card", back)
     card = _refilled(found, F.concat(body, F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")))
@@ -120,7 +137,8 @@ def pseudonymise(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
 
     docs needs doc_id and text.  Returns doc_id, text and n_replaced.  Each valid value is
     permuted within its format under the secret `key`: cards keep a right check digit,
-    dates stay dates from 1900 to 2099, letters and digits keep their kind.  So equal
+    dates stay dates from 1900 to 2099, phone numbers keep their country code or leading 0,
+    letters and digits keep their kind.  So equal
     values stay equal across documents, different ones stay different, and whoever has the
     key can undo it (`back`).  Invalid look-alikes stay.  A null text stays null.
     """

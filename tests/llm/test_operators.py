@@ -142,6 +142,24 @@ def test_pseudonyms_link_values_and_can_be_undone(spark):
     assert dict(pseudonymise(pseudonymise(docs, "key").drop("n_replaced"), "key", back=True).select("doc_id", "text").collect()) == dict(rows)
 
 
+def test_pseudonyms_cover_phone_numbers_of_many_formats(spark):
+    phones = [  # made up for this test
+        "+1 (017) 555-7713", "(017) 555-7713", "116-055-7713", "+15550177713", "+44 20 7946 0958", "+44 (0)20 7946 0958",
+        "020 7946 0958", "+33 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89", "+49 30 123456", "030/1234567",
+        "+34 912 345 678", "912 345 678", "912 34 56 78", "+351 21 123 4567", "(0161) 496 0000",
+    ]
+    rows = [(i, f"call {p} 190.137.223.204 or {p} 2024-02-29, {p}.") for i, p in enumerate(phones)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hidden = pseudonymise(docs, "key")
+    new = {r["doc_id"]: r for r in hidden.collect()}
+    for i, p in enumerate(phones):
+        assert new[i]["n_replaced"] == 5 and p not in new[i]["text"], (p, new[i])
+        assert re.sub("[0-9]", "0", new[i]["text"].split(" or ")[1]) == re.sub("[0-9]", "0", rows[i][1].split(" or ")[1])
+    shown = lambda i: re.sub("[^0-9]", "", new[i]["text"].rsplit(", ", 1)[1])
+    assert shown(0)[1:] == shown(1) and shown(4)[2:] == shown(6)[1:] and shown(7)[2:] == shown(8)[1:] and shown(12)[2:] == shown(13)
+    assert dict(pseudonymise(hidden.drop("n_replaced"), "key", back=True).select("doc_id", "text").collect()) == dict(rows)
+
+
 def test_mixture_meets_its_targets(spark):
     rnd = random.Random(1)
     rows = [(i, "w " * rnd.randint(1, 9), rnd.choice("aaaab"), rnd.choice("xxy")) for i in range(4000)] + [(5000, None, None, "x")]
