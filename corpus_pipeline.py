@@ -42,8 +42,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample with flatter shares of sources, languages and topics."""
-    return _only(docs, mix_documents(docs.withColumn("topic", text_form(F.col("text")))).where("kept"))
+    """A sample with flatter shares of sources, languages and topics; scarce documents repeat."""
+    drawn = mix_documents(docs.withColumn("topic", text_form(F.col("text")))).where("kept")
+    times = drawn.select("doc_id", F.array_repeat(F.lit(0), F.col("copies").cast("int")).alias("_times")).dropDuplicates(["doc_id"])
+    return _only(docs, drawn).join(times, "doc_id").select(*docs.columns, F.explode("_times").alias("_time")).drop("_time")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -74,8 +74,11 @@ def mix_documents(
     docs needs doc_id, text and a column for each dimension.  `targets` gives (value, target)
     by dimension; without it, each dimension's own shares are flattened by `exponents`.
     Returns docs' rows as doc_id, the dimensions, tokens (words), weight (the share of its
-    combination), probability and kept.  A document is kept with probability `share` times
-    what its combination's weight asks for over what it has, at most 1.  The draw depends on
+    combination), rate, probability, copies and kept.  The rate is `share` times what a
+    combination's weight asks for over what it has.  Each document is drawn `copies` times:
+    the whole part of the rate, and once more with the chance that its fraction gives.  So
+    scarce combinations meet their targets too, by repetition.  `probability` is the chance
+    of one copy at least, and `kept` tells whether there is one.  The draw depends on
     seed and doc_id only; rows that repeat a doc_id share it.  Nulls are a value of their
     own.  Texts without words are never kept.
     """
@@ -88,15 +91,19 @@ def mix_documents(
     raked = rake(cells, targets or flattened_targets(cells, exponents or EXPONENTS))
     ratio = F.col("weight") * total / F.col("tokens")
     raked = raked.select(
-        F.struct(*names).alias("cell"), F.hash(*names).alias("again"), "weight", F.least(F.lit(1.0), share * ratio).alias("probability")
+        F.struct(*names).alias("cell"), F.hash(*names).alias("again"), "weight", (share * ratio).alias("rate")
     )
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
     joined = sized.withColumn("cell", F.struct(*names)).withColumn("again", F.hash(*names)).join(raked, ["cell", "again"], "left")
-    chance = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
-    return joined.select("doc_id", *names, "tokens", "weight", chance.alias("probability"), (draw < chance).alias("kept"))
+    rate = F.when(F.col("tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(0.0)
+    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+    return joined.withColumn("rate", rate).select(
+        "doc_id", *names, "tokens", "weight", "rate", F.least(F.lit(1.0), "rate").alias("probability"),
+        copies.alias("copies"), (copies > 0).alias("kept"),
+    )
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling weight and draw for every document, raked to flattened source, language and topic shares."""
+    """Sampling weight and number of copies for every document, raked to flattened source, language and topic shares."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return mix_documents(docs.withColumn("topic", text_form(F.col("text"))))

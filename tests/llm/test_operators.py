@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanscope.llm import languages as lang
 from loanscope.llm.archive import read_archive, write_archive
 from loanscope.llm.components import connected_components
@@ -173,6 +174,30 @@ def test_mixture_meets_its_targets(spark):
     assert not got.where("doc_id = 5000").first()["kept"]
 
 
+def test_mixture_repeats_scarce_combinations(spark):
+    rnd = random.Random(1)
+    rows = [(i, "w " * rnd.randint(1, 9), rnd.choice("aaaab"), rnd.choice("xxy")) for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    share = lambda name: spark.createDataFrame([(name[0], 0.5), (name[1], 0.5)], "value string, target double")
+    got = mix_documents(docs, targets={"source": share("ab"), "lang": share("xy")}).cache()
+    assert got.agg(F.max("copies")).first()[0] > 1
+    for name in ("source", "lang"):
+        drawn = got.groupBy(name).agg(F.sum(F.col("tokens") * F.col("copies")).alias("n"))
+        a, b = (r["n"] for r in drawn.collect())
+        assert a == pytest.approx(b, rel=0.04)
+        assert a + b == pytest.approx(0.7 * got.agg(F.sum("tokens")).first()[0], rel=0.04)
+
+
+def test_pipeline_repeats_documents_as_drawn(spark):
+    rows = [(i, "some words here " * 5, "en" if i else "fr", "s") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    drawn = mix_documents(docs.withColumn("topic", F.lit("note"))).where("kept")
+    got = corpus_pipeline.mixed(spark, docs, "")
+    assert got.columns == docs.columns
+    assert dict(got.groupBy("doc_id").count().collect()) == dict(drawn.select("doc_id", "copies").collect())
+    assert got.where("doc_id = 0").count() > 1
+
+
 def test_fuzzy_lines_keep_one_of_each_group(spark):
     line = "The quick brown fox number 7 jumps over the lazy dog near the old river bank today"
     rows = [(1, line + "\nown line of one"), (2, "other things\n" + line.replace("7", "8").upper() + "!"), (3, None), (4, "\n\n--")]
