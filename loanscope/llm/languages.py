@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from loanscope.llm.letters import BITS, grams
 from loanscope.llm.shared import stored
-from loanscope.llm.words import Words, slices
+from loanscope.llm.words import SLICE_BYTES, Words, slices
 
 #: Letters of an n-gram.
 ORDER = 3
-#: Languages of a smaller share of the labelled texts are not learned, so the tables number 1 / LEAST_SHARE at most.
-LEAST_SHARE = 0.001
+#: Share of each language's probability spread over all n-grams.  It is the same for rare and frequent
+#: languages, so an n-gram that neither has seen favours none of them.
+UNSEEN = 0.1
+#: Languages whose n-grams a task counts in dense tables before it passes them on.
+HELD = 64
 #: Most languages weighed together for one text.
 MOST_LANGUAGES = 4
 UNDETERMINED = "und"
@@ -34,39 +37,68 @@ def _inner(words: Words) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts and n-grams of each language in a partition."""
     counts: dict[str, np.ndarray] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, own in counts.items():
+            found = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(own[found])], ["lang", "gram", "n"])
+        counts.clear()
+
     for batch in batches:
         for part, words in slices(batch, lead=" " * ORDER):
             codes, inner = grams(words.data, ORDER), _inner(words)
             names, langs = pd.factorize(part["lang"].to_pandas())
             of = np.repeat(names, np.diff(words.offsets))
             for k, lang in enumerate(langs):
+                if len(counts) == HELD and lang not in counts:
+                    yield from counted()
                 own = counts.setdefault(lang, np.zeros((1 << BITS * ORDER) + 1, np.int64))
                 own[:-1] += np.bincount(codes[inner & (of == k)], minlength=len(own) - 1)
                 own[-1] += np.count_nonzero(names == k)
-    for lang, own in counts.items():
-        found = np.flatnonzero(own)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(own[found])], ["lang", "gram", "n"])
+    yield from counted()
 
 
 class LanguageModel:
-    """Natural logarithm of each n-gram's probability in each language, with add-a-half smoothing."""
+    """Natural logarithm of each n-gram's probability in each language.
+
+    Only n-grams that a language has are held, in order of n-gram: those of n-gram g are
+    first[g] to first[g + 1], each with its language and what it has above `unseen`.
+    """
 
     def __init__(self, languages: list[str], counts: pd.DataFrame) -> None:
         self.languages = languages
-        table = np.zeros((len(languages), 1 << BITS * ORDER), np.float32)
-        table[counts["language"], counts["gram"]] = counts["n"]
-        table += 0.5
-        self.logs = np.log(table / table.sum(axis=1, keepdims=True, dtype=np.float64), dtype=np.float32, casting="same_kind")
+        counts = counts.sort_values(["gram", "language"])
+        of, n = counts["language"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
+        size = 1 << BITS * ORDER
+        share = n / np.bincount(of, n, minlength=len(languages))[of]
+        self.unseen = np.float32(np.log(UNSEEN / size))
+        self.first = np.searchsorted(counts["gram"].to_numpy(np.int64), np.arange(size + 1))
+        self.language = of.astype(np.int32)
+        self.above = np.log1p((1 - UNSEEN) * share * size / UNSEEN).astype(np.float32)
+
+    def logs(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """For one language after the other, the logarithms of the n-grams `codes`."""
+        used = np.zeros(len(self.first) - 1, bool)
+        used[codes] = True
+        place = np.cumsum(used) - 1
+        used = np.flatnonzero(used)
+        n = self.first[used + 1] - self.first[used]
+        at = np.arange(n.sum()) + np.repeat(self.first[used] - (np.cumsum(n) - n), n)
+        table = np.full((len(self.languages), len(used)), self.unseen, np.float32)
+        table[self.language[at], np.repeat(np.arange(len(used)), n)] += self.above[at]
+        places = place[codes]
+        for own in table:
+            yield own[places]
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the letter n-grams of every text with a language; docs needs text and lang."""
+    """Count the letter n-grams of every text with a language, however rare; docs needs text and lang."""
     texts = 1 << BITS * ORDER
     labelled = docs.select("text", F.col("lang").cast("string").alias("lang")).where("lang is not null and text is not null")
     counts = labelled.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = stored(counts, "grams")
-    seen = {r["lang"]: r["n"] for r in counts.where(F.col("gram") == texts).select("lang", "n").collect()}
-    languages = sorted(lang for lang, n in seen.items() if n >= LEAST_SHARE * sum(seen.values()))
+    seen = [r["lang"] for r in counts.where(F.col("gram") < texts).select("lang").distinct().collect()]
+    languages = sorted(seen)
     number = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")).cast("int") - 1
     learned = counts.where(F.col("gram") < texts).select(number.alias("language"), F.col("gram").cast("int"), F.col("n").cast("float"))
     return LanguageModel(languages, learned.where("language >= 0").toPandas())
@@ -114,9 +146,10 @@ def _best_sets(likely: np.ndarray, size: np.ndarray, rounds: int) -> np.ndarray:
 
 def _predict(model, rounds: int):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, logs = model.value.languages, model.value.logs
+        languages = model.value.languages
+        room = SLICE_BYTES * 16 // max(16, len(languages))  # memory grows with texts times languages
         for batch in batches:
-            for part, words in slices(batch, lead=" " * ORDER):
+            for part, words in slices(batch, lead=" " * ORDER, room=room):
                 n = part.num_rows
                 letters = np.add.reduceat(np.isin(words.data | 32, np.arange(97, 123)), words.offsets[:-1]) > 0
                 for i in np.flatnonzero(~letters):
@@ -130,7 +163,7 @@ def _predict(model, rounds: int):
                     inner = _inner(words)
                     codes = grams(words.data, ORDER)
                     chosen = np.isin(np.repeat(np.arange(n), count), use)
-                    fit = np.stack([np.add.reduceat(np.where(inner, own[codes], 0), words.start)[chosen] for own in logs])
+                    fit = np.stack([np.add.reduceat(np.where(inner, own, 0), words.start)[chosen] for own in model.value.logs(codes)])
                     likely = np.exp(np.maximum(fit - fit.max(axis=0), -60))
                     share = _best_sets(likely, count[use], rounds)
                     best[use], score[use] = share.argmax(axis=1), share.max(axis=1)

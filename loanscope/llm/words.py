@@ -88,8 +88,8 @@ class Words:
         return slice(self.first[i], self.first[i + 1])
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", lead: str = "") -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Cut a batch into runs of about SLICE_BYTES of text, each with its words.
+def slices(batch: pa.RecordBatch, text: str = "text", lead: str = "", room: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Cut a batch into runs of about `room` bytes of text, each with its words.
 
     `lead` is put before every text, such as blanks that keep letter n-grams from
     reaching into the text before.
@@ -98,7 +98,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", lead: str = "") -> Iterato
     begin = 0
     while begin < batch.num_rows:
         done = size[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(size, done + SLICE_BYTES, "right")))
+        end = max(begin + 1, int(np.searchsorted(size, done + room, "right")))
         part = batch.slice(begin, end - begin)
         column = pc.fill_null(part[text], "")
         yield part, Words(pc.binary_join_element_wise(lead, column, "") if lead else column)

@@ -253,6 +253,17 @@ def test_languages_are_told_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in lang.identify_languages(odd, model).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    """A hundred made-up languages with one text each, beside two thousand texts of another."""
+    rnd = random.Random(6)
+    tongues = {f"l{k}": ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(20)] for k in range(101)}
+    speak = lambda name: " ".join(rnd.choices(tongues[name], k=60))
+    rows = [(speak("l0"), "l0") for _ in range(2000)] + [(speak(name), name) for name in tongues]
+    model = lang.fit_language_model(spark.createDataFrame(rows, "text string, lang string").coalesce(2))
+    new = spark.createDataFrame([(name, speak(name)) for name in tongues], "doc_id string, text string")
+    assert dict(lang.identify_languages(new, model).select("doc_id", "lang_pred").collect()) == {name: name for name in tongues}
+
+
 def test_quality_keeps_plain_texts(spark, docs):
     data = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     judged = judge_quality(data).where("not base_failed")
