@@ -17,8 +17,8 @@ from loanscope.llm.words import Words, slices
 
 #: Min-hash bands and rows in each: two texts at a similarity of 0.8 share no band once in 20 million pairs.
 BANDS, ROWS = 32, 4
-#: Most texts of one tile; larger groups of candidates are cut into tiles that meet pairwise.
-TILE = 1024
+#: Most texts of one tile, and their shingles; larger groups of candidates are cut into tiles that meet pairwise.
+TILE, ROOM = 1024, 2_000_000
 #: Bits of the signature of a shingle set.
 SIGNATURE_BITS = 1024
 
@@ -131,19 +131,20 @@ def _tile_links(size: int, percent: int):
 def banded_tiles(members: DataFrame, percent: int) -> DataFrame:
     """(doc_id, tile, second) for `members` (doc_id, pool, size): each row's tiles.
 
-    A pool of candidates no larger than TILE is one tile.  A larger one is banded by set
+    A pool of candidates within TILE and ROOM is one tile.  A larger one is banded by set
     size, so that texts similar enough lie in the same or in neighbouring bands; each
     band is dealt into tiles, and tiles of the same or neighbouring bands meet pairwise.
     """
-    small = members.groupBy("pool").agg(F.count("*").alias("n")).withColumn("again", F.hash("pool"))
+    tiles = F.ceil(F.greatest(F.count("*") / TILE, F.sum("size") / ROOM)).cast("int")
+    small = members.groupBy("pool").agg(tiles.alias("n")).withColumn("again", F.hash("pool"))
     level = F.floor(F.log("size") / math.log(100 / percent) + 1e-9).cast("int")
     members = members.withColumn("level", level).withColumn("again", F.hash("pool")).join(small, ["pool", "again"])
-    single = members.where(f"n <= {TILE}").select(
+    single = members.where("n = 1").select(
         "doc_id", F.struct("pool", *(F.lit(0).alias(c) for c in ("low", "i", "high", "j"))).alias("tile"),
         F.lit(False).alias("second"),
     )
-    large = members.where(f"n > {TILE}").drop("n", "again")
-    bands = large.groupBy("pool", "level").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
+    large = members.where("n > 1").drop("n", "again")
+    bands = large.groupBy("pool", "level").agg(tiles.alias("parts"))
     bands = bands.groupBy("pool").agg(F.map_from_entries(F.collect_list(F.struct("level", "parts"))).alias("parts"))
     large = large.withColumn("again", F.hash("pool")).join(bands.withColumn("again", F.hash("pool")), ["pool", "again"])
     own = large.withColumn("slot", F.expr("cast(pmod(xxhash64(doc_id), parts[level]) as int)"))

@@ -41,9 +41,12 @@ def span_hashes(data: np.ndarray, length: np.ndarray, seed: int = 0, fold_case:
 
 
 class Words:
-    """Words of the texts in `column`; text `i` has words first[i] to first[i + 1]."""
+    """Words of the texts in `column`; text `i` has words first[i] to first[i + 1].
 
-    def __init__(self, column: pa.Array) -> None:
+    The bytes in `stops` separate words too.
+    """
+
+    def __init__(self, column: pa.Array, stops: bytes = b"") -> None:
         column = pc.fill_null(column, "").cast(pa.large_string())
         offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8)
         body = column.buffers()[2]
@@ -51,6 +54,8 @@ class Words:
         self.data = data[offsets[0]:offsets[-1]]
         self.offsets = offsets - offsets[0]
         blank = ((self.data - np.uint8(9)) < 5) | (self.data == 32)
+        if stops:
+            blank |= np.isin(self.data, list(stops))
         self.solid = ~blank
         begins, ends = self.solid.copy(), self.solid.copy()
         begins[1:] &= blank[:-1]
@@ -88,7 +93,7 @@ class Words:
         return slice(self.first[i], self.first[i + 1])
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", lead: str = "", room: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def slices(batch: pa.RecordBatch, text: str = "text", lead: str = "", room: int = SLICE_BYTES, stops: bytes = b"") -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Cut a batch into runs of about `room` bytes of text, each with its words.
 
     `lead` is put before every text, such as blanks that keep letter n-grams from
@@ -101,7 +106,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", lead: str = "", room: int
         end = max(begin + 1, int(np.searchsorted(size, done + room, "right")))
         part = batch.slice(begin, end - begin)
         column = pc.fill_null(part[text], "")
-        yield part, Words(pc.binary_join_element_wise(lead, column, "") if lead else column)
+        yield part, Words(pc.binary_join_element_wise(lead, column, "") if lead else column, stops)
         begin = end
 
 
