@@ -58,15 +58,22 @@ def baseline_job(spark: SparkSession, data_dir: str, train_fraction: float = 0.7
                                  "n_train bigint, n_test bigint, n_test_default bigint, auc double")
 
 
-def champion_model(spark: SparkSession, data_dir: str, before_run: int | None = None):
-    """The current champion; the baseline job creates it when none exists."""
-    path = model_store.champion_path(spark, training.models_root(spark, data_dir), before_run)
+def champion_model(spark: SparkSession, data_dir: str, before: tuple[dt.datetime | None, int] | None = None):
+    """The current champion; the baseline job creates it when none exists.
+    ``before`` (start and id of a run) leaves out what that run and later ones promoted."""
+    path = model_store.champion_path(spark, training.models_root(spark, data_dir), before)
     if path is None:
         baseline_job(spark, data_dir)
-        path = model_store.champion_path(spark, training.models_root(spark, data_dir), before_run)
+        path = model_store.champion_path(spark, training.models_root(spark, data_dir), before)
     return model_store.load_model(path)
 
 
+def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model version with its role, run and time, and which one is in force."""
+    champion_model(spark, data_dir)
+    return model_store.versions(spark, training.models_root(spark, data_dir)).drop("path")
+
+
 # ---------------------------------------------------------------------------
 # Inference
 
@@ -74,37 +81,66 @@ def default_day(spark: SparkSession, data_dir: str) -> dt.date:
     return preparation.busiest_labelled_day(tables.batches(spark, data_dir))
 
 
+def score_and_record(spark: SparkSession, data_dir: str, rows: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Score the batch rows of some days with the champion and return the published predictions.
+
+    Late, re-sent and unlabelled rows are scored too.  Predictions, ROC points and
+    metrics are kept by day; only these days are replaced, the metrics last.
+    """
+    model = champion_model(spark, data_dir)
+    frame = models.model_frame(rows.withColumn("label", default_label(F.col("loss"))), MODEL_FEATURES,
+                               keep=["id", "batch_date", "received_at", "label"])
+    published = models.score(model, frame).select(
+        "id", "batch_date", "received_at", "label", *[filled(F.col(c)).alias(c) for c in MODEL_FEATURES], "score", "prediction")
+    out = workspace_path(spark, "predictions", source_key(data_dir))
+    record = workspace_path(spark, "inference_record", source_key(data_dir))
+
+    def replace_days(df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path))
+
+    replace_days(published, out)
+    scored = spark.read.schema(published.schema).parquet(out).where(F.col("batch_date").isin(days))
+    cuts = metrics.resolve_cuts(scored, metrics.AUTO)
+    replace_days(metrics.roc_curve(scored, ["batch_date"], cuts=cuts), f"{record}/roc")
+    arrived = scored.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n_rows"), F.max("received_at").alias("last_arrival"))
+    aucs = metrics.roc_auc(scored, ["batch_date"], cuts=cuts).withColumnsRenamed({"n": "n_labelled", "n_positive": "n_default"})
+    replace_days(arrived.join(aucs, "batch_date"), f"{record}/metrics")
+    return scored
+
+
 def inference_job(spark: SparkSession, data_dir: str, day: dt.date | None = None,
                   batches: DataFrame | None = None) -> DataFrame:
-    """Score every row of one batch day with the champion (late, re-sent and
-    unlabelled rows included), publish the predictions for that day (replacing
-    only that day), and record the batch AUC and ROC points when labels exist.
+    """Score one batch day with the champion, publish its predictions and record its AUC and ROC points.
     ``batches`` stands for the whole batch table, such as its accepted rows."""
     day = day or default_day(spark, data_dir)
-    model = champion_model(spark, data_dir)
     b = tables.batches(spark, data_dir) if batches is None else batches
-    frame = models.model_frame(b.where(F.col("batch_date") == F.lit(day)), MODEL_FEATURES, keep=["id", "batch_date", "loss"])
-    scored = models.score(model, frame)
-    published = scored.select("id", "batch_date", *[filled(F.col(c)).alias(c) for c in MODEL_FEATURES],
-                              "score", "prediction")
-    out = workspace_path(spark, "predictions", source_key(data_dir))
-    (published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").parquet(out))
-    labelled = (spark.read.parquet(out).where(F.col("batch_date") == F.lit(day)).select("id", "score")
-                .join(frame.select("id", default_label(F.col("loss")).alias("label")).where(F.col("label").isNotNull())
-                      .dropDuplicates(["id"]), on="id", how="inner"))
-    # one score per loan: re-sent copies have equal features, hence equal scores
-    per_loan = labelled.dropDuplicates(["id"]).withColumn("batch_date", F.lit(day))
-    auc = metrics.roc_auc(per_loan, ["batch_date"], cuts=metrics.AUTO)
-    if auc.where(F.col("auc").isNotNull()).limit(1).count() > 0:
-        record = workspace_path(spark, "inference_record", source_key(data_dir))
-        for name, df in (("roc", metrics.roc_curve(per_loan, ["batch_date"], cuts=metrics.AUTO)),
-                         ("metrics", auc.select("batch_date", F.lit("test_sample ROC_AUC").alias("name"),
-                                                F.col("auc").alias("value")))):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_date").parquet(f"{record}/{name}"))
-    return spark.read.parquet(out).where(F.col("batch_date") == F.lit(day)).select(
-        "id", "batch_date", *MODEL_FEATURES, "score", "prediction")
+    scored = score_and_record(spark, data_dir, b.where(F.col("batch_date") == F.lit(day)), [day])
+    return scored.select("id", "batch_date", *MODEL_FEATURES, "score", "prediction")
+
+
+def recorded_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and ROC points of every batch day, from the record that daily scoring writes.
+
+    Days that the record lacks, or that have other rows by now, are scored first, all
+    together.  One row per ROC point, the origin (threshold NULL) included; a day
+    with one class has one row without a point, a day without labels none.
+    """
+    b = tables.batches(spark, data_dir)
+    now = b.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n_rows"), F.max("received_at").alias("last_arrival"))
+    record = workspace_path(spark, "inference_record", source_key(data_dir))
+    layout = ("n_rows bigint, last_arrival timestamp, n_labelled bigint, n_default bigint, auc double, batch_date date")
+    try:
+        known = spark.read.schema(layout).parquet(f"{record}/metrics")
+        missing = now.join(known, ["batch_date", "n_rows", "last_arrival"], "left_anti")
+    except AnalysisException:
+        missing = now
+    days = [r["batch_date"] for r in missing.select("batch_date").collect()]  # one value per calendar day
+    if days:
+        score_and_record(spark, data_dir, b.where(F.col("batch_date").isin(days)), days)
+    measured = spark.read.schema(layout).parquet(f"{record}/metrics").where("n_labelled > 0")
+    points = spark.read.schema("threshold double, fpr double, tpr double, batch_date date").parquet(f"{record}/roc")
+    return measured.join(now.select("batch_date"), "batch_date", "left_semi").join(points, "batch_date", "left").select(
+        "batch_date", "n_labelled", "n_default", "auc", "threshold", "fpr", "tpr")
 
 
 # ---------------------------------------------------------------------------
@@ -144,7 +180,7 @@ def champion_challenger_job(spark: SparkSession, data_dir: str, run_id: int | No
     cached = [train, val]
     try:
         challenger = models.fit(train, MODEL_FEATURES, "label", seed=seed)
-        champion = champion_model(spark, data_dir, before_run=run_id)
+        champion = champion_model(spark, data_dir, before=(run["started_at"], run_id))
         scores = (models.score(champion, val, keep=["id", "label"]).select(
                       F.lit(run_id).cast("bigint").alias("run_id"), F.lit(CHAMPION).alias("model"), "id", "score", "label")
                   .unionByName(models.score(challenger, val, keep=["id", "label"]).select(
@@ -162,7 +198,7 @@ def champion_challenger_job(spark: SparkSession, data_dir: str, run_id: int | No
         row = decision.join(alert.select("run_id", "floor", "status"), on="run_id", how="left").first()
         if row["changed"] == 1:
             model_store.save_model(spark, challenger, training.models_root(spark, data_dir), role="promoted", run_id=run_id,
-                                   note=f"batch {day.isoformat()}")
+                                   note=f"batch {day.isoformat()}", started_at=run["started_at"])
         else:
             model_store.withdraw(spark, training.models_root(spark, data_dir), run_id)
         record_root = workspace_path(spark, "run_record", source_key(data_dir))
@@ -239,9 +275,8 @@ def feature_study_job(spark: SparkSession, data_dir: str, keep: int = 9, max_fea
     report += [("ranking", f"rank_{i + 1}", None, f) for i, f in enumerate(ranked)]
 
     h = tables.history(spark, data_dir)
-    every_tenth = sampling.systematic_sample(h.select("id"), 10, "id").select("id").distinct()
-    rows = sampling_plans.labelled_distinct_history(spark, data_dir)
-    sample = training.folded_rows(rows.join(every_tenth, on="id", how="left_semi"), ranked)
+    every_tenth = sampling_plans.labelled_distinct_history(sampling_plans.every_tenth_row(h))
+    sample = training.folded_rows(every_tenth, ranked)
     curve = selection.forward_selection(sample, ranked, f"{root}/prefixes")
     report += [("selection", f"k_{k}", v, f) for k, f, v in curve]
     chosen = [r["feature"] for r in prepare.first_rows(spark.read.parquet(f"{root}/ranking"), keep, ["rank"]).collect()]
@@ -250,7 +285,7 @@ def feature_study_job(spark: SparkSession, data_dir: str, keep: int = 9, max_fea
     for r in profile.numeric_summary(h, chosen).collect():
         report.append(("summary", f"{r['feature']}_median", r["median"], f"min={r['min']} max={r['max']}"))
 
-    full = training.folded_rows(rows, chosen)
+    full = training.folded_rows(sampling_plans.labelled_loans(spark, data_dir, chosen), chosen)
     [(best_i, cv_auc)] = selection.cross_validated_aucs(full, [chosen], f"{root}/chosen", 3, SEED)
     report.append(("cross_validation", "cv_auc", cv_auc, f"best_iteration={best_i}"))
 

@@ -22,6 +22,14 @@ from . import sampling as sampling_plans
 SEED = 42
 
 
+def load_history_csv(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load a folder of CSV files into a typed history table at ``out_dir`` and return it.
+    Nothing is written unless every header and value fits."""
+    layout = tables.schema_of("loan_history")
+    files.read_exact_csv(spark, folder, layout).write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(layout).parquet(out_dir)
+
+
 def filled_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of every history row with NULL and NaN set to zero, types kept."""
     return prepare.fill_missing(tables.history(spark, data_dir), MODEL_FEATURES, keep=["id"])
@@ -233,11 +241,10 @@ def retraining_set(spark: SparkSession, data_dir: str, day: dt.date | None = Non
 def export_holdout(spark: SparkSession, data_dir: str, out_dir: str, seed: int = SEED) -> DataFrame:
     """Write the stratified 30% hold-out as CSV with a header: every feature
     coerced and filled as a double (codes kept as text), the loss attached."""
-    rows = sampling_plans.labelled_distinct_history(spark, data_dir)
+    feats = feature_columns(tables.history(spark, data_dir))
+    rows = sampling_plans.labelled_loans(spark, data_dir, [*feats, "loss"])
     split = sampling.stratified_split(rows.select("id", "label"), 0.3, seed)
     test = rows.join(split.where(F.col("split") == "test").select("id"), on="id", how="left_semi")
-    h = tables.history(spark, data_dir)
-    feats = feature_columns(h)
     out = test.select("id", *prepare.all_features_as_double(test, feats, CODE_COLUMNS), "loss")
     files.write_csv(out, out_dir)
     return out
@@ -365,7 +372,7 @@ RETRAINING_SET_SQL = _retraining_sql()
 
 
 def _holdout_sql() -> str:
-    from .sampling import HISTORY_STRATIFIED_SPLIT_SQL
+    from .sampling import HISTORY_STRATIFIED_SPLIT_SQL, LATEST_LABELLED_SQL
     cols = []
     for name, t in tables.columns_of(tables.HISTORY_DDL):
         if not (name.startswith("f") and name[1:].isdigit()):
@@ -373,7 +380,7 @@ def _holdout_sql() -> str:
         cols.append(name if name in CODE_COLUMNS else f"{_model_value_sql(name, t)} AS {name}")
     return f"""
 WITH s AS ({HISTORY_STRATIFIED_SPLIT_SQL}),
-d AS (SELECT DISTINCT * FROM loan_history WHERE loss IS NOT NULL)
+d AS ({LATEST_LABELLED_SQL})
 SELECT id, {", ".join(cols)}, loss FROM d WHERE id IN (SELECT id FROM s WHERE split = 'test')
 """
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import model_value
 from ..functions.sqltext import nan_sql, nan_to_null_sql
-from ..layout import MODEL_FEATURES, feature_columns
-from ..operators import drift, profile
+from ..layout import MODEL_FEATURES, candidate_features, feature_columns
+from ..operators import drift, prepare, profile
+from ..operators.correlation import pairwise_correlation
 from ..sources import tables
+from ..workspace import source_key, workspace_path
 
 
 def history_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +88,15 @@ def repeated_history_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.duplicate_rows(tables.history(spark, data_dir), "id")
 
 
+def candidate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of candidate features over the distinct history
+    rows, filled as a model sees them: features that repeat each other."""
+    h = tables.history(spark, data_dir).dropDuplicates()
+    names = candidate_features(h)
+    work_dir = workspace_path(spark, "feature_correlation", source_key(data_dir))
+    return pairwise_correlation(h.select(*prepare.model_inputs(h, names)), names, work_dir)
+
+
 def history_batch_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the history's and the batches' files compared by name before an append."""
     found = [tables.read_table(spark, data_dir, name, declared=False) for name in ("loan_history", "loan_batches")]

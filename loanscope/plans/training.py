@@ -30,7 +30,7 @@ def labelled_training_rows(spark: SparkSession, data_dir: str, features=MODEL_FE
 
 def stratified_sides(spark: SparkSession, data_dir: str, features=MODEL_FEATURES) -> tuple[DataFrame, DataFrame]:
     """(train, test) sides of the stratified 70/30 split with double features."""
-    rows = sampling_plans.labelled_distinct_history(spark, data_dir)
+    rows = sampling_plans.labelled_loans(spark, data_dir, features)
     split = sampling.stratified_split(rows.select("id", "label"), 0.3, SEED).select("id", "split")
     framed = models.model_frame(rows.withColumn("label", F.col("label").cast("double")), features, keep=["id", "label"])
     joined = framed.join(split, on="id", how="inner")
@@ -77,15 +77,6 @@ def fit_with_validation(spark: SparkSession, data_dir: str, eval_fraction: float
     return spark.createDataFrame([(best_i, best_v, test_auc)], "best_iteration int, best_eval_auc double, test_auc double")
 
 
-def scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch row with a default probability and a hard prediction, from
-    a model fitted on the history."""
-    model = models.fit(labelled_training_rows(spark, data_dir), MODEL_FEATURES, "label", seed=SEED)
-    b = tables.batches(spark, data_dir)
-    frame = models.model_frame(b, MODEL_FEATURES, keep=["id", "batch_date"])
-    return models.score(model, frame, keep=["id", "batch_date"])
-
-
 def candidate_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of every candidate feature in a model fitted on the train
     side of the stratified split."""
@@ -112,7 +103,7 @@ def folded_rows(rows: DataFrame, features, n_folds: int = 3) -> DataFrame:
 def cross_validated(spark: SparkSession, data_dir: str, n_folds: int = 3) -> DataFrame:
     """Three-fold stratified cross-validated AUC of boosting on the nine
     features: the best fold-mean AUC over iterations."""
-    rows = sampling_plans.labelled_distinct_history(spark, data_dir)
+    rows = sampling_plans.labelled_distinct_history(tables.history(spark, data_dir))
     data = folded_rows(rows, MODEL_FEATURES, n_folds)
     work_dir = workspace_path(spark, "cross_validation", source_key(data_dir))
     [(best_i, best_v)] = selection.cross_validated_aucs(data, [MODEL_FEATURES], work_dir, n_folds, SEED)
@@ -123,9 +114,8 @@ def prefix_selection(spark: SparkSession, data_dir: str, keep: int = 9, max_feat
     """Cross-validated AUC of growing prefixes of the importance ranking, on
     the 1-in-10 systematic sample of the history; the first ``keep`` are chosen."""
     ranking = [r["feature"] for r in top_features(spark, data_dir, max_features).orderBy("rank").collect()]
-    h = tables.history(spark, data_dir)
-    every_tenth = sampling.systematic_sample(h.select("id"), 10, "id").select("id").distinct()
-    rows = sampling_plans.labelled_distinct_history(spark, data_dir).join(every_tenth, on="id", how="left_semi")
+    sample = sampling_plans.every_tenth_row(tables.history(spark, data_dir))
+    rows = sampling_plans.labelled_distinct_history(sample)
     data = folded_rows(rows, ranking)
     result = selection.forward_selection(data, ranking, workspace_path(spark, "forward_selection", source_key(data_dir)))
     return spark.createDataFrame([(k, f, v, k == keep) for k, f, v in result],

@@ -9,7 +9,7 @@ from loanscope.layout import MODEL_FEATURES
 from loanscope.operators import metrics, models, selection
 from loanscope.plans import jobs, training
 from loanscope.plans import sampling as sampling_plans
-from loanscope.sources import model_store
+from loanscope.sources import model_store, tables
 
 from .conftest import sf_dir
 
@@ -119,7 +119,7 @@ def test_jobs_chain_and_restart(spark):
 
 def test_prefixes_are_cross_validated_like_single_sets(spark, scratch_dir):
     """One prefix among several gets the same result as alone, and each step adds the next feature."""
-    rows = sampling_plans.labelled_distinct_history(spark, sf_dir("sf0.001"))
+    rows = sampling_plans.labelled_distinct_history(tables.history(spark, sf_dir("sf0.001")))
     data = training.folded_rows(rows, MODEL_FEATURES[:3])
     steps = selection.forward_selection(data, MODEL_FEATURES[:3], scratch_dir + "/all")
     [(best, auc)] = selection.cross_validated_aucs(data, [MODEL_FEATURES[:2]], scratch_dir + "/one")

@@ -17,7 +17,7 @@ from .conftest import sf_dir
 def test_splits_are_disjoint_complete_and_stable(spark):
     data = sf_dir("sf0.01")
     a = sampling_plans.history_stratified_split(spark, data)
-    rows = sampling_plans.labelled_distinct_history(spark, data).select("id", "label")
+    rows = sampling_plans.labelled_loans(spark, data)
     b = sampling.stratified_split(rows.repartition(7), 0.3, 42).select("id", "label", "split")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert a.count() == a.select("id").distinct().count() == rows.count()

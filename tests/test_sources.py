@@ -6,6 +6,7 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanscope.plans import preparation, profiling
 from loanscope.sources import files, tables
@@ -24,6 +25,27 @@ def test_csv_round_trip_with_declared_schema(spark, scratch_dir):
     assert back.where(F.isnan("f67")).count() == h.where(F.isnan("f67")).count()
 
 
+def test_exact_csv_keeps_every_text(spark, scratch_dir):
+    """Texts made up to break CSV, in files that list their columns in different orders."""
+    texts = ["", None, "NA", " a ", "a,b", 'q"x"', "l1\nl2", "cr\r\nx", "lone\rx", "\\", "\\N", "é\u2028", "\x00z", "#c", '"', '""', "\t", 'a\\"b', ","]
+    rows = [(i, t, None if t is None else i / 3) for i, t in enumerate(texts)] + [(99, "x", float("nan"))] * 2
+    df = spark.createDataFrame(rows, "id int, t string, d double")
+    files.write_exact_csv(df.where("id % 2 = 0"), scratch_dir + "/in/a")
+    files.write_exact_csv(df.where("id % 2 = 1").select("t", "d", "id"), scratch_dir + "/in/b")
+    assert rows_of(files.read_exact_csv(spark, scratch_dir + "/in", df.schema)) == rows_of(df)
+
+
+@pytest.mark.parametrize("text,problem", [
+    ("id,t\n1,x\n", "missing, unknown or repeated columns: d"), ("id,t,d,e\n1,x,2,3\n", "columns: e"),
+    ("id,t,d,d\n1,x,2,3\n", "columns: d"), ("id,t,d\n1,x,y\n", "MALFORMED|CAST|parse"), ("d,id,t\n1,2.5,x\n", "MALFORMED|CAST|parse"),
+])
+def test_exact_csv_refuses_wrong_headers_and_values(spark, scratch_dir, text, problem):
+    with open(scratch_dir + "/part.csv", "w") as file:
+        file.write(text)
+    with pytest.raises(Exception, match=problem):
+        files.read_exact_csv(spark, scratch_dir, StructType.fromDDL("id int, t string, d double")).select("t").collect()
+
+
 def test_number_file(spark, scratch_dir):
     for i, text in enumerate(["0.65\n", " 0.65 \n", "\t0.7"]):
         p = f"{scratch_dir}/floor{i}.txt"
@@ -51,7 +73,7 @@ def test_champion_prefers_promoted_models(spark, scratch_dir):
     model_store.save_model(spark, model, root, role="candidate")
     model_store.save_model(spark, model, root, role="baseline")
     assert model_store.champion_path(spark, root) == promoted
-    assert model_store.champion_path(spark, root, before_run=7) not in (None, promoted)
+    assert model_store.champion_path(spark, root, before=(None, 7)) not in (None, promoted)
     later = model_store.save_model(spark, model, root, role="promoted", run_id=9)
     model_store.save_model(spark, model, root, role="promoted", run_id=7)
     assert model_store.champion_path(spark, root) == later  # a rerun of an earlier run does not outrank it
@@ -61,6 +83,41 @@ def test_champion_prefers_promoted_models(spark, scratch_dir):
     assert model_store.champion_path(spark, root) not in (None, promoted, later)
 
 
+def test_registry_follows_runs_and_withdrawals(spark, scratch_dir):
+    """One version is in force after every step; the run that started last counts, not the largest id."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import SQLTransformer
+
+    from loanscope.sources import model_store
+    model = Pipeline(stages=[SQLTransformer(statement="SELECT * FROM __THIS__")]).fit(spark.range(1))
+    root = scratch_dir + "/models"
+
+    def save(role, run_id=None, day=None):
+        start = dt.datetime(2025, 1, day) if day else None
+        return os.path.basename(model_store.save_model(spark, model, root, role, run_id, started_at=start))
+
+    def state():
+        found = model_store.versions(spark, root).collect()
+        [in_force] = [r["version"] for r in found if r["in_force"]]
+        return in_force, {r["version"]: r["role"] for r in found}
+
+    save("baseline")
+    base = save("baseline")
+    assert state()[0] == base
+    first = save("promoted", 9, 2)
+    later = save("promoted", 3, 5)
+    save("candidate", 12, 9)
+    assert state()[0] == later
+    again = save("promoted", 9, 2)
+    assert state()[0] == later and state()[1][first] == "candidate" and state()[1][again] == "promoted"
+    assert os.path.basename(model_store.champion_path(spark, root, before=(dt.datetime(2025, 1, 5), 3))) == again
+    model_store.withdraw(spark, root, 3)
+    assert state()[0] == again and state()[1][later] == "candidate"
+    model_store.withdraw(spark, root, 9)
+    in_force, roles = state()
+    assert in_force == base and len(roles) == 6 and list(roles.values()).count("promoted") == 0
+
+
 def _copy_tables(folder):
     for name in ("loan_history", "loan_batches"):
         shutil.copy(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"), folder)
