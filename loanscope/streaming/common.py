@@ -7,19 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources import tables
 from ..workspace import source_key, workspace_path
 
 
-def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(output folder, checkpoint folder) of a job reading ``source``."""
-    key = source_key(source)
-    return workspace_path(spark, "streams", job, key, "output"), workspace_path(spark, "streams", job, key, "checkpoint")
+def stream_dirs(spark: SparkSession, job: str, data_dir: str, table: str) -> tuple[str, str]:
+    """(output folder, checkpoint folder) of a job reading a table.  Files that were
+    replaced are another source: they get folders of their own."""
+    key = source_key(tables.table_path(data_dir, table)), tables.version(tables.read_table(spark, data_dir, table))
+    return workspace_path(spark, "streams", job, *key, "output"), workspace_path(spark, "streams", job, *key, "checkpoint")
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``source`` as a stream, oldest first.  A
+    """Parquet files landing in ``source`` or below it as a stream, oldest first.  A
     single Parquet file is accepted too."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source.endswith(".parquet"):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from ..functions.hashing import row_hashes
 from ..layout import HISTORY_VIEW
 from ..operators import prepare
 from ..plans.preparation import ensure_snapshot
@@ -21,13 +22,16 @@ def history_merge_stream(spark: SparkSession, source: str, history_schema, out_d
     """Start a query appending each new batch loan once to ``out_dir`` in the
     history layout, with its arrival, partitioned by day.
 
-    Re-sent copies are dropped by ``(id, batch_date)`` with a watermark on the
+    Re-sent copies with the same values are dropped, with a watermark on the
     batch day, so the state for a loan is kept no longer than ``lateness``
-    past its batch day.
+    past its batch day.  A copy with other values is appended too: readers take
+    the latest one.
     """
     rows = read_stream(spark, source, tables.schema_of("loan_batches"))
     keyed = rows.withColumn("_day_ts", F.col("batch_date").cast("timestamp")).withWatermark("_day_ts", lateness)
-    once = keyed.dropDuplicates(["id", "_day_ts"]).drop("_day_ts")
+    one, two = row_hashes([c for c in rows.columns if c != "received_at"])
+    hashed = keyed.withColumns({"_one": one, "_two": two})
+    once = hashed.dropDuplicates(["id", "_day_ts", "_one", "_two"]).drop("_day_ts", "_one", "_two")
     merged = prepare.batch_as_history(once, StructType([*history_schema.fields, rows.schema["received_at"]]))
     writer = (merged.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
               .partitionBy("loaded_on").outputMode("append"))
@@ -41,7 +45,7 @@ def streamed_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     streamed for several days, the copy that arrived last counts."""
     h = tables.history(spark, data_dir)
     source = tables.table_path(data_dir, "loan_batches")
-    out_dir, checkpoint = stream_dirs(spark, "history_merge", source)
+    out_dir, checkpoint = stream_dirs(spark, "history_merge", data_dir, "loan_batches")
     base_dir = out_dir + "_base"
     base_dir = ensure_snapshot(spark, h, base_dir)
     run_to_end(history_merge_stream(spark, source, h.schema, out_dir, checkpoint))

@@ -15,26 +15,28 @@ KEYS = ["run_id", "model"]
 
 
 def auc_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Start a query that keeps, per (run, model), the distinct-score class
-    counts of the scores seen so far (each (run, model, id) once) and after
-    every micro-batch rewrites the exact AUC table in ``out_dir``/auc.
+    """Start a query that keeps the exact AUC of each run and model in ``out_dir``/auc.
 
-    The state holds the seen keys and one row per distinct score, so the AUC
-    does not depend on arrival order or restarts."""
+    Every micro-batch stores its rows by run, in a folder that only the same
+    micro-batch, run again after a stop, replaces.  Then it measures the runs it touched
+    from all their rows, each (run, model, id) once, and replaces their AUCs only.  So the
+    result depends on neither arrival order nor restarts, and the stream keeps no state.
+    """
     rows = read_stream(spark, source, tables.schema_of("model_scores"))
-    once = rows.dropDuplicates(["run_id", "model", "id"])
-    cells = metrics.score_cells(once, KEYS)
-
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        # complete mode hands over the whole cell table each time
-        batch.write.mode("overwrite").parquet(f"{out_dir}/cells")
-        current = batch.sparkSession.read.parquet(f"{out_dir}/cells")
-        auc = metrics.auc_from_cells(current, KEYS, metrics.split_points(current, "score"))
-        auc.select(*KEYS, (F.col("n_pos") + F.col("n_neg")).cast("bigint").alias("n"),
-                   F.col("n_pos").cast("bigint").alias("n_positive"), "auc").write.mode("overwrite").parquet(
-            f"{out_dir}/auc")
-
-    writer = cells.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/scores/epoch={epoch}")
+        arrived = session.read.schema(rows.schema).parquet(f"{out_dir}/scores/epoch={epoch}")
+        touched = [r["run_id"] for r in arrived.select("run_id").distinct().collect()]  # one value per run
+        if not touched:
+            return
+        known = session.read.schema(rows.schema).parquet(f"{out_dir}/scores").where(F.col("run_id").isin(touched))
+        auc = metrics.roc_auc(known.dropDuplicates([*KEYS, "id"]), KEYS, cuts=metrics.AUTO)
+        (auc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+         .parquet(f"{out_dir}/auc"))
+
+    writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -42,9 +44,9 @@ def auc_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
 def streamed_validation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-model validation AUC of each run, maintained by a streaming query."""
     source = tables.table_path(data_dir, "model_scores")
-    out_dir, checkpoint = stream_dirs(spark, "validation_auc", source)
+    out_dir, checkpoint = stream_dirs(spark, "validation_auc", data_dir, "model_scores")
     run_to_end(auc_stream(spark, source, out_dir, checkpoint))
-    return spark.read.parquet(f"{out_dir}/auc")
+    return spark.read.schema("run_id bigint, model string, n bigint, n_positive bigint, auc double").parquet(f"{out_dir}/auc")
 
 
 def label_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, lateness_days: int = 7,
@@ -86,7 +88,7 @@ def day_counts(spark: SparkSession, out_dir: str, lateness_days: int = 7) -> Dat
 def streamed_day_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, labelled loans, defaults and default rate per batch day, kept by a streaming query."""
     source = tables.table_path(data_dir, "loan_batches")
-    out_dir, checkpoint = stream_dirs(spark, "day_label_counts", source)
+    out_dir, checkpoint = stream_dirs(spark, "day_label_counts", data_dir, "loan_batches")
     run_to_end(label_count_stream(spark, source, out_dir, checkpoint))
     c = day_counts(spark, out_dir)
     return c.select("batch_date", "n_loans", "n_labelled", "n_default",

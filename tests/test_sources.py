@@ -43,7 +43,7 @@ def test_exact_csv_refuses_wrong_headers_and_values(spark, scratch_dir, text, pr
     with open(scratch_dir + "/part.csv", "w") as file:
         file.write(text)
     with pytest.raises(Exception, match=problem):
-        files.read_exact_csv(spark, scratch_dir, StructType.fromDDL("id int, t string, d double")).select("t").collect()
+        files.read_exact_csv(spark, scratch_dir, StructType.fromDDL("id int, t string, d double")).collect()
 
 
 def test_number_file(spark, scratch_dir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanscope.operators import models
 from loanscope.plans import evaluation, preparation, profiling, training
+from loanscope.plans import scoring as score_plans
 from loanscope.sources import tables
 from loanscope.streaming import history, metrics, scoring
 from loanscope.streaming.common import run_to_end
@@ -120,3 +121,49 @@ def test_streamed_history_takes_a_loan_of_two_days_once(spark, scratch_dir):
     b.unionByName(again).write.parquet(scratch_dir + "/loan_batches.parquet")
     got = history.streamed_history_merge(spark, scratch_dir)
     assert rows_of(got) == rows_of(preparation.merged_history(spark, scratch_dir), got.columns)
+
+
+def test_scoring_goes_on_after_a_stop_inside_a_file(spark, scratch_dir):
+    """Whatever was scored but not committed is scored again: no row is lost or repeated, and the model stays."""
+    data = sf_dir("sf0.001")
+    b = tables.batches(spark, data)
+    staged, landing, work = (os.path.join(scratch_dir, n) for n in ("staged", "landing", "work"))
+    os.makedirs(landing)
+    _land(b, staged, 3, "received_at")
+    _move_in(staged, landing, ["part001", "part002"])
+    run_to_end(scoring.resume_scoring(spark, landing, data, work, max_files_per_trigger=1))
+    commits, sink = os.path.join(work, "checkpoint", "commits"), os.path.join(work, "output", "_spark_metadata")
+    for folder in (commits, sink):  # as if the job had stopped within the second file
+        for name in ("1", ".1.crc"):
+            os.remove(os.path.join(folder, name))
+    _move_in(staged, landing, ["part003"])
+    run_to_end(scoring.resume_scoring(spark, landing, data, work, max_files_per_trigger=1))
+    got = scoring.scored_so_far(spark, work)
+    keys = ["id", "batch_date", "received_at"]
+    assert rows_of(got, keys) == rows_of(b, keys)
+    direct = score_plans.scored_batches(spark, data)
+    assert rows_of(got, ["id", "score"]) == rows_of(direct, ["id", "score"])
+    first = spark.read.parquet(os.path.join(staged, "part001"))
+    assert rows_of(got.where("session = 1"), keys) == rows_of(first, keys)
+    assert {r["session"] for r in got.collect()} == {1, 2}
+
+
+def test_auc_stream_rewrites_only_touched_runs(spark, scratch_dir):
+    s = tables.scores(spark, sf_dir("sf0.001"))
+    runs = sorted(r["run_id"] for r in s.select("run_id").distinct().limit(2).collect())
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "auc", "ckpt"))
+    times = []
+    for run in runs:
+        s.where(F.col("run_id") == run).write.mode("append").parquet(landing)
+        run_to_end(metrics.auc_stream(spark, landing, out, ckpt))
+        times.append(os.stat(os.path.join(out, "auc", f"run_id={runs[0]}")).st_mtime_ns)
+    assert times[0] == times[1] and spark.read.parquet(out + "/auc").select("run_id").distinct().count() == 2
+
+
+def test_replaced_tables_are_streamed_anew(spark, scratch_dir):
+    b = tables.batches(spark, sf_dir("sf0.001"))
+    counts = []
+    for rows in (b.limit(10), b):
+        rows.write.mode("overwrite").parquet(scratch_dir + "/loan_batches.parquet")
+        counts.append(metrics.streamed_day_label_counts(spark, scratch_dir).agg(F.sum("n_loans")).first()[0])
+    assert counts == [b.limit(10).select("id", "batch_date").distinct().count(), b.select("id", "batch_date").distinct().count()]
