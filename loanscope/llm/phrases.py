@@ -18,7 +18,7 @@ LONGEST = 4
 #: Signs that end a piece of text; no phrase reaches over them.
 STOPS = b".,;:!?\n\x0b\x0c\r"
 #: Edges that a task gathers before it passes them on, and words of input for each group of edges.
-HELD, WORDS_PER_GROUP = 1_000_000, 2_000_000
+HELD, WORDS_PER_GROUP = 600_000, 2_000_000
 #: Words with at least this share of all words.  Pairs of two such words are spread over all groups.
 FREQUENT = 1 / 1024
 SMALL = np.arange(256, dtype=np.uint8)
@@ -92,7 +92,7 @@ def _edges(frequent: np.ndarray, groups: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for part, words in slices(batch, room=1 << 22, stops=STOPS):
+            for part, words in slices(batch, room=1 << 21, stops=STOPS):
                 codes, text = _word_codes(part, words)
                 if not len(codes):
                     continue
