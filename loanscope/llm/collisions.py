@@ -63,7 +63,7 @@ def prefixes(signed: DataFrame) -> DataFrame:
     return ordered.where(F.size("codes") >= MATCHES).select("doc_id", F.explode(rarest["code"]).alias("post"))
 
 
-def _spread(n: int, alike) -> Iterator[tuple[int, int]]:
+def spread(n: int, alike) -> Iterator[tuple[int, int]]:
     """Pairs that suffice to join whatever `alike` links among n items.
 
     alike(i, rest) tells which of the items `rest` item i is linked with.  An item that was
@@ -80,38 +80,48 @@ def _spread(n: int, alike) -> Iterator[tuple[int, int]]:
             rest = rest[~hit]
 
 
-def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents of a tile whose signatures agree in enough coordinates; rows come sorted by tile.
+def linked_marks(near):
+    """Links within tiles of rows (tile, doc_id, mark), which come sorted by tile.
 
-    The last tile of a batch waits for the next batch, which may go on with it.
+    Marks are binary, of equal length; near(x, y) tells which rows of x, as arrays of bytes,
+    are close to y.  The last tile of a batch waits for the next batch, which may go on with it.
     """
-    names = ["tile", "doc_id", "signature"]
-    held: list[pa.RecordBatch] = []
-    for batch in chain(batches, [None]):
-        if batch is not None and batch.num_rows:
-            held.append(batch.select(names))
-        if not held:
-            continue
-        table = pa.Table.from_batches(held).combine_chunks()
-        tile, ids = table["tile"].to_numpy(), table["doc_id"].to_numpy()
-        end = len(tile) if batch is None else int(np.argmax(tile == tile[-1]))
-        held = table.slice(end).to_batches()
-        tile, ids = tile[:end], ids[:end]
-        signature = np.frombuffer(b"".join(table["signature"][:end].to_pylist()), np.uint8).reshape(end, -1)
-        begin = np.flatnonzero(np.append(True, tile[1:] != tile[:-1])) if end else np.zeros(0, np.int64)
-        size = np.diff(np.append(begin, end))
-        first = np.repeat(begin, size)
-        near = (signature == signature[first]).sum(axis=1) >= MATCHES  # most groups are done after one look
-        star = np.flatnonzero(near & (np.arange(end) != first))
-        a, b = [ids[star]], [ids[first[star]]]
-        for at in np.flatnonzero(np.add.reduceat(~near, begin) > 0) if end else ():
-            own = slice(begin[at], begin[at] + size[at])
-            marks = signature[own]
-            found = list(_spread(len(marks), lambda i, rest: (marks[rest] == marks[i]).sum(axis=1) >= MATCHES))
-            pairs = np.array(found, np.int64).reshape(-1, 2)
-            a.append(ids[own][pairs[:, 0]])
-            b.append(ids[own][pairs[:, 1]])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                held.append(batch.select(["tile", "doc_id", "mark"]))
+            if not held:
+                continue
+            table = pa.Table.from_batches(held).combine_chunks()
+            tile, ids = table["tile"].to_numpy(), table["doc_id"].to_numpy()
+            end = len(tile) if batch is None else int(np.argmax(tile == tile[-1]))
+            held = table.slice(end).to_batches()
+            if not end:
+                continue
+            tile, ids = tile[:end], ids[:end]
+            marks = np.frombuffer(b"".join(table["mark"][:end].to_pylist()), np.uint8).reshape(end, -1)
+            begin = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
+            size = np.diff(np.append(begin, end))
+            first = np.repeat(begin, size)
+            close = near(marks, marks[first])  # most groups are done after one look
+            star = np.flatnonzero(close & (np.arange(end) != first))
+            a, b = [ids[star]], [ids[first[star]]]
+            for at in np.flatnonzero(np.add.reduceat(~close, begin) > 0):
+                own = slice(begin[at], begin[at] + size[at])
+                some = marks[own]
+                pairs = np.array(list(spread(len(some), lambda i, rest: near(some[rest], some[i]))), np.int64).reshape(-1, 2)
+                a.append(ids[own][pairs[:, 0]])
+                b.append(ids[own][pairs[:, 1]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    return links
+
+
+def _agree(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether signatures agree in enough coordinates."""
+    return (x == y).sum(axis=1) >= MATCHES
 
 
 def _exact_links(size: int, percent: int):
@@ -136,7 +146,7 @@ def _exact_links(size: int, percent: int):
                 hit[hit] = shared * 100 >= percent * (counts[some] + counts[i] - shared)
             return hit
 
-        pairs = np.array(list(_spread(len(ids), alike)), np.int64).reshape(-1, 2)
+        pairs = np.array(list(spread(len(ids), alike)), np.int64).reshape(-1, 2)
         return pa.table({"a": pa.array(ids[pairs[:, 0]], pa.int64()), "b": pa.array(ids[pairs[:, 1]], pa.int64())})
 
     return links
@@ -167,12 +177,12 @@ def collision_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     # A byte of each coordinate is enough to count by: chance adds a match in four signatures.
     signature = F.unhex(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(F.shiftrightunsigned(c, 56)), 2, "0")), ""))
     marks = leads.join(posts.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", F.col("n_shingles").alias("size"), signature.alias("signature")
+        "doc_id", F.col("n_shingles").alias("size"), signature.alias("mark")
     )
     marks = stored(marks, "marks")
-    met = banded_tiles(posts.select("doc_id", F.col("post").alias("pool")).join(marks.select("doc_id", "size"), "doc_id"), percent)
-    met = met.select("doc_id", F.xxhash64("tile").alias("tile")).join(marks, "doc_id")
-    near = met.repartition("tile").sortWithinPartitions("tile").mapInArrow(_collisions, "a long, b long")
+    met = banded_tiles(posts.withColumnRenamed("post", "pool").join(marks, "doc_id"), percent, keep=("mark",))
+    met = met.withColumn("tile", F.xxhash64("tile")).repartition("tile").sortWithinPartitions("tile")
+    near = met.select("tile", "doc_id", "mark").mapInArrow(linked_marks(_agree), "a long, b long")
     pools = connected_components(near)
     members = marks.join(pools, F.col("doc_id") == F.col("node")).select("doc_id", "size", F.col("component").alias("pool"))
     tiles = stored(banded_tiles(members, percent).select("doc_id", "tile"), "tiles")

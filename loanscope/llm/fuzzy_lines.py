@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
-from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.llm.collisions import linked_marks, spread
 from loanscope.llm.components import connected_components
 from loanscope.llm.near_duplicates import banded_tiles
 from loanscope.llm.shared import stored
 from loanscope.llm.words import Words
 
-#: Fingerprints of similar lines may differ in this many of 64 bits.
-DIFFER = 3
-#: Bit ranges of a fingerprint.  DIFFER bits touch as many blocks at most, so three blocks stay equal.
-BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
+#: Fingerprints of similar lines may differ in this many of 64 bits.  Of real lines that differ in
+#: a tenth of their letters at most, 99 in 100 are within it, and 2 in 1000 pairs of other lines.
+DIFFER = 18
+#: Blocks of a line: the short runs of words with the least hashes, up to this many.
+BLOCKS = 8
+#: Lines of at most this many words take their blocks from runs of two words, longer ones from runs of three.
+#: Lines of about this length take both, so that they meet neighbours on either side.
+SHORT = 12
 #: ASCII letters become small, digits 0 and signs blanks; other letters stay.
 FOLD = bytes(
     c + 32 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -35,8 +40,33 @@ def _line_key(line: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(line, digest_size=8).digest(), "little", signed=True)
 
 
+def _blocks(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks of each line, and the place in them where each line's end.
+
+    An edit touches only the runs of words around it.  So by the pigeonhole principle lines
+    with few edits share most of their runs, and nearly always one of those with the least hashes.
+    """
+    line = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.first))
+    length = np.diff(words.first)[line]
+    owners, runs = [], []
+    for size, wanted in ((2, length <= SHORT + 1), (3, length >= SHORT)):
+        codes, inside = words.windows(hashes, size)
+        at = np.flatnonzero(inside & wanted)
+        at = at[np.lexsort((codes[at], line[at]))]
+        owner, code = line[at], codes[at]
+        fresh = np.ones(len(at), bool)
+        fresh[1:] = (owner[1:] != owner[:-1]) | (code[1:] != code[:-1])
+        owner, code = owner[fresh], code[fresh]
+        rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        owners.append(owner[rank < BLOCKS])
+        runs.append(code[rank < BLOCKS])
+    owner, code = np.concatenate(owners), np.concatenate(runs)
+    order = np.argsort(owner, kind="stable")
+    return code[order], np.searchsorted(owner[order], np.arange(len(words.offsets)))
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, length and SimHash fingerprint of every line with letters or digits."""
+    """Key, length, blocks and SimHash fingerprint of every line with letters or digits."""
     bits = np.arange(64, dtype=np.uint64)
     for batch in batches:
         for begin in range(0, batch.num_rows, 100):
@@ -52,50 +82,25 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             words = Words(pa.array(lines, pa.binary()).cast(pa.string()))
             hashes = words.hashes()
+            blocks, ends = _blocks(words, hashes)
             pairs, inside = words.windows(hashes, 2)  # frequent words alone would make all lines alike
             hashes = np.where(inside, pairs, hashes)
             votes = np.zeros((len(lines), 64), np.int32)
             for k in range(64):
                 votes[:, k] = np.add.reduceat(((hashes >> bits[k]) & np.uint64(1)).astype(np.int32), words.first[:-1])
             prints = ((2 * votes > np.diff(words.first)[:, None]).astype(np.uint64) << bits).sum(axis=1, dtype=np.uint64)
+            raw = prints.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].take(pa.array(owner)), part["row"].take(pa.array(owner)), pa.array(place, pa.int32()), pa.array(list(map(_line_key, lines)), pa.int64()),
-                 pa.array(list(map(len, lines)), pa.int32()), pa.array(prints.view(np.int64))],
-                ["doc_id", "row", "place", "line", "size", "print"],
+                 pa.array(list(map(len, lines)), pa.int32()), pa.array([raw[i : i + 8] for i in range(0, len(raw), 8)], pa.binary()),
+                 pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(blocks.view(np.int64)))],
+                ["doc_id", "row", "place", "line", "size", "mark", "blocks"],
             )
 
 
-def _close_prints(prints: np.ndarray) -> Iterator[tuple[np.uint64, np.uint64]]:
-    """Pairs that suffice to join all fingerprints that differ in at most DIFFER bits."""
-    root = np.arange(len(prints))
-    for i in range(len(prints) - 1):
-        near = np.bitwise_count(prints[i + 1 :] ^ prints[i]) <= DIFFER
-        for j in np.flatnonzero(near) + i + 1:
-            if root[j] != root[i]:
-                yield prints[i], prints[j]
-                root[root == root[j]] = root[i]
-
-
-def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the fingerprints of each block; rows come sorted by block.
-
-    The last block of a batch waits for the next batch, which may go on with it.
-    """
-    held = np.zeros((2, 0), np.int64)
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            held = np.hstack([held, np.stack([batch["block"].to_numpy(), batch["print"].to_numpy()])])
-        if not held.shape[1]:
-            continue
-        end = held.shape[1] if batch is None else np.searchsorted(held[0], held[0, -1])
-        (block, prints), held = held[:, :end], held[:, end:]
-        begin = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if end else np.zeros(0, np.int64)
-        stop = np.append(begin[1:], end)[: len(begin)]
-        several = stop - begin > 1
-        prints = prints.view(np.uint64)
-        found = [pair for i, j in zip(begin[several], stop[several]) for pair in _close_prints(prints[i:j])]
-        a, b = np.array(found, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+def _close(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether fingerprints, as arrays of bytes, differ in few bits."""
+    return np.bitwise_count(x ^ y).sum(axis=1) <= DIFFER
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,27 +135,35 @@ def edit_distance(a: bytes, b: bytes) -> int:
     return distance
 
 
+def _edits_within(a: bytes, b: bytes, most: int) -> bool:
+    """Whether the edit distance is at most `most`.
+
+    Words in which equally long lines differ bound it from above, which settles most pairs;
+    otherwise only what lies between the first and the last difference is compared.
+    """
+    x, y = a.split(), b.split()
+    if len(x) == len(y) and sum(max(len(p), len(q)) for p, q in zip(x, y) if p != q) <= most:
+        return True
+    head = len(os.path.commonprefix((a, b)))
+    tail = len(os.path.commonprefix((a[head:][::-1], b[head:][::-1])))
+    return edit_distance(a[head : len(a) - tail], b[head : len(b) - tail]) <= most
+
+
 def _tile_links(percent: int):
     """Links within a tile, or between its two sides, that suffice to join similar lines."""
 
     def links(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("size", "ascending"), ("doc_id", "ascending")])
-        ids, size, prints = (table[c].to_numpy() for c in ("doc_id", "size", "print"))
-        second, texts = table["second"].to_numpy(zero_copy_only=False), table["text"].to_pylist()
-        prints = prints.view(np.uint64)
-        across = second.any() and not second.all()
-        root = np.arange(len(ids))
-        found = []
-        for i in range(len(ids)):
-            rest = slice(i + 1, np.searchsorted(size, size[i] * 100 // percent, "right"))
-            near = (np.bitwise_count(prints[rest] ^ prints[i]) <= DIFFER) & (root[rest] != root[i])
-            if across:
-                near &= second[rest] != second[i]
-            for j in np.flatnonzero(near) + i + 1:
-                if root[j] != root[i] and edit_distance(texts[i], texts[j]) * 100 <= (100 - percent) * size[j]:
-                    found.append((ids[i], ids[j]))
-                    root[root == root[j]] = root[i]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+        ids, size, texts = table["doc_id"].to_numpy(), table["size"].to_numpy(), table["text"].to_pylist()
+        marks = np.frombuffer(b"".join(table["mark"].to_pylist()), np.uint8).reshape(len(ids), -1)
+
+        def alike(i: int, rest: np.ndarray) -> np.ndarray:
+            longer = np.maximum(size[rest], size[i])
+            hit = _close(marks[rest], marks[i]) & (np.minimum(size[rest], size[i]) * 100 >= longer * percent)
+            hit[hit] = [_edits_within(texts[i], texts[j], (100 - percent) * n // 100) for j, n in zip(rest[hit], longer[hit].tolist())]
+            return hit
+
+        pairs = np.array(list(spread(len(ids), alike)), np.int64).reshape(-1, 2)
+        return pa.table({"a": pa.array(ids[pairs[:, 0]], pa.int64()), "b": pa.array(ids[pairs[:, 1]], pa.int64())})
 
     return links
 
@@ -175,49 +188,39 @@ def remove_fuzzy_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """Keep one line of each group of similar lines in the whole collection.
 
     docs needs doc_id and text.  Lines are compared in small letters, with every digit as
-    0 and without signs.  Two lines are similar if their fingerprints differ in at most
-    DIFFER bits and their edit distance is at most 100 - `percent` hundredths of the longer
-    one; groups are closed under similarity.  The occurrence with the least doc_id, then
-    the first in the text, stays.  Lines without letters or digits always stay.  Returns
-    doc_id, text, n_lines and n_removed; a null text counts as empty.  Rows that repeat a
-    doc_id and its text lose and keep the same lines.  Other columns are not read.
-
-    Fingerprints meet in blocks of equal bits.  There the bits that differ are counted at
-    once, so only lines with close fingerprints share a pool, however large the collection;
-    the lines of a pool are then compared by their letters.
+    0 and without signs.  Two lines are similar if their edit distance is at most
+    100 - `percent` hundredths of the longer one; groups are closed under similarity.  The
+    occurrence with the least doc_id, then the first in the text, stays.  Lines without
+    letters or digits always stay.  Returns doc_id, text, n_lines and n_removed; a null text
+    counts as empty.  Rows that repeat a doc_id and its text lose and keep the same lines.
+    Other columns are not read.
+
+    Lines meet in blocks, short runs of words that few edits leave alone.  There only lines
+    with close fingerprints form a pool, and the lines of a pool are compared by their
+    letters.  About one similar pair in a hundred shares no block or has prints too far apart.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     lines = stored(
-        docs.mapInArrow(_scan, f"doc_id {kind}, row long, place int, line long, size int, print long"), "lines"
+        docs.mapInArrow(_scan, f"doc_id {kind}, row long, place int, line long, size int, mark binary, blocks array<long>"), "lines"
     )
     first = F.min(F.struct("doc_id", "place", "row"))
-    distinct = stored(lines.groupBy("line", "size", "print").agg(first.alias("first")), "distinct")
-    blocks = F.array(*[
-        F.xxhash64(F.lit(k), *(F.shiftrightunsigned("print", at).bitwiseAND((1 << n) - 1) for at, n in equal))
-        for k, equal in enumerate(combinations(BLOCKS, len(BLOCKS) - DIFFER))
-    ])
-    prints = stored(distinct.groupBy("print").agg(F.count("*").alias("n")), "prints")
-    keyed = prints.select("print", F.explode(blocks).alias("block"))
-    near = keyed.repartition("block").sortWithinPartitions("block").mapInArrow(_block_links, "a long, b long")
-    pools = (
-        prints.join(connected_components(near), F.col("print") == F.col("node"), "left")
-        .where("n > 1 or node is not null")
-        .select("print", F.coalesce("component", "print").alias("pool"), F.hash("print").alias("again"))
+    distinct = stored(lines.groupBy("line", "size", "mark", "blocks").agg(first.alias("first")), "distinct")
+    lines = lines.drop("mark", "blocks", "size")
+    posted = distinct.select(F.col("line").alias("doc_id"), "size", "mark", F.explode("blocks").alias("pool"))
+    met = banded_tiles(posted, percent, keep=("mark",)).withColumn("tile", F.xxhash64("tile"))
+    near = met.select("tile", "doc_id", "mark").repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        linked_marks(_close), "a long, b long"
     )
-    members = stored(distinct.withColumn("again", F.hash("print")).join(pools, ["print", "again"]).drop("again"), "members")
+    pools = connected_components(near).select(F.col("node").alias("line"), F.col("component").alias("pool"))
+    members = stored(distinct.drop("blocks").join(pools, "line"), "members")
     places = members.groupBy("first.row").agg(F.collect_set("first.place").alias("places"))
     texts = (
         docs.dropDuplicates(["row"]).join(places, "row").select("text", "places")
         .mapInArrow(_wanted_lines, "doc_id long, text binary")
     )
-    tiles = banded_tiles(members.select(F.col("line").alias("doc_id"), "pool", "size"), percent)
-    links = (
-        tiles.join(texts, "doc_id")
-        .join(members.select(F.col("line").alias("doc_id"), "size", "print"), "doc_id")
-        .groupBy("tile")
-        .applyInArrow(_tile_links(percent), "a long, b long")
-    )
+    tiles = banded_tiles(members.select(F.col("line").alias("doc_id"), "pool", "size", "mark"), percent, keep=("size", "mark"))
+    links = tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(_tile_links(percent), "a long, b long")
     groups = connected_components(links)
     named = distinct.join(groups, F.col("line") == F.col("node"), "left").select(
         "line", "first", F.coalesce("component", "line").alias("group")

@@ -128,19 +128,21 @@ def _tile_links(size: int, percent: int):
     return links
 
 
-def banded_tiles(members: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, tile, second) for `members` (doc_id, pool, size): each row's tiles.
+def banded_tiles(members: DataFrame, percent: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, tile, second) and the columns in `keep` for `members` (doc_id, pool, size): each row's tiles.
 
     A pool of candidates within TILE and ROOM is one tile.  A larger one is banded by set
     size, so that texts similar enough lie in the same or in neighbouring bands; each
     band is dealt into tiles, and tiles of the same or neighbouring bands meet pairwise.
+    A row alone in its pool has no tile.
     """
     tiles = F.ceil(F.greatest(F.count("*") / TILE, F.sum("size") / ROOM)).cast("int")
-    small = members.groupBy("pool").agg(tiles.alias("n")).withColumn("again", F.hash("pool"))
+    small = members.groupBy("pool").agg(tiles.alias("n"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    small = small.withColumn("again", F.hash("pool"))
     level = F.floor(F.log("size") / math.log(100 / percent) + 1e-9).cast("int")
     members = members.withColumn("level", level).withColumn("again", F.hash("pool")).join(small, ["pool", "again"])
     single = members.where("n = 1").select(
-        "doc_id", F.struct("pool", *(F.lit(0).alias(c) for c in ("low", "i", "high", "j"))).alias("tile"),
+        "doc_id", *keep, F.struct("pool", *(F.lit(0).alias(c) for c in ("low", "i", "high", "j"))).alias("tile"),
         F.lit(False).alias("second"),
     )
     large = members.where("n > 1").drop("n", "again")
@@ -157,7 +159,7 @@ def banded_tiles(members: DataFrame, percent: int) -> DataFrame:
           transform(if(parts[level - 1] is null, array(), sequence(0, parts[level - 1] - 1)), j -> struct(
             struct(pool, level - 1 as low, j as i, level as high, slot as j) as tile, true as second)))
     """)
-    return single.unionByName(own.select("doc_id", F.inline(meets)))
+    return single.unionByName(own.select("doc_id", *keep, F.inline(meets)))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from loanscope.llm import languages as lang
 from loanscope.llm.archive import read_archive, write_archive
+from loanscope.llm.collisions import collision_groups
 from loanscope.llm.components import connected_components
 from loanscope.llm.exact_duplicates import exact_duplicates
-from loanscope.llm import fuzzy_lines
+from loanscope.llm import fuzzy_lines, near_duplicates, phrases
 from loanscope.llm.fuzzy_lines import edit_distance, remove_fuzzy_lines
+from loanscope.llm.manifest import merkle_manifest
 from loanscope.llm.mixing import mix_documents
 from loanscope.llm.near_duplicates import near_duplicate_groups
 from loanscope.llm.packing import best_fit_decreasing, pack_documents
 from loanscope.llm.passages import remove_repeated_passages
 from loanscope.llm.perplexity import judge_quality
+from loanscope.llm.phrases import mine_phrases
 from loanscope.llm.pseudonyms import pseudonymise
 
 SCHEMA = "doc_id long, text string, lang string, source string, row int, digest string"
@@ -205,6 +208,21 @@ def test_fuzzy_lines_keep_one_of_each_group(spark):
     assert got == {1: (rows[0][1], 0), 2: ("other things", 1), 3: ("", 0), 4: ("\n\n--", 0)}
 
 
+def fuzzy_groups(clean):
+    """Groups of lines by edit similarity alone, comparing every pair that their letters allow."""
+    letters = np.array([np.bincount(np.frombuffer(x, np.uint8), minlength=256) for x in clean])
+    size = letters.sum(axis=1)
+    group = np.arange(len(clean))
+    for i in range(1, len(clean)):
+        longer = np.maximum(size[:i], size[i])
+        near = 10 * np.maximum(letters[:i] - letters[i], 0).sum(axis=1) <= longer
+        for j in np.flatnonzero(near & (10 * np.maximum(letters[i] - letters[:i], 0).sum(axis=1) <= longer)):
+            if group[i] != group[j] and edit_distance(clean[i], clean[j]) * 10 <= longer[j]:
+                low, high = sorted((group[i], group[j]))
+                group[group == high] = low
+    return group
+
+
 def test_fuzzy_line_groups_equal_all_pairs(spark):
     """One-line texts with small edits against a comparison of every pair."""
     rnd = random.Random(3)
@@ -215,22 +233,125 @@ def test_fuzzy_line_groups_equal_all_pairs(spark):
             at = rnd.randrange(400)
             lines.append(base[:at] + rnd.choice("xyz") + base[at + 1 :])
     rnd.shuffle(lines)
-    ids = list(range(len(lines)))
-    batch = pa.record_batch({"doc_id": ids, "text": lines, "row": ids})
-    prints = [p & (1 << 64) - 1 for part in fuzzy_lines._scan(iter([batch])) for p in part["print"].to_pylist()]
-    clean = [fuzzy_lines.normalised_lines(line)[0] for line in lines]
-    group = ids[:]
-    for i in ids:
-        for j in range(i):
-            close = (prints[i] ^ prints[j]).bit_count() <= fuzzy_lines.DIFFER
-            if close and edit_distance(clean[i], clean[j]) * 10 <= max(len(clean[i]), len(clean[j])):
-                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    group = fuzzy_groups([fuzzy_lines.normalised_lines(line)[0] for line in lines])
     assert 12 <= len(set(group)) < len(lines)
-    docs = spark.createDataFrame(list(zip(ids, lines)), "doc_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     kept = {r["doc_id"] for r in remove_fuzzy_lines(docs).where("n_removed = 0").collect()}
     assert kept == set(group)
 
 
+def test_fuzzy_lines_of_real_texts_are_found(spark):
+    """At least nine in ten of the lines that edit similarity alone would remove, and no other."""
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    lines = {x for r in docs.collect() for x in fuzzy_lines.normalised_lines(r["text"]) if x}
+    total = sum(bool(x) for r in docs.collect() for x in fuzzy_lines.normalised_lines(r["text"]))
+    wanted = total - len(set(fuzzy_groups(sorted(lines))))
+    found = remove_fuzzy_lines(docs).agg(F.sum("n_removed")).first()[0]
+    repeats = total - len(lines)
+    assert repeats < wanted and 0.9 * (wanted - repeats) <= found - repeats <= wanted - repeats
+
+
+def test_phrases_equal_plain_counts(spark):
+    rnd = random.Random(4)
+    few = ["the", "of", "new", "york", "city", "a-b", "é", "Bank", "BANK", "x\ty"]
+    texts = ["".join(rnd.choice(few) + rnd.choice([" ", " ", " ", " ", ". ", "\n", ",", "\t "]) for _ in range(rnd.randint(0, 60))) for _ in range(300)]
+    rows = [(t, rnd.choice(["en", "fr", None])) for t in texts + [None, "", "new york city " * 3000]]
+    counts, n = {}, Counter()
+    for text, lang_ in rows:
+        small = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", small):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            n[lang_ or "und"] += len(w)
+            counts.setdefault(lang_ or "und", Counter()).update(tuple(w[i : i + k]) for k in range(1, 5) for i in range(len(w) - k + 1))
+    wanted = []
+    for name, count in counts.items():
+        often = {p: a for p, a in count.items() if len(p) > 1 and a >= 30}
+        inside = lambda p, q: len(p) < len(q) and any(q[i : i + len(p)] == p for i in range(len(q)))
+        scored = []
+        for p, a in often.items():
+            if not any(inside(p, q) and 100 * b >= 80 * a for q, b in often.items()):
+                score, k = min((2000000 * a // (count[p[:k]] + count[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), count[p[:k]], count[p[k:]]))
+        wanted += [(name, i, p.decode(), -a, l, r, n[name], -s) for i, (s, a, p, l, r) in enumerate(sorted(scored)[:50], 1)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "text string, lang string, code string")
+    assert sorted(map(tuple, mine_phrases(docs, best=50).collect())) == sorted(wanted) and len(wanted) > 40
+    assert mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_pairs_of_frequent_words_are_counted_over_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS_PER_GROUP", 50)
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.choices("abcde", k=40)) for _ in range(60)]
+    plain = Counter(tuple(w[i : i + k]) for w in map(str.split, texts) for k in (2, 3, 4) for i in range(len(w) - k + 1))
+    words, found = phrases.count_phrases(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"), 5)
+    spelled = dict(words.select("code", "word").collect())
+    assert {tuple(spelled[c] for c in r["codes"]): r["n"] for r in found.collect()} == {p: a for p, a in plain.items() if a >= 5}
+
+
+def test_signature_index_equals_all_pairs(spark, docs, texts):
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in collision_groups(docs).collect()}
+    sets = []
+    for t in texts:
+        w = re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode().split()
+        sets.append({tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+    root = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert got == {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
+    assert collision_groups(docs.limit(0)).count() == 0
+    twice = collision_groups(docs.unionByName(docs.where("doc_id < 9")).unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))))
+    assert {r["doc_id"]: r["component_id"] for r in twice.collect() if r["doc_id"] is not None} == {i: c for i, (_, c, _) in got.items()}
+
+
+def test_signature_index_joins_a_large_chain_of_copies(spark, monkeypatch):
+    """More near copies than fit a tile, each close to its neighbours only."""
+    monkeypatch.setattr(near_duplicates, "TILE", 40)
+    rnd = random.Random(8)
+    word = words(rnd, 400)
+    rows = [(i, " ".join(word[i : i + 100])) for i in range(300)] + [(1000 + i, " ".join(words(rnd, 100))) for i in range(50)]
+    got = {r["doc_id"]: r["component_id"] for r in collision_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 0 if i < 300 else i for i, _ in rows}
+
+
+def merkle_tree(nodes):
+    """Root of a list of digests, and the siblings of each on the way up."""
+    steps, own = [[] for _ in nodes], [[i] for i in range(len(nodes))]
+    digest = lambda *parts: hashlib.sha256("".join(parts).encode()).hexdigest()
+    while len(nodes) > 1:
+        runs = [range(b, min(b + 16, len(nodes))) for b in range(0, len(nodes), 16)]
+        for run in runs:
+            for j in run:
+                for i in own[j]:
+                    steps[i].append(("".join(nodes[k] for k in run if k < j), "".join(nodes[k] for k in run if k > j)))
+        nodes, own = [digest(*(nodes[j] for j in run)) for run in runs], [sum((own[j] for j in run), []) for run in runs]
+    return nodes[0], steps
+
+
+def test_manifest_equals_plain_trees_and_finds_changes(spark):
+    sizes = {None: 1, "é": 17, "a": 300, "B": 16, "": 2}  # made up: a lone leaf, runs of one, three levels
+    rows = [(i * 7, source, "en" if i % 3 else None, i if i % 4 else None, f"Text {i}" if i % 5 else None)
+            for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string")
+    docs = docs.withColumns({"found": F.when(F.col("doc_id") % 2 == 0, F.lower("text")).otherwise(F.col("text")), "digest": F.lit("x")})
+    leaf = lambda r: hashlib.sha256("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in r).encode()).hexdigest()
+    order = sorted(sizes, key=lambda s: (s is not None, (s or "").encode()))
+    trees = {s: merkle_tree([leaf(r) for r in rows if r[1] == s]) for s in order}
+    root, tops = merkle_tree([trees[s][0] for s in order])
+    got = {r["doc_id"]: r for r in merkle_manifest(docs, "found").collect()}
+    for s, top in zip(order, tops):
+        for r, steps in zip([r for r in rows if r[1] == s], trees[s][1]):
+            found = got[r[0]]
+            assert (found["leaf"], found["subroot"], found["root"]) == (leaf(r), trees[s][0], root)
+            assert [tuple(step) for step in found["steps"]] == steps + top
+            assert found["verified"] == (r[0] % 2 == 1 or r[4] is None)
+    assert merkle_manifest(docs.limit(0)).count() == 0
+    odd = docs.limit(3).unionByName(docs.limit(3)).unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
+    assert merkle_manifest(odd).where("verified").count() == 7
+
+
 def test_edit_distance_equals_the_table():
     rnd = random.Random(0)
     for _ in range(300):
