@@ -24,10 +24,10 @@ def _alphabet() -> np.ndarray:
 SYMBOL = _alphabet()
 
 
-def grams(data: np.ndarray, n: int) -> np.ndarray:
+def grams(data: np.ndarray, n: int, symbol: np.ndarray = SYMBOL, bits: int = BITS) -> np.ndarray:
     """The n symbols that end at each byte, first symbol highest; blanks stand before the first byte."""
-    symbols = SYMBOL[data].astype(np.int64)
+    symbols = symbol[data].astype(np.int64)
     out = symbols.copy()
     for back in range(1, n):
-        out[back:] |= symbols[:-back] << (BITS * back)
+        out[back:] |= symbols[:-back] << (bits * back)
     return out
