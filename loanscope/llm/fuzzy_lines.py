@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,12 @@ from loanscope.llm.words import Words
 #: a tenth of their letters at most, 99 in 100 are within it, and 2 in 1000 pairs of other lines.
 DIFFER = 18
 #: Blocks of a line: the short runs of words with the least hashes, up to this many.
-BLOCKS = 8
+BLOCKS = 6
 #: Lines of at most this many words take their blocks from runs of two words, longer ones from runs of three.
 #: Lines of about this length take both, so that they meet neighbours on either side.
 SHORT = 12
+#: Numbers of words to replace in two lines where they differ, the fewest first.
+NEXT = sorted(product(range(5), repeat=2), key=lambda n: (max(n), sum(n)))[1:]
 #: ASCII letters become small, digits 0 and signs blanks; other letters stay.
 FOLD = bytes(
     c + 32 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -135,14 +138,33 @@ def edit_distance(a: bytes, b: bytes) -> int:
     return distance
 
 
+def _word_edits(x: list[bytes], y: list[bytes], most: int) -> int:
+    """An upper bound of the letters to edit between two lists of words; more than `most` if it can't tell.
+
+    Where the words differ, as few as possible are replaced until they agree again.
+    """
+    i = j = total = 0
+    while i < len(x) and j < len(y) and total <= most:
+        if x[i] == y[j]:
+            i, j = i + 1, j + 1
+            continue
+        for p, q in NEXT:
+            if x[i + p : i + p + 1] == y[j + q : j + q + 1] != []:
+                break
+        else:
+            p, q = len(x) - i, len(y) - j
+        total += max(sum(map(len, x[i : i + p])) + p, sum(map(len, y[j : j + q])) + q)
+        i, j = i + p, j + q
+    return total + sum(map(len, x[i:])) + len(x) - i + sum(map(len, y[j:])) + len(y) - j
+
+
 def _edits_within(a: bytes, b: bytes, most: int) -> bool:
     """Whether the edit distance is at most `most`.
 
-    Words in which equally long lines differ bound it from above, which settles most pairs;
-    otherwise only what lies between the first and the last difference is compared.
+    A bound by whole words settles most pairs; for the others, only what lies between the
+    first and the last difference is compared letter by letter.
     """
-    x, y = a.split(), b.split()
-    if len(x) == len(y) and sum(max(len(p), len(q)) for p, q in zip(x, y) if p != q) <= most:
+    if _word_edits(a.split(), b.split(), most) <= most:
         return True
     head = len(os.path.commonprefix((a, b)))
     tail = len(os.path.commonprefix((a[head:][::-1], b[head:][::-1])))
@@ -205,15 +227,19 @@ def remove_fuzzy_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         docs.mapInArrow(_scan, f"doc_id {kind}, row long, place int, line long, size int, mark binary, blocks array<long>"), "lines"
     )
     first = F.min(F.struct("doc_id", "place", "row"))
-    distinct = stored(lines.groupBy("line", "size", "mark", "blocks").agg(first.alias("first")), "distinct")
-    lines = lines.drop("mark", "blocks", "size")
-    posted = distinct.select(F.col("line").alias("doc_id"), "size", "mark", F.explode("blocks").alias("pool"))
-    met = banded_tiles(posted, percent, keep=("mark",)).withColumn("tile", F.xxhash64("tile"))
+    distinct = stored(lines.groupBy("line", "size", "mark").agg(first.alias("first")), "distinct")
+    # Most blocks occur once: only what others share carries more than two codes through a shuffle.
+    posts = lines.select(F.col("line").alias("doc_id"), "blocks").dropDuplicates(["doc_id"])
+    posts = posts.select("doc_id", F.explode("blocks").alias("pool"))
+    shared = posts.groupBy("pool").agg(F.count("*").alias("n")).where("n > 1").select("pool", F.hash("pool").alias("again"))
+    met = stored(posts.withColumn("again", F.hash("pool")).join(shared, ["pool", "again"]).drop("again"), "met")
+    marks = distinct.select(F.col("line").alias("doc_id"), "size", "mark")
+    met = banded_tiles(met.join(marks, "doc_id"), percent, keep=("mark",)).withColumn("tile", F.xxhash64("tile"))
     near = met.select("tile", "doc_id", "mark").repartition("tile").sortWithinPartitions("tile").mapInArrow(
         linked_marks(_close), "a long, b long"
     )
     pools = connected_components(near).select(F.col("node").alias("line"), F.col("component").alias("pool"))
-    members = stored(distinct.drop("blocks").join(pools, "line"), "members")
+    members = stored(distinct.join(pools, "line"), "members")
     places = members.groupBy("first.row").agg(F.collect_set("first.place").alias("places"))
     texts = (
         docs.dropDuplicates(["row"]).join(places, "row").select("text", "places")
