@@ -198,7 +198,7 @@ def champion_challenger_job(spark: SparkSession, data_dir: str, run_id: int | No
         row = decision.join(alert.select("run_id", "floor", "status"), on="run_id", how="left").first()
         if row["changed"] == 1:
             model_store.save_model(spark, challenger, training.models_root(spark, data_dir), role="promoted", run_id=run_id,
-                                   note=f"batch {day.isoformat()}", started_at=run["started_at"])
+                                   note=batch_note(day), started_at=run["started_at"])
         else:
             model_store.withdraw(spark, training.models_root(spark, data_dir), run_id)
         record_root = workspace_path(spark, "run_record", source_key(data_dir))
@@ -246,10 +246,39 @@ def enrich_training_job(spark: SparkSession, data_dir: str, day: dt.date | None
     """Append one whole, unfilled batch day to the history (whatever the
     decision) and write the enlarged training table."""
     day = day or default_day(spark, data_dir)
-    table = workspace_path(spark, "training_table", source_key(tables.table_path(data_dir, "loan_history")))
+    table = preparation.training_table_dir(spark, data_dir)
     return preparation.append_batch_day(spark, data_dir, day, table, batches).select(*HISTORY_VIEW)
 
 
+def batch_withdrawal_job(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Take a faulty batch day (by default the earliest) out of the merged history, and
+    every model that a run of that day promoted out of force.
+
+    Days that were never merged are merged first.  The models become candidates; the
+    latest promotion of another day is in force again, else the newest baseline."""
+    b = tables.batches(spark, data_dir)
+    day = day or b.agg(F.min("batch_date")).first()[0]
+    table = preparation.merged_table_dir(spark, data_dir)
+    merged = preparation.merged_days(spark, table)
+    missing = [r["batch_date"] for r in b.select("batch_date").distinct().collect() if r["batch_date"] not in merged]
+    for part in sorted(missing) if merged else [None]:
+        preparation.merge_batch_days(spark, data_dir, table, part)
+    left = preparation.withdraw_batch_day(spark, data_dir, table, day)
+    root = training.models_root(spark, data_dir)
+    versions = model_store.versions(spark, root)
+    if versions is not None:
+        of_day = model_store.registry(spark, root).where(F.col("note") == batch_note(day)).select("version")
+        trained = versions.where("role = 'promoted'").join(of_day, "version", "left_semi")
+        for r in trained.select("run_id").distinct().collect():  # promoted runs of one day
+            model_store.withdraw(spark, root, r["run_id"], note=f"withdrawn with {batch_note(day)}")
+    return left.select(*HISTORY_VIEW)
+
+
+def batch_note(day: dt.date) -> str:
+    """What the registry notes of a model that was trained on a batch day."""
+    return f"batch {day.isoformat()}"
+
+
 # ---------------------------------------------------------------------------
 # Feature study
 

@@ -66,16 +66,19 @@ def deduplicated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*HISTORY_VIEW)
 
 
+def training_table_dir(spark: SparkSession, data_dir: str) -> str:
+    return workspace_path(spark, "training_table", source_key(tables.table_path(data_dir, "loan_history")))
+
+
 def append_batch_day(spark: SparkSession, data_dir: str, day: dt.date, table_dir: str,
                      batches: DataFrame | None = None) -> DataFrame:
     """Append one whole, unfilled batch day to the training table at
     ``table_dir`` and return the history plus that day.
 
-    The table has two parts: ``base``, a snapshot of each state of the history, and
-    ``batches``, partitioned by day and written with dynamic partition
-    overwrite, so each day costs only its own rows and a rerun replaces only
-    its own day.  Batch columns are aligned to the history by name (text f332
-    read as a double, 'NA' as NULL); a column that cannot be aligned fails.
+    The table is one folder that any Parquet reader opens, partitioned by ``source``
+    (history or batches) and day.  Each day costs only its own rows, and a rerun
+    replaces only its own day.  Batch columns are aligned to the history by name (text
+    f332 read as a double, 'NA' as NULL); a column that cannot be aligned fails.
     ``batches`` stands for the whole batch table, such as its accepted rows.
     """
     for name in ("loan_history", "loan_batches"):
@@ -83,22 +86,34 @@ def append_batch_day(spark: SparkSession, data_dir: str, day: dt.date, table_dir
     h = tables.history(spark, data_dir)
     b = tables.batches(spark, data_dir) if batches is None else batches
     day_rows = prepare.batch_as_history(b.where(F.col("batch_date") == F.lit(day)), h.schema)
-    base_dir, batch_dir = os.path.join(table_dir, "base"), os.path.join(table_dir, "batches")
-    base_dir = ensure_snapshot(spark, h, base_dir)
-    write_history_by_day(day_rows, batch_dir)
-    appended = spark.read.schema(h.schema).parquet(batch_dir).where(F.col("loaded_on") == F.lit(day))
-    return spark.read.schema(h.schema).parquet(base_dir).unionByName(appended).select(*h.columns)
+    base = snapshot(spark, h, table_dir)
+    write_history_by_day(day_rows, os.path.join(table_dir, "source=batches"))
+    appended = spark.read.schema(h.schema).parquet(os.path.join(table_dir, "source=batches")).where(
+        F.col("loaded_on") == F.lit(day))
+    return base.unionByName(appended)
+
 
+def snapshot(spark: SparkSession, history: DataFrame, table_dir: str) -> DataFrame:
+    """The history as its files are now, stored by day below ``table_dir``.
 
-def ensure_snapshot(spark: SparkSession, history: DataFrame, base_dir: str) -> str:
-    """The folder below ``base_dir`` with the history as its files are now, by
-    day; written unless it is there.  When the files change, so does the folder."""
-    folder = os.path.join(base_dir, tables.version(history))
+    A mark beside it names the state of the files that was written in full.  It is
+    taken away first and set last, so a stop in between never leaves a partial copy
+    that later calls trust.
+    """
+    now, folder, mark = tables.version(history), os.path.join(table_dir, "source=history"), os.path.join(table_dir, "_complete")
     try:
-        spark.read.parquet(folder).limit(1).collect()
+        written = spark.read.schema("version string").parquet(mark).first()
     except AnalysisException:
-        history.write.mode("overwrite").partitionBy("loaded_on").parquet(folder)
-    return folder
+        written = None
+    if written is None or written["version"] != now:
+        def note(version: str) -> None:
+            spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").parquet(mark)
+
+        note("")
+        # One task for each day, more for a large one, instead of a file of every task for every day.
+        history.hint("rebalance", "loaded_on").write.mode("overwrite").partitionBy("loaded_on").parquet(folder)
+        note(now)
+    return spark.read.schema(history.schema).parquet(folder).select(*history.columns)
 
 
 def merge_batches_into_history(history: DataFrame, batch_rows: DataFrame) -> DataFrame:
@@ -116,41 +131,85 @@ def write_history_by_day(df: DataFrame, out_dir: str) -> None:
 
 
 def merge_batch_days(spark: SparkSession, data_dir: str, table_dir: str, day: dt.date | None = None) -> DataFrame:
-    """Merge one batch day (or every day) into the history table at
-    ``table_dir`` and return the merged history.
+    """Merge one batch day (or every day) into the history and return the merged history.
 
-    The table keeps a snapshot of the history in ``base`` and the latest copy
-    of each day's loans in ``batches``, with its arrival, partitioned by day and
-    written with dynamic partition overwrite: merging a day again, or the days
+    The history itself is the snapshot of the training table.  ``table_dir`` keeps
+    the latest copy of each day's loans in ``batches``, with its arrival, partitioned
+    by day and written with dynamic partition overwrite: merging a day again, or the days
     in any order, gives the same table, and a stop loses at most the day being
-    written.  A batch id also present in the snapshot replaces those rows.
+    written.  A batch id also present in the history replaces those rows.
     """
     h = tables.history(spark, data_dir)
     b = tables.batches(spark, data_dir)
     if day is not None:
         b = b.where(F.col("batch_date") == F.lit(day))
-    ensure_snapshot(spark, h, os.path.join(table_dir, "base"))
     batch_dir = os.path.join(table_dir, "batches")
     latest = prepare.latest_copy(b.withColumn("_loan", F.struct("id", "batch_date")), "_loan", "received_at").drop("_loan")
     layout = StructType([*h.schema.fields, b.schema["received_at"]])
     write_history_by_day(prepare.batch_as_history(latest, layout), batch_dir)
-    return read_merged_history(spark, table_dir, h)
+    withdrawn = [r["day"] for r in withdrawn_days(spark, table_dir).collect() if day in (None, r["day"])]
+    if withdrawn:
+        _log_days(spark, table_dir, withdrawn, False)
+    return read_merged_history(spark, data_dir, table_dir)
+
+
+def merged_days(spark: SparkSession, table_dir: str) -> set[dt.date]:
+    """The batch days merged so far, withdrawn ones included."""
+    try:
+        rows = spark.read.schema("loaded_on date").parquet(os.path.join(table_dir, "batches"))
+    except AnalysisException:
+        return set()
+    return {r["loaded_on"] for r in rows.distinct().collect()}
+
+
+DAY_LOG = "day date, withdrawn boolean, noted_at timestamp"
 
 
-def read_merged_history(spark: SparkSession, table_dir: str, history: DataFrame) -> DataFrame:
-    """Rows of the history's snapshot whose id was not re-delivered, plus the merged
-    batch loans.  Of a loan merged on several days, the copy that arrived last counts."""
+def _log_days(spark: SparkSession, table_dir: str, days: list[dt.date], withdrawn: bool) -> None:
+    rows = [(day, withdrawn, dt.datetime.now()) for day in days]
+    spark.createDataFrame(rows, DAY_LOG).write.mode("append").parquet(os.path.join(table_dir, "day_log"))
+
+
+def withdrawn_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``day`` for each batch day that was taken back and not merged again since."""
+    try:
+        log = spark.read.schema(DAY_LOG).parquet(os.path.join(table_dir, "day_log"))
+    except AnalysisException:
+        log = spark.createDataFrame([], DAY_LOG)
+    return log.groupBy("day").agg(F.max_by("withdrawn", "noted_at").alias("withdrawn")).where("withdrawn").select("day")
+
+
+def read_merged_history(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """History rows whose id was not re-delivered, plus the merged batch loans but for withdrawn
+    days.  Of a loan merged on several days, the copy that arrived last counts."""
+    history = tables.history(spark, data_dir)
     schema = history.schema
-    base = spark.read.schema(schema).parquet(ensure_snapshot(spark, history, os.path.join(table_dir, "base")))
+    base = snapshot(spark, history, training_table_dir(spark, data_dir))
     arrived = StructType([*schema.fields, StructField("received_at", TimestampType())])
-    merged = prepare.latest_copy(spark.read.schema(arrived).parquet(os.path.join(table_dir, "batches")), "id", "received_at")
+    merged = spark.read.schema(arrived).parquet(os.path.join(table_dir, "batches"))
+    merged = merged.join(withdrawn_days(spark, table_dir), F.col("loaded_on") == F.col("day"), "left_anti")
+    merged = prepare.latest_copy(merged, "id", "received_at")
     return prepare.upsert_by_key(base, merged.select(*schema.fieldNames()), "id").select(*schema.fieldNames())
 
 
+def merged_table_dir(spark: SparkSession, data_dir: str) -> str:
+    return workspace_path(spark, "history_merged", source_key(tables.table_path(data_dir, "loan_history")))
+
+
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch day merged into the history by loan id, written by day."""
-    table = workspace_path(spark, "history_merged", source_key(tables.table_path(data_dir, "loan_history")))
-    return merge_batch_days(spark, data_dir, table).select(*HISTORY_VIEW)
+    return merge_batch_days(spark, data_dir, merged_table_dir(spark, data_dir)).select(*HISTORY_VIEW)
+
+
+def withdraw_batch_day(spark: SparkSession, data_dir: str, table_dir: str, day: dt.date) -> DataFrame:
+    """Take a batch day back out of the merged history; write and return what is left.
+
+    The day's rows stay stored but no longer count, so loans that were also sent for
+    another day, and history rows that only this day had replaced, are back as they were."""
+    _log_days(spark, table_dir, [day], True)
+    left, out_dir = read_merged_history(spark, data_dir, table_dir), os.path.join(table_dir, "current")
+    left.hint("rebalance", "loaded_on").write.mode("overwrite").partitionBy("loaded_on").parquet(out_dir)
+    return spark.read.schema(left.schema).parquet(out_dir).select(*left.columns)
 
 
 TEXT_CHECKED = ["f139", "f275", "f332", "f391", "f535", "f627"]

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from ..functions.hashing import row_hashes
 from ..layout import HISTORY_VIEW
 from ..operators import prepare
-from ..plans.preparation import ensure_snapshot
+from ..plans.preparation import snapshot, training_table_dir
 from ..sources import tables
 from .common import read_stream, run_to_end, stream_dirs
 
@@ -40,16 +40,14 @@ def history_merge_stream(spark: SparkSession, source: str, history_schema, out_d
 
 
 def streamed_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with every streamed batch loan merged in once; the base snapshot
-    and the streamed part are two folders of one table, both by day.  Of a loan
+    """The history with every streamed batch loan merged in once; the history is
+    the snapshot of the training table, the streamed part a folder of its own, both by day.  Of a loan
     streamed for several days, the copy that arrived last counts."""
     h = tables.history(spark, data_dir)
     source = tables.table_path(data_dir, "loan_batches")
     out_dir, checkpoint = stream_dirs(spark, "history_merge", data_dir, "loan_batches")
-    base_dir = out_dir + "_base"
-    base_dir = ensure_snapshot(spark, h, base_dir)
+    base = snapshot(spark, h, training_table_dir(spark, data_dir))
     run_to_end(history_merge_stream(spark, source, h.schema, out_dir, checkpoint))
-    base = spark.read.schema(h.schema).parquet(base_dir)
     arrived = StructType([*h.schema.fields, StructField("received_at", TimestampType())])
     streamed = prepare.latest_copy(spark.read.schema(arrived).parquet(out_dir), "id", "received_at")
     return prepare.upsert_by_key(base.select(*HISTORY_VIEW), streamed.select(*HISTORY_VIEW), "id")

@@ -125,3 +125,20 @@ def test_prefixes_are_cross_validated_like_single_sets(spark, scratch_dir):
     [(best, auc)] = selection.cross_validated_aucs(data, [MODEL_FEATURES[:2]], scratch_dir + "/one")
     assert [(k, f) for k, f, _ in steps] == list(enumerate(MODEL_FEATURES[:3], 1))
     assert steps[1][2] == auc and 1 <= best <= 20
+
+
+def test_withdrawn_day_takes_its_model_out_of_force(spark, scratch_dir):
+    data = sf_dir("sf0.001")
+    for name in ("loan_history", "loan_batches"):
+        tables.read_table(spark, data, name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    champion = jobs.champion_model(spark, scratch_dir)
+    root = training.models_root(spark, scratch_dir)
+    for run, day in ((7, dt.date(2025, 1, 1)), (8, dt.date(2025, 1, 2)), (9, dt.date(2025, 1, 1))):
+        model_store.save_model(spark, champion, root, "promoted", run, jobs.batch_note(day), dt.datetime(2025, 1, run))
+    left = jobs.batch_withdrawal_job(spark, scratch_dir)
+    assert left.where("loaded_on = date'2025-01-01'").isEmpty() and not left.where("loaded_on = date'2025-01-02'").isEmpty()
+    roles = {r["run_id"]: (r["role"], r["in_force"]) for r in jobs.model_versions(spark, scratch_dir).collect()}
+    assert roles == {None: ("baseline", False), 7: ("candidate", False), 8: ("promoted", True), 9: ("candidate", False)}
+    jobs.batch_withdrawal_job(spark, scratch_dir, dt.date(2025, 1, 2))
+    assert [r["run_id"] for r in jobs.model_versions(spark, scratch_dir).where("in_force").collect()] == [None]
+    assert jobs.batch_withdrawal_job(spark, scratch_dir).where("loaded_on in (date'2025-01-01', date'2025-01-02')").isEmpty()

@@ -108,6 +108,49 @@ def test_enrich_keeps_every_row_and_aligns_by_name(spark, scratch_dir):
     assert out.schema == tables.history(spark, data).schema
 
 
+def test_enlarged_table_is_one_readable_table(spark, scratch_dir):
+    data = sf_dir("sf0.001")
+    days = sorted(r["batch_date"] for r in tables.batches(spark, data).select("batch_date").distinct().collect())[:2]
+    for day in [*days, days[0]]:
+        prep_plans.append_batch_day(spark, data, day, scratch_dir + "/enriched")
+    plain = spark.read.parquet(scratch_dir + "/enriched")
+    b = tables.batches(spark, data)
+    assert plain.where("source = 'history'").count() == tables.history(spark, data).count()
+    assert plain.where("source = 'batches'").count() == b.where(F.col("batch_date").isin(days)).count()
+    assert set(tables.history(spark, data).columns) < set(plain.columns)
+
+
+def test_partial_snapshot_is_not_trusted(spark, scratch_dir):
+    h = tables.history(spark, sf_dir("sf0.001"))
+    prep_plans.snapshot(spark, h, scratch_dir)
+    # as if the job had stopped while it wrote: some days only, and no mark yet
+    h.limit(20).write.mode("overwrite").partitionBy("loaded_on").parquet(scratch_dir + "/source=history")
+    spark.createDataFrame([("",)], "version string").write.mode("overwrite").parquet(scratch_dir + "/_complete")
+    assert prep_plans.snapshot(spark, h, scratch_dir).count() == h.count()
+
+
+def test_withdrawn_day_leaves_no_trace(spark, scratch_dir):
+    from .conftest import rows_of
+    data = sf_dir("sf0.001")
+    b, h = tables.batches(spark, data), tables.history(spark, data)
+    days = sorted(r["batch_date"] for r in b.select("batch_date").distinct().collect())[:3]
+    old = h.where("loss is not null").first()["id"]
+    # made up for this test: a loan of the first day comes again for the third, and one replaces a history row
+    first = b.where(F.col("batch_date") == days[0])
+    again = first.limit(1).withColumns({"batch_date": F.lit(days[2]), "received_at": F.expr("received_at + interval 3 days")})
+    b = b.where(F.col("batch_date").isin(days)).unionByName(again).unionByName(first.limit(1).withColumn("id", F.lit(old)))
+    h.write.parquet(scratch_dir + "/loan_history.parquet")
+    b.write.parquet(scratch_dir + "/loan_batches.parquet")
+    merge = lambda day=None: rows_of(prep_plans.merge_batch_days(spark, scratch_dir, scratch_dir + "/out", day).select("id", "loaded_on", "loss"))
+    take = lambda day: rows_of(prep_plans.withdraw_batch_day(spark, scratch_dir, scratch_dir + "/out", day).select("id", "loaded_on", "loss"))
+    full, without = merge(), prep_plans.merge_batches_into_history(h, b.where(F.col("batch_date") != days[0]))
+    without = rows_of(without.select("id", "loaded_on", "loss"))
+    assert take(days[0]) == without == take(days[0]) != full
+    take(days[1])
+    assert merge(days[1]) == without
+    assert merge(days[0]) == full
+
+
 def test_align_fails_on_missing_column(spark):
     h = tables.history(spark, sf_dir("sf0.01"))
     with pytest.raises(ValueError, match="missing"):
@@ -134,8 +177,8 @@ def test_merging_days_twice_or_in_any_order_gives_the_same_table(spark, scratch_
     for d in reversed(days):
         prep_plans.merge_batch_days(spark, data, b, d)
     h = tables.history(spark, data)
-    ra = prep_plans.read_merged_history(spark, a, h)
-    rb = prep_plans.read_merged_history(spark, b, h)
+    ra = prep_plans.read_merged_history(spark, data, a)
+    rb = prep_plans.read_merged_history(spark, data, b)
     cols = ["id", "loaded_on", "f332", "loss"]
     from .conftest import rows_of
     assert rows_of(ra, cols) == rows_of(rb, cols)
