@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Iterator
 from itertools import product
 
@@ -138,14 +137,16 @@ def edit_distance(a: bytes, b: bytes) -> int:
     return distance
 
 
-def _word_edits(x: list[bytes], y: list[bytes], most: int) -> int:
-    """An upper bound of the letters to edit between two lists of words; more than `most` if it can't tell.
+def _edits_within(a: bytes, b: bytes, most: int) -> bool:
+    """Whether at most `most` edits lead from one line to the other.
 
-    Where the words differ, as few as possible are replaced until they agree again.
+    Equal words are taken for each other, and only the few words between them are compared
+    letter by letter.  That never finds fewer edits than the best way, and mostly as many.
     """
+    x, y = a.split(), b.split()
     i = j = total = 0
-    while i < len(x) and j < len(y) and total <= most:
-        if x[i] == y[j]:
+    while total <= most and (i < len(x) or j < len(y)):
+        if x[i : i + 1] == y[j : j + 1]:
             i, j = i + 1, j + 1
             continue
         for p, q in NEXT:
@@ -153,22 +154,9 @@ def _word_edits(x: list[bytes], y: list[bytes], most: int) -> int:
                 break
         else:
             p, q = len(x) - i, len(y) - j
-        total += max(sum(map(len, x[i : i + p])) + p, sum(map(len, y[j : j + q])) + q)
+        total += edit_distance(b" ".join(x[i : i + p]), b" ".join(y[j : j + q])) + (not p or not q)
         i, j = i + p, j + q
-    return total + sum(map(len, x[i:])) + len(x) - i + sum(map(len, y[j:])) + len(y) - j
-
-
-def _edits_within(a: bytes, b: bytes, most: int) -> bool:
-    """Whether the edit distance is at most `most`.
-
-    A bound by whole words settles most pairs; for the others, only what lies between the
-    first and the last difference is compared letter by letter.
-    """
-    if _word_edits(a.split(), b.split(), most) <= most:
-        return True
-    head = len(os.path.commonprefix((a, b)))
-    tail = len(os.path.commonprefix((a[head:][::-1], b[head:][::-1])))
-    return edit_distance(a[head : len(a) - tail], b[head : len(b) - tail]) <= most
+    return total <= most
 
 
 def _tile_links(percent: int):
@@ -219,7 +207,8 @@ def remove_fuzzy_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
 
     Lines meet in blocks, short runs of words that few edits leave alone.  There only lines
     with close fingerprints form a pool, and the lines of a pool are compared by their
-    letters.  About one similar pair in a hundred shares no block or has prints too far apart.
+    letters.  A few similar pairs in a hundred are missed: they share no block, have prints too
+    far apart, or need fewer edits than their equal words allow.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
