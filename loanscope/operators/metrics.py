@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import POISSON1_HEX_CUTS, WORDS_PER_DIGEST, poisson1_weight_hex
-from .ordering import approx_cut_points, bucket_of, running_sums, split_points
+from .ordering import bucket_among, running_sums, split_points
 
 AUTO = "auto"
 
@@ -129,12 +129,16 @@ def binned_roc_auc(
 ) -> DataFrame:
     """AUC with scores cut into at most ``max_bins`` bins of about equal counts.
 
-    Cut points are approximate quantiles of the whole score column, so the
-    work is one sketch pass plus an aggregation over (group, bin): the exact
-    distinct-score aggregation is never built.  Pairs in one bin count as ties.
+    Cut points are approximate quantiles of each group's scores, so the work is one
+    sketch pass plus an aggregation over (group, bin): the exact distinct-score
+    aggregation is never built.  Pairs in one bin count as ties.
     """
-    cuts = approx_cut_points(df.where(usable(score, label)), score, max_bins)
-    binned = df.withColumn("_bin", F.when(usable(score, label), bucket_of(F.col(score).cast("double"), cuts)))
+    keys = list(keys)
+    shares = [i / max_bins for i in range(1, max_bins)]
+    quantiles = F.percentile_approx(F.col(score).cast("double"), shares, 10 * max_bins)
+    cuts = df.where(usable(score, label)).groupBy(*keys).agg(F.array_distinct(quantiles).alias("_cuts"))
+    place = bucket_among(F.col(score).cast("double"), F.col("_cuts"), max_bins)
+    binned = df.join(cuts, keys, "left").withColumn("_bin", F.when(usable(score, label), place)).drop("_cuts")
     cells = score_cells(binned, keys, "_bin", label)
     out = auc_from_cells(cells, keys)
     return out.select(

@@ -57,22 +57,26 @@ def bucket_of(c: Column, cuts: Sequence[float]) -> Column:
     NULL is in a bucket of its own, -1, before every number; NaN is in the last."""
     if not cuts:
         return F.when(c.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    arr = F.array(*[F.lit(float(x)) for x in cuts])
-    n = len(cuts)
-    steps = max(1, n.bit_length() + 1)
-    init = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+    return bucket_among(c, F.array(*[F.lit(float(x)) for x in cuts]), len(cuts))
+
+
+def bucket_among(c: Column, cuts: Column, most: int) -> Column:
+    """As :func:`bucket_of`, for a sorted array column of at most ``most`` cut points."""
+    n = F.size(cuts)
+    steps = max(1, most.bit_length() + 1)
+    init = F.struct(F.lit(0).alias("lo"), n.alias("hi"))
 
     def step(acc, _i):
         lo, hi = acc["lo"], acc["hi"]
         mid = F.floor((lo + hi) / 2).cast("int")
-        below = F.element_at(arr, mid + 1) < c
+        below = F.get(cuts, mid) < c
         return F.when(lo >= hi, acc).otherwise(
             F.when(below, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
             .otherwise(F.struct(lo.alias("lo"), mid.alias("hi")))
         )
 
     found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
-    return F.when(c.isNull(), F.lit(-1)).when(F.isnan(c), F.lit(n)).otherwise(found)
+    return F.when(c.isNull(), F.lit(-1)).when(F.isnan(c), n).otherwise(found)
 
 
 def running_sums(

@@ -14,7 +14,7 @@ from ..functions.hashing import WORDS_PER_DIGEST, poisson1_weight_hex_sql
 from ..functions.sqltext import nan_sql
 from ..layout import CHALLENGER, CHAMPION
 from ..operators import compare, metrics, runs as runops
-from ..operators.ordering import split_points
+from ..operators.ordering import running_sums, split_points
 from ..sources import run_record, tables
 from ..workspace import source_key, workspace_path
 
@@ -53,6 +53,34 @@ def validation_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.binned_roc_auc(s, KEYS, max_bins=1000)
 
 
+def approval_cutoffs(spark: SparkSession, data_dir: str, step: int = 5) -> DataFrame:
+    """For each approval rate, the score cutoff of both models and the defaults and losses let through.
+
+    The loans are those that both models of a day's run in force scored and whose loss is
+    known.  They are added up by score first; a running sum over the scores then shows
+    at which one each rate is reached.
+    """
+    in_force = runops.runs_in_force(tables.runs(spark, data_dir)).select("run_id")
+    scores = distinct_scores(spark, data_dir).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    scored = scores.join(F.broadcast(in_force), "run_id").groupBy("run_id", "id").pivot("model", [CHAMPION, CHALLENGER]).agg(F.first("score"))
+    latest = F.max(F.struct("received_at", "loss")).getField("loss").alias("loss")
+    losses = tables.batches(spark, data_dir).where(F.col("loss").isNotNull()).groupBy("id").agg(latest)
+    loans = scored.dropna(subset=[CHAMPION, CHALLENGER]).join(losses, "id")
+    each = loans.select("loss", F.explode(F.create_map(*[x for m in (CHAMPION, CHALLENGER) for x in (F.lit(m), F.col(m))])).alias("model", "cutoff"))
+    lost = F.col("loss") > 0
+    cells = each.groupBy("model", "cutoff").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(lost, 1)).alias("n_default"),
+        F.coalesce(F.sum(F.when(lost, F.col("loss"))), F.lit(0)).cast("bigint").alias("loss_sum"))
+    sums = running_sums(cells, ["model"], "cutoff", ["n", "n_default", "loss_sum"], cuts=split_points(cells, "cutoff"), prefix="up_to_")
+    total = cells.groupBy("model").agg(F.sum("n").alias("total"))
+    rates = F.filter(F.sequence(F.lit(step), F.lit(100), F.lit(step)), lambda pct: (
+        (pct * F.col("total") <= 100 * F.col("up_to_n")) & (pct * F.col("total") > 100 * (F.col("up_to_n") - F.col("n")))))
+    return sums.join(F.broadcast(total), "model").select(
+        "model", F.explode(rates).alias("approval_pct"), "cutoff", F.col("up_to_n").cast("bigint").alias("n_approved"),
+        F.col("up_to_n_default").cast("bigint").alias("n_default"), F.col("up_to_loss_sum").cast("bigint").alias("loss_sum"),
+        (F.col("up_to_n_default") / F.col("up_to_n")).alias("default_rate"))
+
+
 def bootstrap_resamples(spark: SparkSession, data_dir: str, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
     """Poisson(1) count of every usable validation row in each of the
     bootstrap replicates (rows with count 0 left out)."""
@@ -404,3 +432,21 @@ SELECT run_id, model, CAST(floor((rk - 1) * 10 / n) + 1 AS INTEGER) AS decile, c
        avg(score) AS mean_score, avg(label::DOUBLE) AS default_rate
 FROM r GROUP BY ALL
 """
+
+APPROVAL_CUTOFFS_SQL = f"""
+WITH f AS (SELECT batch_date, run_id FROM model_runs WHERE status = 'FINISHED'
+           QUALIFY row_number() OVER (PARTITION BY batch_date ORDER BY started_at DESC, run_id DESC) = 1),
+s AS (SELECT DISTINCT run_id, model, id, score FROM model_scores
+      WHERE run_id IN (SELECT run_id FROM f) AND score IS NOT NULL AND NOT {nan_sql('score')}),
+b AS (SELECT id, loss FROM loan_batches WHERE loss IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, loss DESC) = 1),
+l AS (SELECT s.model, s.score, b.loss FROM s JOIN b USING (id)
+      WHERE (SELECT count(DISTINCT model) FROM s t WHERE t.run_id = s.run_id AND t.id = s.id) = 2),
+p AS (SELECT model, 5 * i AS approval_pct FROM (SELECT DISTINCT model FROM l), range(1, 21) r(i)),
+c AS (SELECT model, approval_pct, min(score) AS cutoff FROM p JOIN (
+          SELECT model, score, count(*) OVER (PARTITION BY model ORDER BY score) AS below, count(*) OVER (PARTITION BY model) AS n FROM l
+      ) USING (model) WHERE 100 * below >= approval_pct * n GROUP BY model, approval_pct)
+SELECT model, CAST(approval_pct AS INTEGER) AS approval_pct, cutoff, count(*) AS n_approved, count(*) FILTER (WHERE loss > 0) AS n_default,
+       coalesce(sum(loss) FILTER (WHERE loss > 0), 0) AS loss_sum, count(*) FILTER (WHERE loss > 0) / count(*) AS default_rate
+FROM c JOIN l USING (model) WHERE score <= cutoff GROUP BY model, approval_pct, cutoff
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import model_value
@@ -83,6 +83,31 @@ def default_rate_by_batch_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("batch_date", "n_loans", "n_labelled", "n_default", "rate")
 
 
+def borrower_track_records(spark: SparkSession, data_dir: str, outcome_days: int = 7) -> DataFrame:
+    """What was known of each loan's borrower on the loan's day, from history and batches.
+
+    Loans of earlier days are counted; of their outcomes only those at least ``outcome_days``
+    old, since later ones had not arrived.  Loans are first added up by borrower and day, so
+    the window over a borrower has one row per day, however many loans a pooled borrower has.
+    """
+    rows = tables.history(spark, data_dir).select("id", "borrower_id", F.col("loaded_on").alias("day"), "loss").unionByName(
+        tables.batches(spark, data_dir).select("id", "borrower_id", F.col("batch_date").alias("day"), "loss"))
+    last = F.max(F.struct("day", "loss", "borrower_id")).alias("last")
+    loans = rows.groupBy("id").agg(last).select("id", "last.*")
+    lost = F.col("loss") > 0
+    days = loans.where(F.col("borrower_id").isNotNull()).groupBy("borrower_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count("loss").alias("known"), F.count(F.when(lost, 1)).alias("lost"),
+        F.sum(F.when(lost, F.col("loss"))).alias("sum"))
+    at = F.unix_date("day")
+    so_far = Window.partitionBy("borrower_id").orderBy(at)
+    earlier, settled = (so_far.rangeBetween(Window.unboundedPreceding, -gap) for gap in (1, outcome_days))
+    total = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0)).cast("bigint")
+    known = days.select(
+        "borrower_id", "day", total("n", earlier).alias("n_earlier"), (at - F.max(at).over(earlier)).alias("days_since_last"),
+        total("known", settled).alias("n_known"), total("lost", settled).alias("n_default"), total("sum", settled).alias("loss_sum"))
+    return loans.drop("loss").join(known, ["borrower_id", "day"], "left").select("id", "borrower_id", "day", *known.columns[2:])
+
+
 def repeated_history_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """History loans stored more than once, and whether all copies are identical."""
     return profile.duplicate_rows(tables.history(spark, data_dir), "id")
@@ -282,3 +307,19 @@ SELECT feature, batch_date, max(n_batch) AS n_batch, sum((a_s - e_s) * ln(a_s /
 
 
 FEATURE_STABILITY_SQL = _feature_stability_sql()
+
+BORROWER_TRACK_RECORDS_SQL = """
+WITH u AS (SELECT id, borrower_id, loaded_on AS day, loss FROM loan_history
+           UNION ALL SELECT id, borrower_id, batch_date, loss FROM loan_batches),
+l AS (SELECT * FROM u QUALIFY row_number() OVER (
+          PARTITION BY id ORDER BY day DESC, loss DESC NULLS LAST, borrower_id DESC NULLS LAST) = 1)
+SELECT a.id, any_value(a.borrower_id) AS borrower_id, any_value(a.day) AS day,
+       CASE WHEN any_value(a.borrower_id) IS NOT NULL THEN count(b.id) END AS n_earlier,
+       any_value(a.day) - max(b.day) AS days_since_last,
+       CASE WHEN any_value(a.borrower_id) IS NOT NULL THEN count(b.loss) FILTER (WHERE b.day <= a.day - 7) END AS n_known,
+       CASE WHEN any_value(a.borrower_id) IS NOT NULL THEN count(*) FILTER (WHERE b.day <= a.day - 7 AND b.loss > 0) END AS n_default,
+       CASE WHEN any_value(a.borrower_id) IS NOT NULL
+            THEN coalesce(sum(b.loss) FILTER (WHERE b.day <= a.day - 7 AND b.loss > 0), 0) END AS loss_sum
+FROM l a LEFT JOIN l b ON a.borrower_id = b.borrower_id AND b.day < a.day
+GROUP BY a.id
+"""
