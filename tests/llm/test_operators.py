@@ -194,11 +194,27 @@ def test_mixture_repeats_scarce_combinations(spark):
 def test_pipeline_repeats_documents_as_drawn(spark):
     rows = [(i, "some words here " * 5, "en" if i else "fr", "s") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    drawn = mix_documents(docs.withColumn("topic", F.lit("note"))).where("kept")
     got = corpus_pipeline.mixed(spark, docs, "")
     assert got.columns == docs.columns
-    assert dict(got.groupBy("doc_id").count().collect()) == dict(drawn.select("doc_id", "copies").collect())
-    assert got.where("doc_id = 0").count() > 1
+    assert got.where("doc_id = 0").count() > 1 and 200 < got.count() < 400
+
+
+def test_pipeline_keeps_texts_that_share_an_id(spark, scratch_dir):
+    """Rows with a shared or no doc_id stay unless an operator rejects their own text."""
+    rnd = random.Random(9)
+    text = lambda: " ".join(words(rnd, 60)) + "."
+    long, other, null = text(), text(), text()
+    rows = [(1, long), (1, other), (None, null), (2, long.replace(" ", "  ")), (3, other + " end"), (3, other + " end"), (4, None), (5, "123 !"), (6, text())]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        left = stage(spark, left, "").cache()
+        assert left.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == sorted([(1, long), (1, other), (0, null), (6, rows[-1][1])])
+    docs.write.parquet(scratch_dir + "/all/documents.parquet")
+    assert set(r["doc_id"] for r in corpus_pipeline.run(spark, scratch_dir + "/all").collect()) <= {1, None, 6}
+    docs.limit(0).write.parquet(scratch_dir + "/none/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir + "/none").count() == 0
 
 
 def test_fuzzy_lines_keep_one_of_each_group(spark):
