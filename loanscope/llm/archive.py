@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def write_archive(pages: DataFrame, path: str) -> None:
     `path`/payloads has each distinct payload (UTF-8, null counts as empty) once, under its
     SHA-256 digest; `path`/headers has each record's exact header.  Of records with an equal
     payload of at least LEAST_REVISIT bytes, the one with the least page_id is a response and
-    the others revisit it.  A null page_id or url is written as an empty value.
+    the others revisit it.  A null page_id or url is written as an empty value, and repeated
+    rows have a record each.  All records are dated by the time of writing.
     """
     pages = pages.select(
         "page_id",
@@ -40,8 +43,10 @@ def write_archive(pages: DataFrame, path: str) -> None:
     )
     records = pages.select("page_id", "url", "digest", F.hash("digest").alias("again")).join(first, ["digest", "again"])
     revisit = (F.col("length") >= LEAST_REVISIT) & ~F.col("page_id").eqNullSafe(F.col("first_page"))
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     lines = [
         F.lit("WARC/1.1"),
+        F.lit(f"WARC-Date: {now}"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         _page_line("WARC-Record-ID", "page_id"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")),

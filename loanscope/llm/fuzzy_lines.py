@@ -18,8 +18,8 @@ from loanscope.llm.shared import stored
 from loanscope.llm.words import Words
 
 #: Fingerprints of similar lines may differ in this many of 64 bits.  Of real lines that differ in
-#: a tenth of their letters at most, 99 in 100 are within it, and 2 in 1000 pairs of other lines.
-DIFFER = 18
+#: a tenth of their letters at most, 98 in 100 are within it; of other lines, hardly any.
+DIFFER = 15
 #: Blocks of a line: the short runs of words with the least hashes, up to this many.
 BLOCKS = 6
 #: Lines of at most this many words take their blocks from runs of two words, longer ones from runs of three.

@@ -96,7 +96,7 @@ def test_archive_round_trip(spark, texts, scratch_dir):
         body = (t or "").encode()
         repeat = len(body) >= 100 and body in first
         head, _, content = bytes(got[i]["record"]).partition(b"\r\n\r\n")
-        assert head.startswith(b"WARC/1.1\r\n") and content == (b"" if repeat else body) + b"\r\n\r\n"
+        assert head.startswith(b"WARC/1.1\r\n") and re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", head) and content == (b"" if repeat else body) + b"\r\n\r\n"
         assert (bytes(got[i]["payload"]), got[i]["record_type"]) == (body, "revisit" if repeat else "response")
         assert got[i]["refers_to"] == (str(first[body]) if repeat else None)
         first.setdefault(body, i)
