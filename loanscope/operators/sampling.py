@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import keyed_hash, keyed_uniform
 from .ordering import global_row_number, split_points
 
-HASH_BUCKET_BITS = 10  # 1024 buckets per class
+HASH_BUCKET_BITS = 16  # 65,536 buckets per class: 15 million rows each for 10^12 rows
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str = "id", purpose: str = "sample") -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from math import comb
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.cleaning import filled
 from ..functions.hashing import row_hashes
 from ..layout import MODEL_FEATURES
 from ..operators import models
@@ -46,3 +49,38 @@ def expected_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         (mean_loss * F.sum("score")).alias("expected_loss"),
         (mean_loss * F.sum(F.when(known, F.col("score")))).alias("expected_loss_labelled"),
         F.sum("loss").cast("bigint").alias("actual_loss"))
+
+
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature of each batch loan raises or lowers its default probability.
+
+    A contribution is the feature's Shapley value: the change of the score when the feature
+    joins others, averaged over all orders; absent features are 0, like missing ones.
+    The champion scores every set of the features that a loan has, and each score counts
+    with its weight for each feature.  Loans with equal features are scored once, and
+    a task adds up the sets of a loan before anything is shuffled.
+    """
+    model, names = champion_model(spark, data_dir), MODEL_FEATURES
+    loans = distinct_batch_loans(spark, data_dir)
+    loans = loans.select("id", "batch_date", F.array(*[filled(F.col(c)) + F.lit(0.0) for c in names]).alias("values"))
+    bit = lambda i: F.col("set").bitwiseAND(1 << i) != 0
+    has = lambda i: F.get("values", F.lit(i)) != 0
+    present = sum((F.when(has(i), 1 << i).otherwise(0) for i in range(len(names))), F.lit(0))
+    sets = F.filter(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1)), lambda s: s.bitwiseAND(F.col("present")) == s)
+    chosen = loans.select("values").distinct().withColumn("present", present).withColumn("set", F.explode(sets))
+    chosen = chosen.select("values", "present", "set", *[
+        F.when(bit(i), F.get("values", F.lit(i))).otherwise(0.0).alias(c) for i, c in enumerate(names)])
+    scored = models.score(model, chosen, keep=["values", "present", "set"])
+    # Of n features, a set of k others comes first in one of n * C(n - 1, k) equal shares of the orders.
+    shares = F.array(*[F.array(*[F.lit(1.0 / (n * comb(n - 1, k)) if k < n else 0.0) for k in range(len(names))])
+                       for n in range(len(names) + 1)])
+    share = lambda k: F.get(F.get(shares, F.bit_count("present")), k)
+    size = F.bit_count("set")
+    parts = [F.sum(F.when(bit(i), F.col("score") * share(size - 1)).when(has(i), -F.col("score") * share(size)).otherwise(0.0))
+             for i in range(len(names))]
+    explained = scored.groupBy("values").agg(
+        F.array(*parts).alias("parts"), F.max(F.when(F.col("set") == F.col("present"), F.col("score"))).alias("score"),
+        F.max(F.when(F.col("set") == 0, F.col("score"))).alias("base_score"))
+    reasons = F.explode(F.arrays_zip(F.array(*map(F.lit, names)).alias("feature"), F.col("values").alias("value"), F.col("parts").alias("contribution")))
+    return loans.join(explained, "values").select("id", "batch_date", "score", "base_score", reasons.alias("reason")).select(
+        "id", "batch_date", F.col("reason.feature"), F.col("reason.value"), F.col("reason.contribution"), "score", "base_score")

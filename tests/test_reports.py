@@ -1,11 +1,14 @@
 """Reports that have no reference SQL, against plain calculations and the laws they promise."""
 
+from itertools import permutations
+from math import factorial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loanscope.layout import candidate_features
-from loanscope.operators import prepare
+from loanscope.operators import models, prepare
 from loanscope.operators.correlation import pairwise_correlation
 from loanscope.plans import backtest, jobs, profiling, scoring
 from loanscope.sources import tables
@@ -92,3 +95,27 @@ def test_batch_scores_come_from_the_champion(spark):
     day = jobs.default_day(spark, data)
     published = jobs.inference_job(spark, data, day).select("id", "batch_date", "score", "prediction")
     assert rows_of(scoring.scored_batches(spark, data).where(F.col("batch_date") == day)) == rows_of(published)
+
+
+def test_reasons_are_averages_over_all_orders(spark):
+    data = sf_dir("sf0.001")
+    reasons = scoring.score_reasons(spark, data).toPandas()
+    names = reasons["feature"].unique().tolist()
+    totals = reasons.groupby(["id", "batch_date"]).agg({"contribution": "sum", "score": "first", "base_score": "first"})
+    assert np.allclose(totals["contribution"], totals["score"] - totals["base_score"], atol=1e-9)
+    assert (reasons.loc[reasons["value"] == 0, "contribution"].abs() < 1e-12).all() and reasons["base_score"].nunique() == 1
+    assert rows_of(spark.createDataFrame(totals.reset_index()[["id", "score"]])) == sorted(
+        set(rows_of(scoring.scored_batches(spark, data), ["id", "score"])), key=repr)
+    # one loan again, order by order
+    loan = reasons[reasons["id"] == reasons["id"].iloc[0]].set_index("feature")["value"]
+    sets = [{f: float(loan[f]) if s >> i & 1 else 0.0 for i, f in enumerate(names)} | {"s": s} for s in range(2 ** len(names))]
+    model = jobs.champion_model(spark, data)
+    v = {r["s"]: r["score"] for r in models.score(model, spark.createDataFrame(sets), ["s"]).collect()}
+    wanted = np.zeros(len(names))
+    for order in permutations(range(len(names))):
+        seen = 0
+        for i in order:
+            wanted[i] += v[seen | 1 << i] - v[seen]
+            seen |= 1 << i
+    got = reasons[reasons["id"] == reasons["id"].iloc[0]].set_index("feature")["contribution"]
+    assert np.allclose([got[f] for f in names], wanted / factorial(len(names)), atol=1e-9)
