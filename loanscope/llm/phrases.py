@@ -18,7 +18,7 @@ LONGEST = 4
 #: Signs that end a piece of text; no phrase reaches over them.
 STOPS = b".,;:!?\n\x0b\x0c\r"
 #: Edges that a task gathers before it passes them on, and words of input for each group of edges.
-HELD, WORDS_PER_GROUP = 600_000, 2_000_000
+HELD, WORDS_PER_GROUP = 600_000, 1_000_000
 #: Words with at least this share of all words.  Pairs of two such words are spread over all groups.
 FREQUENT = 1 / 1024
 SMALL = np.arange(256, dtype=np.uint8)
@@ -47,7 +47,7 @@ def _word_codes(part: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndar
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word in runs of texts."""
     for batch in batches:
-        for part, words in slices(batch, room=1 << 22, stops=STOPS):
+        for part, words in slices(batch, room=1 << 21, stops=STOPS):
             codes, text = _word_codes(part, words)
             distinct, first, n = np.unique(codes, return_index=True, return_counts=True)
             raw = words.data.tobytes()
@@ -76,7 +76,9 @@ def _edges(frequent: np.ndarray, groups: int):
     """
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        edges, n = _merged(np.hstack([e for e, _ in held]), np.concatenate([n for _, n in held]))
+        edges, n = np.hstack([e for e, _ in held]), np.concatenate([n for _, n in held])
+        held.clear()
+        edges, n = _merged(edges, n)
         spread = np.isin(edges[0], frequent) & np.isin(edges[1], frequent)
         group = (_key([edges[0], edges[1], np.where(spread, edges[2], 0)]) % np.uint64(groups)).astype(np.int32)
         order = np.lexsort((edges[1], edges[0], group))  # neighbours alike take less room
@@ -92,7 +94,7 @@ def _edges(frequent: np.ndarray, groups: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for part, words in slices(batch, room=1 << 21, stops=STOPS):
+            for part, words in slices(batch, stops=STOPS):
                 codes, text = _word_codes(part, words)
                 if not len(codes):
                     continue

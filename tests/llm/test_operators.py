@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,7 @@ from loanscope.llm.passages import remove_repeated_passages
 from loanscope.llm.perplexity import judge_quality
 from loanscope.llm.phrases import mine_phrases
 from loanscope.llm.pseudonyms import pseudonymise
+from loanscope.llm.words import span_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, row int, digest string"
 
@@ -368,6 +370,17 @@ def test_manifest_equals_plain_trees_and_finds_changes(spark):
     assert merkle_manifest(odd).where("verified").count() == 7
 
 
+def test_word_hashes_take_little_memory():
+    length = np.full(200_000, 10)
+    data = np.tile(np.arange(97, 122, dtype=np.uint8), 80_000)
+    tracemalloc.start()
+    hashes = span_hashes(data, length)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(data)
+    assert hashes[0] == span_hashes(data[:10], length[:1])[0] == hashes[-5] != hashes[1]
+
+
 def test_edit_distance_equals_the_table():
     rnd = random.Random(0)
     for _ in range(300):
