@@ -105,16 +105,33 @@ def _close(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.bitwise_count(x ^ y).sum(axis=1) <= DIFFER
 
 
-def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The normalised text of the lines at given places."""
-    for batch in batches:
-        keys, texts = [], []
-        for text, places in zip(batch["text"], batch["places"]):
-            lines = normalised_lines(text.as_py())
-            for i in places.as_py():
-                texts.append(lines[i])
-                keys.append(_line_key(lines[i]))
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.binary())], ["doc_id", "text"])
+def line_filter(lines: DataFrame) -> np.ndarray:
+    """Bits that tell which keys in column `line` may occur; one other key in eight at most seems to, but for huge tables."""
+    size = 1 << max(15, min(27, (8 * lines.count()).bit_length()))
+    bit = F.pmod("line", F.lit(size))
+    # places in a bitmap count from 1 within its bucket
+    rows = lines.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    maps = np.zeros((size // 32768 + 1, 4096), np.uint8)
+    for row in rows.collect():  # 16 MB at most
+        maps[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return maps
+
+
+def _wanted_lines(maps: np.ndarray):
+    """Key and normalised text of the lines that pass the filter, once for each batch."""
+    size = (len(maps) - 1) * 32768
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = list({line for text in batch["text"] for line in normalised_lines(text.as_py()) if line})
+            keys = np.array(list(map(_line_key, lines)), np.int64)
+            bit = keys % size
+            bucket = np.where(bit > 0, (bit - 1) // 32768 + 1, 0)
+            place = np.where(bit > 0, (bit - 1) % 32768, 0)
+            hit = np.flatnonzero(maps[bucket, place // 8] >> (place % 8) & 1)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[hit]), pa.array([lines[i] for i in hit], pa.binary())], ["doc_id", "text"])
+
+    return wanted
 
 
 def edit_distance(a: bytes, b: bytes) -> int:
@@ -137,11 +154,49 @@ def edit_distance(a: bytes, b: bytes) -> int:
     return distance
 
 
+def edits_up_to(a: bytes, b: bytes, most: int) -> int:
+    """The Levenshtein distance if it is at most `most`, else some larger number.
+
+    Only places at most `most` apart can match then, so long lines need just that band of
+    their columns (Hyyrö 2003), and lines that differ too much are left early.
+    """
+    if abs(len(a) - len(b)) > most:
+        return most + 1
+    if len(a) <= max(64, 2 * most):
+        return edit_distance(a, b)
+    spare = np.subtract(*(np.bincount(np.frombuffer(line, np.uint8), minlength=256) for line in (a, b)))
+    if max(spare[spare > 0].sum(), -spare[spare < 0].sum()) > most:  # letters that only one line has
+        return most + 1
+    places: dict[int, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    top = 2 * most
+    full = (2 << top) - 1
+    up, down, distance = full >> most << most, 0, most
+    limit, row = top + len(b) - len(a), top
+    for j, c in enumerate(b):
+        same = places.get(c, 0)
+        same = (same >> j - most if j > most else same << most - j) & full
+        cross = ((((same & up) + up) ^ up) | same | down) & full
+        rise, fall = down | ~(cross | up) & full, up & cross
+        if j < len(a) - most:  # down the lower edge of the band, then along the last row
+            distance += not cross >> top
+        else:
+            row -= 1
+            distance += (rise >> row & 1) - (fall >> row & 1)
+        if distance > limit:
+            return most + 1
+        cross >>= 1
+        up, down = fall | ~(cross | rise) & full, cross & rise
+    return distance
+
+
 def _edits_within(a: bytes, b: bytes, most: int) -> bool:
     """Whether at most `most` edits lead from one line to the other.
 
-    Equal words are taken for each other, and only the few words between them are compared
-    letter by letter.  That never finds fewer edits than the best way, and mostly as many.
+    First, equal words are taken for each other, and only the few words between them are
+    compared letter by letter.  That may find more edits than the best way, so where they are
+    too many, or no equal words follow, the whole lines are compared.
     """
     x, y = a.split(), b.split()
     i = j = total = 0
@@ -154,9 +209,12 @@ def _edits_within(a: bytes, b: bytes, most: int) -> bool:
                 break
         else:
             p, q = len(x) - i, len(y) - j
-        total += edit_distance(b" ".join(x[i : i + p]), b" ".join(y[j : j + q])) + (not p or not q)
+            if max(p, q) > 5:
+                total = most + 1
+                break
+        total += edits_up_to(b" ".join(x[i : i + p]), b" ".join(y[j : j + q]), most - total) + (not p or not q)
         i, j = i + p, j + q
-    return total <= most
+    return total <= most or edits_up_to(a, b, most) <= most
 
 
 def _tile_links(percent: int):
@@ -207,8 +265,8 @@ def remove_fuzzy_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
 
     Lines meet in blocks, short runs of words that few edits leave alone.  There only lines
     with close fingerprints form a pool, and the lines of a pool are compared by their
-    letters.  A few similar pairs in a hundred are missed: they share no block, have prints too
-    far apart, or need fewer edits than their equal words allow.
+    letters.  A few similar pairs in a hundred are missed: they share no block, or have prints too
+    far apart.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
@@ -229,11 +287,8 @@ def remove_fuzzy_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     )
     pools = connected_components(near).select(F.col("node").alias("line"), F.col("component").alias("pool"))
     members = stored(distinct.join(pools, "line"), "members")
-    places = members.groupBy("first.row").agg(F.collect_set("first.place").alias("places"))
-    texts = (
-        docs.dropDuplicates(["row"]).join(places, "row").select("text", "places")
-        .mapInArrow(_wanted_lines, "doc_id long, text binary")
-    )
+    # Few lines are in a pool: a filter picks them where the texts are read, and the join is exact.
+    texts = docs.select("text").mapInArrow(_wanted_lines(line_filter(members)), "doc_id long, text binary").dropDuplicates(["doc_id"])
     tiles = banded_tiles(members.select(F.col("line").alias("doc_id"), "pool", "size", "mark"), percent, keep=("size", "mark"))
     links = tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(_tile_links(percent), "a long, b long")
     groups = connected_components(links)

@@ -370,6 +370,41 @@ def test_manifest_equals_plain_trees_and_finds_changes(spark):
     assert merkle_manifest(odd).where("verified").count() == 7
 
 
+def test_edits_are_counted_up_to_a_limit():
+    draw = random.Random(5)
+    for _ in range(300):
+        a = bytes(draw.choices(b"abcd ", k=draw.randint(60, 150)))
+        b = bytearray(a)
+        for _ in range(draw.randint(0, 25)):
+            at = draw.randrange(len(b))
+            b[at : at + draw.randint(0, 1)] = draw.choices(b"abcd ", k=draw.randint(0, 1))
+        most = draw.randint(0, 25)
+        found = fuzzy_lines.edits_up_to(a, bytes(b), most)
+        assert min(found, most + 1) == min(edit_distance(a, bytes(b)), most + 1)
+
+
+def test_similar_lines_are_similar_in_either_order():
+    draw = random.Random(8)
+    for _ in range(300):
+        words = draw.choices([b"an", b"the", b"then", b"a", b"hat"], k=30)
+        other = [w for w in words if draw.random() > 0.06]
+        other.insert(draw.randrange(20), draw.choice(words))
+        a, b = b" ".join(words), b" ".join(other)
+        near = edit_distance(a, b) <= 10
+        assert fuzzy_lines._edits_within(a, b, 10) == fuzzy_lines._edits_within(b, a, 10) == near
+
+
+def test_only_lines_with_partners_leave_their_texts(spark):
+    lines = [f"{'abcdefghij'[i % 10]} {'xyz' * (i // 10 + 1)}".encode() for i in range(3000)]
+    keys = [fuzzy_lines._line_key(line) for line in lines]
+    maps = fuzzy_lines.line_filter(spark.createDataFrame([(k,) for k in [0, 32768, *keys[:200]]], "line long"))
+    batch = pa.RecordBatch.from_pydict({"text": [b"\n".join(lines).decode(), None]})
+    [found] = fuzzy_lines._wanted_lines(maps)([batch])
+    passed = dict(zip(found["doc_id"].to_pylist(), found["text"].to_pylist()))
+    assert [passed.get(k) for k in keys[:200]] == lines[:200]
+    assert len(passed) < 200 + 2800 / 8
+
+
 def test_word_hashes_take_little_memory():
     length = np.full(200_000, 10)
     data = np.tile(np.arange(97, 122, dtype=np.uint8), 80_000)
