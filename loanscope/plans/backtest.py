@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import default_label
 from ..layout import MODEL_FEATURES
-from ..operators import metrics, models
+from ..operators import metrics, models, prepare
 from ..sources import tables
 from ..workspace import source_key, workspace_path
 
@@ -29,7 +29,8 @@ def quarterly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     An AUC is NULL where the training or the test rows lack a class.
     """
     path = workspace_path(spark, "backtest", source_key(data_dir), "rows")
-    h = tables.history(spark, data_dir).where(F.col("loss").isNotNull()).dropDuplicates()
+    known = tables.history(spark, data_dir).where(F.col("loss").isNotNull())
+    h = prepare.distinct_rows(known, ["loaded_on", "loss", *MODEL_FEATURES])
     labelled = h.withColumns({"label": default_label(F.col("loss")).cast("double"),
                               "quarter": F.trunc("loaded_on", "quarter")})
     models.model_frame(labelled, MODEL_FEATURES, keep=["quarter", "label"]).write.mode("overwrite").partitionBy(

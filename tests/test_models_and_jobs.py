@@ -94,6 +94,28 @@ def test_real_model_replaces_noise_model_and_not_the_reverse(spark, fitted):
     assert decide(model, noise_model) == 0
 
 
+def test_training_rows_shuffle_only_what_the_model_reads(spark):
+    node = training.labelled_training_rows(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Aggregate":
+        node = node.children().apply(0)
+    assert node.children().apply(0).output().size() <= len(MODEL_FEATURES) + 4  # id, loss and two hashes
+
+
+def test_overall_auc_scores_each_row_once(spark, fitted):
+    model, _, test = fitted
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    found = models.overall_auc(model, test.mapInArrow(count, test.schema))
+    assert seen.value == found["n"] == test.count()
+    plain = metrics.roc_auc(models.score(model, test, keep=["label"]).withColumn("g", F.lit(1)), ["g"]).first()
+    assert found["auc"] == pytest.approx(plain["auc"], abs=1e-12) and found["n_positive"] == plain["n_positive"]
+
+
 def test_jobs_chain_and_restart(spark):
     data = sf_dir("sf0.01")
     base = jobs.baseline_job(spark, data).first()

@@ -218,3 +218,12 @@ def test_select_features_leaves_out_keys_and_first_rows_orders(spark):
     assert "id" not in feats and "loss" not in feats and len(feats) == 58
     ids = [r["id"] for r in prepare.first_rows(h.select("id"), 5, ["id"]).collect()]
     assert ids == sorted(r["id"] for r in h.select("id").orderBy("id").limit(5).collect())
+
+
+def test_distinct_rows_compare_whole_rows(spark):
+    rows = [(1, 5.0, None), (1, 5.0, None), (1, 5.0, "x"), (2, float("nan"), "x"), (2, float("nan"), "x"), (None, None, "x"),
+            (3, -0.0, "x"), (3, 0.0, "x"), (4, -0.0, "x")]
+    found = prepare.distinct_rows(spark.createDataFrame(rows, "id int, a double, b string"), ["id", "a"])
+    assert sorted(map(str, found.collect())) == sorted(
+        ["Row(id=1, a=5.0)", "Row(id=1, a=5.0)", "Row(id=2, a=nan)", "Row(id=None, a=None)",
+         "Row(id=3, a=0.0)", "Row(id=4, a=0.0)"])
