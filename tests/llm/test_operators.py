@@ -383,6 +383,41 @@ def test_edits_are_counted_up_to_a_limit():
         assert min(found, most + 1) == min(edit_distance(a, bytes(b)), most + 1)
 
 
+def test_edits_of_many_pairs_at_once_equal_single_ones():
+    draw = random.Random(6)
+    for most in (1, 4, 9, 250):
+        x = [bytes(draw.choices(b"abcd ", k=draw.randint(10, 60))) for _ in range(200)]
+        y = []
+        for line in x:
+            other = bytearray(line)
+            for _ in range(draw.randint(0, 12)):
+                at = draw.randrange(len(other))
+                other[at : at + draw.randint(0, 1)] = draw.choices(b"abcd ", k=draw.randint(0, 1))
+            y.append(bytes(other))
+        near = [(a, b) for a, b in zip(x, y) if abs(len(a) - len(b)) <= most]
+        limits = np.array([draw.randint(abs(len(a) - len(b)), most) for a, b in near])
+        found = fuzzy_lines._few_edits(*map(list, zip(*near)), limits)
+        assert found.tolist() == [edit_distance(a, b) <= k for (a, b), k in zip(near, limits)]
+
+
+def test_fuzzy_lines_of_frequent_blocks_are_found(spark, monkeypatch):
+    """More lines share a block than meet at once; the result stays, and few stages run."""
+    rnd = random.Random(12)
+    start = " ".join(words(rnd, 15))
+    rows = [(i, start + " " + " ".join(words(rnd, 25))) for i in range(150)]
+    rows += [(1000 + i, text + "s") for i, text in rows]  # made up: each line again with one more letter
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(fuzzy_lines, "TILE", 40)
+    monkeypatch.setattr(near_duplicates, "TILE", 40)
+    spark.sparkContext.setJobGroup("fuzzy lines", "")
+    kept = {r["doc_id"] for r in remove_fuzzy_lines(docs).where("n_removed = 0").collect()}
+    spark.sparkContext.setJobGroup("other", "")
+    assert kept == set(range(150))
+    told = spark.sparkContext.statusTracker()
+    stages = {k for job in told.getJobIdsForGroup("fuzzy lines") for k in told.getJobInfo(job).stageIds}
+    assert 0 < len(stages) < 110  # each leaves small files, which fill a disk where there are many partitions
+
+
 def test_similar_lines_are_similar_in_either_order():
     draw = random.Random(8)
     for _ in range(300):
